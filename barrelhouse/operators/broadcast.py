@@ -1,0 +1,33 @@
+"""Broadcast a join side only after its size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Default ceiling for a broadcast side, in rows. A dimension row here is well
+# under 200 bytes, so the ceiling keeps a broadcast below a few hundred MB.
+DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+MAX_ROWS_CONF = "barrelhouse.broadcast.maxRows"
+
+
+def max_broadcast_rows(df: DataFrame) -> int:
+    value = df.sparkSession.conf.get(MAX_ROWS_CONF, None)
+    return int(value) if value else DEFAULT_MAX_BROADCAST_ROWS
+
+
+def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; stops counting past the bound."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
+
+    The check runs a bounded count. Beyond the bound the side is left to the
+    planner, which shuffles both sides and lets adaptive execution split
+    skewed partitions, so a side that outgrows memory degrades to a shuffle
+    join instead of failing executors.
+    """
+    bound = max_rows if max_rows is not None else max_broadcast_rows(df)
+    return F.broadcast(df) if row_count_at_most(df, bound) else df
