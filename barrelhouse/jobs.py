@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barrelhouse.plans import dimensions as dims
-from barrelhouse.plans import facts, pricing, staging
+from barrelhouse.plans import checks, facts, prices, pricing, reports, staging
 from barrelhouse.plans import warehouse as wh
 from barrelhouse.session import new_work_dir
 from barrelhouse.sources.raw import load_raw_tables
@@ -135,3 +135,243 @@ def warehouse_constraint_check(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = _raw(spark, raw_dir)
     tables, _ = wh.write_warehouse(raw, new_work_dir(spark, "warehouse-check"))
     return wh.constraint_violations(tables)
+
+
+# --------------------------------------------------------------------------- reports
+
+def _enriched(spark: SparkSession, raw_dir: str, *dims_needed: str) -> DataFrame:
+    """Sales fact from the raw extracts with the named dimensions attached."""
+    flags = {name: name in dims_needed for name in ("product", "customer", "employee", "region")}
+    return reports.enriched_sales(wh.warehouse_tables(_raw(spark, raw_dir)), **flags)
+
+
+def top_products_by_region(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.top_products(_enriched(spark, raw_dir, "product", "region"), k=10, by_region=True)
+
+
+def top_products_overall(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.top_products(_enriched(spark, raw_dir, "product"), k=10, by_region=False)
+
+
+def monthly_consumption(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.monthly_consumption(_enriched(spark, raw_dir))
+
+
+def monthly_seasonality(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.monthly_seasonality(_enriched(spark, raw_dir))
+
+
+def diet_mix_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.diet_mix_monthly(_enriched(spark, raw_dir, "product"))
+
+
+def container_mix_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.container_mix_monthly(_enriched(spark, raw_dir, "product"))
+
+
+def category_litres_by_region_year(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.category_litres_by_region_year(_enriched(spark, raw_dir, "product", "region"))
+
+
+def customer_type_monthly_litres(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.customer_type_monthly_litres(_enriched(spark, raw_dir, "customer"))
+
+
+def employee_yearly_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.employee_yearly_sales(_enriched(spark, raw_dir, "employee"))
+
+
+def customer_monthly_consumption(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.customer_monthly_consumption(_enriched(spark, raw_dir, "customer"))
+
+
+def yearly_category_growth(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.yearly_category_growth(_enriched(spark, raw_dir, "product"))
+
+
+def products_first_last_sale(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.products_first_last_sale(_enriched(spark, raw_dir, "product"))
+
+
+def sliced_fact_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.sliced_fact_rows(_enriched(spark, raw_dir, "product", "customer", "region"))
+
+
+def sliced_top_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.sliced_top_products(_enriched(spark, raw_dir, "product", "customer", "region"))
+
+
+def approx_distinct_customers_by_region_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.approx_distinct_customers_by_region_month(_enriched(spark, raw_dir, "customer", "region"))
+
+
+def day_type_consumption(spark: SparkSession, raw_dir: str) -> DataFrame:
+    warehouse = wh.warehouse_tables(_raw(spark, raw_dir))
+    enriched = reports.enriched_sales(warehouse, product=False, customer=False, employee=False, region=False)
+    return reports.day_type_consumption(enriched, warehouse.dim_date)
+
+
+def category_litres_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.category_litres_trend(_enriched(spark, raw_dir, "product"))
+
+
+def category_seasonal_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.category_seasonal_forecast(_enriched(spark, raw_dir, "product"))
+
+
+def _invoices(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.invoice_level_sales(wh.warehouse_tables(_raw(spark, raw_dir)).fact_sales)
+
+
+def invoice_level_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _invoices(spark, raw_dir)
+
+
+def net_sales_by_year(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.net_sales_by_year(_invoices(spark, raw_dir))
+
+
+def rounding_mismatch_invoices(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.rounding_mismatch_invoices(_invoices(spark, raw_dir))
+
+
+def approx_invoice_gross_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.approx_invoice_gross_quantiles(_invoices(spark, raw_dir))
+
+
+def discount_summary_by_year(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = _raw(spark, raw_dir)
+    stages = wh.pricing_stages(raw)
+    dim = wh.dimension_tables(raw)
+    fact = wh.fact_tables(stages, dim, raw)["fact_sales"]
+    return reports.discount_summary_by_year(reports.invoice_level_sales(fact), stages.best_discount)
+
+
+def basket_size_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
+    summary = wh.pricing_stages(_raw(spark, raw_dir)).invoice_summary
+    return (summary.groupBy(F.col("lines").alias("lines"))
+            .agg(F.count(F.lit(1)).alias("invoices"), F.sum("gross").cast("decimal(28,4)").alias("gross")))
+
+
+def _stock(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = _raw(spark, raw_dir)
+    product = dims.product_dimension(raw.product_catalog)
+    inventory = facts.inventory_fact(raw.stock_moves, product)
+    return reports.enriched_stock(inventory, product)
+
+
+def stock_by_category_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.stock_by_category(_stock(spark, raw_dir), "month")
+
+
+def stock_by_category_yearly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.stock_by_category(_stock(spark, raw_dir), "year")
+
+
+def stock_closing_by_product_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.stock_closing_by_product_month(_stock(spark, raw_dir))
+
+
+def negative_stock_snapshots(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.negative_stock_snapshots(_stock(spark, raw_dir))
+
+
+# --------------------------------------------------------------------------- checks
+
+def unpriced_lines_share(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = _raw(spark, raw_dir)
+    lines = staging.typed_sales_lines(raw.legacy_invoice_lines, raw.current_invoice_lines)
+    return checks.unpriced_lines_share(lines, raw.price_history)
+
+
+def unresolved_customer_geography(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return checks.unresolved_customer_geography(wh.warehouse_tables(_raw(spark, raw_dir)))
+
+
+def raw_value_validation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Counts of values a strict parse would reject; rows holding them go to a quarantine folder.
+
+    Raises when any bad value is found, after the counts and quarantine are written.
+    """
+    raw = _raw(spark, raw_dir)
+    base = new_work_dir(spark, "validation")
+    counts = refresh_stage(checks.raw_value_validation(raw), f"{base}/counts")
+    for table, rows in checks.quarantined_rows(raw).items():
+        rows.write.mode("overwrite").parquet(f"{base}/quarantine/{table}")
+    bad = counts.where(F.col("bad_values") > 0).count()
+    if bad:
+        raise ValueError(f"{bad} raw columns hold unreadable values; see {base}/quarantine")
+    return counts
+
+
+def duplicate_business_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return checks.duplicate_business_keys(wh.warehouse_tables(_raw(spark, raw_dir)))
+
+
+def lookup_fanout_invoices(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = _raw(spark, raw_dir)
+    stages = wh.pricing_stages(raw)
+    fact = wh.fact_tables(stages, wh.dimension_tables(raw), raw)["fact_sales"]
+    return checks.lookup_fanout_invoices(stages.priced_lines, fact)
+
+
+def same_day_price_ties(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return checks.same_day_price_ties(_raw(spark, raw_dir).price_history)
+
+
+def invoices_in_both_systems(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = _raw(spark, raw_dir)
+    return checks.invoices_in_both_systems(raw.legacy_invoice_lines, raw.current_invoice_lines)
+
+
+def late_current_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return checks.late_current_lines(_raw(spark, raw_dir).current_invoice_lines)
+
+
+def repeated_sales_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = _raw(spark, raw_dir)
+    return checks.repeated_sales_lines(
+        staging.stage_sales_lines(raw.legacy_invoice_lines, raw.current_invoice_lines))
+
+
+def employee_date_failures(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return checks.employee_date_failures(_raw(spark, raw_dir).employee_sheet)
+
+
+def customer_birth_date_failures(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return checks.customer_birth_date_failures(_raw(spark, raw_dir).retail_customers)
+
+
+def unclassified_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return checks.unclassified_products(dims.product_dimension(_raw(spark, raw_dir).product_catalog))
+
+
+def ignored_holiday_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return checks.ignored_holiday_rows(_raw(spark, raw_dir).holiday_sheet)
+
+
+def products_without_price(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = _raw(spark, raw_dir)
+    return checks.products_without_price(dims.product_dimension(raw.product_catalog), raw.price_history)
+
+
+def customers_without_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return checks.customers_without_sales(wh.warehouse_tables(_raw(spark, raw_dir)))
+
+
+# --------------------------------------------------------------------------- price history
+
+# Day of the published price list job.
+PRICE_LIST_DAY = "2008-06-30"
+
+
+def price_validity_intervals(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return pricing.price_intervals(_raw(spark, raw_dir).price_history)
+
+
+def price_list_as_of(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return prices.price_list_as_of(_raw(spark, raw_dir).price_history, PRICE_LIST_DAY)
+
+
+def price_change_log(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return prices.price_change_log(_raw(spark, raw_dir).price_history)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +25,20 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
 
-    The check runs a bounded count. Beyond the bound the side is left to the
-    planner, which shuffles both sides and lets adaptive execution split
-    skewed partitions, so a side that outgrows memory degrades to a shuffle
-    join instead of failing executors.
+    The check runs a bounded count over a persisted copy, so the side is
+    computed once for both the check and the broadcast. Beyond the bound the
+    copy is released and the side is left to the planner, which shuffles both
+    sides and lets adaptive execution split skewed partitions: a side that
+    outgrows memory degrades to a shuffle join instead of failing executors.
     """
     bound = max_rows if max_rows is not None else max_broadcast_rows(df)
-    return F.broadcast(df) if row_count_at_most(df, bound) else df
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if row_count_at_most(kept, bound):
+        return F.broadcast(kept)
+    kept.unpersist()
+    return df
+
+
+def keep_small(df: DataFrame) -> DataFrame:
+    """Persist a small table that several branches of a plan read (a dimension, a rule set)."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

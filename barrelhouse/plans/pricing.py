@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from barrelhouse.functions import business_key, line_amount, strict_date_prefix, strict_decimal
 from barrelhouse.functions.money import GROSS_TYPE, PCT_TYPE, PRICE_TYPE
-from barrelhouse.operators import asof_join, rule_join, validity_intervals
+from barrelhouse.operators import asof_join, row_count_at_most, rule_join, validity_intervals
 
 INVOICE = "invoice_ref"
 PRODUCT_REF = "product_ref"
@@ -124,9 +124,45 @@ def best_discount(summary: DataFrame, rules: DataFrame) -> DataFrame:
             .agg(F.max("discount_pct").cast(PCT_TYPE).alias("pct")))
 
 
-def invoice_amounts(summary: DataFrame, best: DataFrame) -> DataFrame:
-    """Per invoice: gross and the best percentage (0 when no rule applies)."""
-    return (summary.select("billing_id", "gross")
-            .join(best, "billing_id", "left")
-            .withColumn("pct", F.coalesce(F.col("pct"), F.lit(0).cast(PCT_TYPE))))
+# Rule sets up to this many distinct rows are matched in place on each invoice
+# row; larger ones go through the month-bucketed rule join.
+MAX_INLINE_RULES = 10_000
+
+
+def _best_pct_inline(summary: DataFrame, rules: DataFrame) -> DataFrame:
+    """Best applying percentage per summary row, with the rule set attached as one array.
+
+    The distinct rules are gathered into a single row (size-checked before),
+    attached through a broadcast join on a constant key, and tested with array
+    functions: no explode, no second pass over the invoices.
+    """
+    rule_row = (typed_rules(rules)
+                .where(F.col("valid_from").isNotNull() & F.col("valid_to").isNotNull())
+                .distinct()
+                .agg(F.collect_list(F.struct(*RULE_COLUMNS)).alias("__rules"))
+                .withColumn("__one", F.lit(1)))
+    applies = F.filter("__rules", lambda r: (F.col("gross") >= r["min_invoice_amount"]) & F.exists(
+        "sale_dates", lambda d: (r["valid_from"] <= d) & (d <= r["valid_to"])))
+    best = F.array_max(F.transform(applies, lambda r: r["discount_pct"]))
+    return (summary.withColumn("__one", F.lit(1))
+            .join(F.broadcast(rule_row), "__one", "left")
+            .withColumn("pct", best.cast(PCT_TYPE))
+            .drop("__one", "__rules"))
+
+
+def invoice_amounts(summary: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per invoice: gross and the best applying percentage (0 when no rule applies).
+
+    One pass over the invoice summary when the rule set is small enough to
+    attach to every invoice; otherwise the best discount comes from the rule
+    join and is joined back by invoice.
+    """
+    distinct_rules = typed_rules(rules).distinct()
+    if row_count_at_most(distinct_rules, MAX_INLINE_RULES):
+        amounts = _best_pct_inline(summary.select("billing_id", "gross", "sale_dates"), rules)
+        amounts = amounts.select("billing_id", "gross", "pct")
+    else:
+        amounts = (summary.select("billing_id", "gross")
+                   .join(best_discount(summary, rules), "billing_id", "left"))
+    return amounts.withColumn("pct", F.coalesce(F.col("pct"), F.lit(0).cast(PCT_TYPE)))
 

@@ -1,0 +1 @@
+SELECT billing_id, pct FROM best

@@ -1,0 +1 @@
+SELECT billing_id, gross FROM totals

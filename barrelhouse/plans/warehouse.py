@@ -16,7 +16,7 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barrelhouse.operators import UNKNOWN_KEY
+from barrelhouse.operators import UNKNOWN_KEY, keep_small
 from barrelhouse.plans import dimensions as dims
 from barrelhouse.plans import facts, pricing, staging
 from barrelhouse.sources.raw import RawTables
@@ -63,25 +63,28 @@ def pricing_stages(raw: RawTables) -> PricingStages:
 
 
 def dimension_tables(raw: RawTables) -> dict[str, DataFrame]:
+    """The six dimensions, each persisted: they are small and read by several branches of a plan."""
     spark = raw.geo_places.sparkSession
-    geo = dims.geography_dimension(raw.geo_places, "geo_key")
+    geo = keep_small(dims.geography_dimension(raw.geo_places, "geo_key"))
     customer_geo = dims.role_playing(geo, "geo_key", "customer_geo_key")
     sale_geo = dims.role_playing(geo, "geo_key", "sale_geo_key")
-    customer = dims.customer_dimension(raw.retail_customers, raw.wholesale_customers, geo, "geo_key")
+    customer = keep_small(
+        dims.customer_dimension(raw.retail_customers, raw.wholesale_customers, geo, "geo_key"))
     return {
         "dim_customer_geo": customer_geo,
         "dim_sale_geo": sale_geo,
         "dim_customer": customer,
-        "dim_product": dims.product_dimension(raw.product_catalog),
-        "dim_employee": dims.employee_dimension(raw.employee_sheet),
-        "dim_date": dims.date_dimension(spark, raw.holiday_sheet),
+        "dim_product": keep_small(dims.product_dimension(raw.product_catalog)),
+        "dim_employee": keep_small(dims.employee_dimension(raw.employee_sheet)),
+        "dim_date": keep_small(dims.date_dimension(spark, raw.holiday_sheet)),
     }
 
 
-def fact_tables(stages: PricingStages, dim: dict[str, DataFrame], stock_moves: DataFrame) -> dict[str, DataFrame]:
+def fact_tables(stages: PricingStages, dim: dict[str, DataFrame], raw: RawTables) -> dict[str, DataFrame]:
     customer_sale_geo = dims.customer_sale_geography(
         dim["dim_customer"], dim["dim_customer_geo"], dim["dim_sale_geo"])
-    amounts = pricing.invoice_amounts(stages.invoice_summary, stages.best_discount)
+    amounts = pricing.invoice_amounts(stages.invoice_summary, raw.discount_rules)
+    stock_moves = raw.stock_moves
     return {
         "fact_sales": facts.sales_fact(stages.priced_lines, amounts, dim["dim_product"],
                                        customer_sale_geo, dim["dim_employee"]),
@@ -92,7 +95,7 @@ def fact_tables(stages: PricingStages, dim: dict[str, DataFrame], stock_moves: D
 def warehouse_tables(raw: RawTables) -> Warehouse:
     """All eight tables composed lazily from the raw extracts (nothing is written)."""
     dim = dimension_tables(raw)
-    return Warehouse(**dim, **fact_tables(pricing_stages(raw), dim, raw.stock_moves))
+    return Warehouse(**dim, **fact_tables(pricing_stages(raw), dim, raw))
 
 
 # --------------------------------------------------------------------------- constraints
@@ -219,7 +222,7 @@ def write_warehouse(raw: RawTables, target: str) -> tuple[dict[str, DataFrame],
     write_table(customer, f"{target}/tables/dim_customer")
     written["dim_customer"] = spark.read.parquet(f"{target}/tables/dim_customer")
 
-    for name, df in fact_tables(read_stages, written, raw.stock_moves).items():
+    for name, df in fact_tables(read_stages, written, raw).items():
         write_table(df, f"{target}/tables/{name}")
         written[name] = spark.read.parquet(f"{target}/tables/{name}")
     return {name: written[name] for name in TABLE_NAMES}, stored

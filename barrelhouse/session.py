@@ -23,14 +23,21 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str | None = None, app_name: str = "barrelhouse",
-                  shuffle_partitions: int | None = None,
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None,
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the warehouse expects."""
+    """Create (or reuse) a session with the settings the warehouse expects.
+
+    ``driver_memory`` matters in local mode, where the driver JVM also runs
+    every task.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
+    if driver_memory:
+        conf["spark.driver.memory"] = driver_memory
     conf["spark.ui.enabled"] = "false"
+    conf["spark.ui.showConsoleProgress"] = "false"
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
