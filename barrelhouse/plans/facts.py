@@ -33,6 +33,30 @@ def known(dim: DataFrame, key: str) -> DataFrame:
     return dim.where(F.col(key) != UNKNOWN_KEY)
 
 
+def with_dimension_keys(lines: DataFrame, product_dim: DataFrame, customer_sale_geo: DataFrame,
+                        employee_dim: DataFrame) -> DataFrame:
+    """Priced lines with product, customer, sale-geography and employee keys, fan-out kept."""
+    with_product = lookup(lines, product_dim, business_key(lines["product_id"]),
+                          business_key(product_dim["product_id"]),
+                          ["product_key", "capacity_litres"], required=True)
+    with_customer = lookup(with_product, customer_sale_geo,
+                           business_key(with_product["customer_id"]),
+                           business_key(customer_sale_geo["customer_id"]),
+                           ["customer_key", "sale_geo_key"], required=False)
+    employees = known(employee_dim, "employee_key")
+    return lookup(with_customer, employees, business_key(with_customer["employee_id"]),
+                  business_key(employees["employee_id"]),
+                  ["employee_key"], required=False)
+
+
+def line_measures(priced: DataFrame, product_dim: DataFrame, customer_sale_geo: DataFrame,
+                  employee_dim: DataFrame) -> DataFrame:
+    """Fact rows reduced to date key, units and litres: the additive part, no invoice amounts needed."""
+    keyed = with_dimension_keys(priced, product_dim, customer_sale_geo, employee_dim)
+    return keyed.select(date_key("sale_date").alias("date_key"), F.col("quantity").alias("units"),
+                        litres("quantity", "capacity_litres").alias("litres"))
+
+
 def sales_fact_rows(priced: DataFrame, amounts: DataFrame, product_dim: DataFrame,
                     customer_sale_geo: DataFrame, employee_dim: DataFrame) -> DataFrame:
     """Sales fact rows without their surrogate key.
@@ -44,17 +68,7 @@ def sales_fact_rows(priced: DataFrame, amounts: DataFrame, product_dim: DataFram
     lines = priced.withColumn("__invoice", invoice_ref())
     inv = amounts.withColumnRenamed("billing_id", "__invoice")
     with_amounts = lines.join(inv, "__invoice", "inner")
-    with_product = lookup(with_amounts, product_dim, business_key(with_amounts["product_id"]),
-                          business_key(product_dim["product_id"]),
-                          ["product_key", "capacity_litres"], required=True)
-    with_customer = lookup(with_product, customer_sale_geo,
-                           business_key(with_product["customer_id"]),
-                           business_key(customer_sale_geo["customer_id"]),
-                           ["customer_key", "sale_geo_key"], required=False)
-    employees = known(employee_dim, "employee_key")
-    with_employee = lookup(with_customer, employees, business_key(with_customer["employee_id"]),
-                           business_key(employees["employee_id"]),
-                           ["employee_key"], required=False)
+    with_employee = with_dimension_keys(with_amounts, product_dim, customer_sale_geo, employee_dim)
     return with_employee.select(
         date_key("sale_date").alias("date_key"),
         "product_key", "customer_key", "employee_key", "sale_geo_key",

@@ -43,19 +43,25 @@ def typed_sales_lines(legacy: DataFrame, current: DataFrame) -> DataFrame:
     parsed strictly: the date in the first 10 characters as yyyy-MM-dd and the
     quantity as integer text with optional surrounding spaces.
     """
-    legacy_typed = legacy.select(
+    return typed_legacy_lines(legacy).unionByName(typed_current_lines(current))
+
+
+def typed_legacy_lines(legacy: DataFrame) -> DataFrame:
+    return legacy.select(
         F.col("billing_id").cast("string").alias("billing_id"),
         F.to_date("sold_at").alias("sale_date"),
         "customer_id", "employee_id", "product_id",
         F.col("quantity").cast("int").alias("quantity"),
         "region")
-    current_typed = current.select(
+
+
+def typed_current_lines(current: DataFrame) -> DataFrame:
+    return current.select(
         "billing_id",
         strict_date_prefix("sale_date", "yyyy-MM-dd", what="sale_date").alias("sale_date"),
         "customer_id", "employee_id", "product_id",
         strict_int("quantity", "quantity").alias("quantity"),
         "region")
-    return legacy_typed.unionByName(current_typed)
 
 
 def split_current_lines(current: DataFrame, first_batch_before: str) -> tuple[DataFrame, DataFrame]:

@@ -272,3 +272,14 @@ def register_views(tables: dict[str, DataFrame]) -> None:
 
 def known_rows(df: DataFrame, key: str) -> DataFrame:
     return df.where(F.col(key) != UNKNOWN_KEY)
+
+
+def sales_context(raw: RawTables, dim: dict[str, DataFrame] | None = None):
+    """What an incremental or streaming sales-fact job reads besides new lines."""
+    from barrelhouse.plans.incremental import SalesContext
+
+    dim = dim or dimension_tables(raw)
+    customer_sale_geo = dims.customer_sale_geography(
+        dim["dim_customer"], dim["dim_customer_geo"], dim["dim_sale_geo"])
+    return SalesContext(raw.price_history, raw.discount_rules, dim["dim_product"], customer_sale_geo,
+                        dim["dim_employee"])
