@@ -289,19 +289,9 @@ def unresolved_customer_geography(spark: SparkSession, raw_dir: str) -> DataFram
 
 
 def raw_value_validation(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Counts of values a strict parse would reject; rows holding them go to a quarantine folder.
-
-    Raises when any bad value is found, after the counts and quarantine are written.
-    """
+    """Counts of values a strict parse would reject; rows holding them go to a quarantine folder."""
     raw = _raw(spark, raw_dir)
-    base = new_work_dir(spark, "validation")
-    counts = refresh_stage(checks.raw_value_validation(raw), f"{base}/counts")
-    for table, rows in checks.quarantined_rows(raw).items():
-        rows.write.mode("overwrite").parquet(f"{base}/quarantine/{table}")
-    bad = counts.where(F.col("bad_values") > 0).count()
-    if bad:
-        raise ValueError(f"{bad} raw columns hold unreadable values; see {base}/quarantine")
-    return counts
+    return checks.quarantine_and_validate(raw, new_work_dir(spark, "validation"))
 
 
 def duplicate_business_keys(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -100,6 +100,31 @@ def quarantined_rows(raw: RawTables) -> dict[str, DataFrame]:
     return out
 
 
+class UnreadableRawValues(ValueError):
+    pass
+
+
+def quarantine_and_validate(raw: RawTables, target: str) -> DataFrame:
+    """Write per-column counts and the rows holding unreadable values under ``target``.
+
+    Returns the stored counts. The warehouse build calls this first and stops
+    (raises) when any value would fail a strict parse, before anything is loaded.
+    """
+    spark = raw.geo_places.sparkSession
+    raw_value_validation(raw).write.mode("overwrite").parquet(f"{target}/counts")
+    counts = spark.read.parquet(f"{target}/counts")
+    for table, rows in quarantined_rows(raw).items():
+        rows.write.mode("overwrite").parquet(f"{target}/quarantine/{table}")
+    return counts
+
+
+def assert_readable(counts: DataFrame, target: str) -> None:
+    bad = [f"{r['table_name']}.{r['column_name']}={r['bad_values']}"
+           for r in counts.where(F.col("bad_values") > 0).collect()]
+    if bad:
+        raise UnreadableRawValues(f"unreadable raw values ({', '.join(bad)}); rows kept in {target}/quarantine")
+
+
 def duplicate_business_keys(wh: Warehouse) -> DataFrame:
     """Business keys (upper case, trailing spaces removed) held by two or more dimension rows."""
     parts = []

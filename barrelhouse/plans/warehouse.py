@@ -231,13 +231,17 @@ def write_warehouse(raw: RawTables, target: str) -> tuple[dict[str, DataFrame],
 def build_warehouse(raw: RawTables, root: str, register: bool = True) -> DataFrame:
     """Full load of the eight tables under ``root``; returns (table_name, row_count).
 
-    Each run writes a new build folder and publishes it only after the
-    constraint check passes, so readers keep seeing the previous complete
+    Raw values that a strict parse would reject stop the load before anything
+    is written (their rows are kept in a quarantine folder). Each run writes a
+    new build folder and publishes it only after the constraint check passes, so readers keep seeing the previous complete
     build until then, and a rerun after a stop simply completes a new build.
     """
+    from barrelhouse.plans.checks import assert_readable, quarantine_and_validate
+
     spark = raw.geo_places.sparkSession
     build_id = new_build_id()
     target = build_dir(root, build_id)
+    assert_readable(quarantine_and_validate(raw, f"{target}/validation"), f"{target}/validation")
     tables, _ = write_warehouse(raw, target)
     assert_constraints(tables)
     publish_build(spark, root, build_id)
