@@ -63,8 +63,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
             "reachable by all executors")
     path = tempfile.mkdtemp(prefix="barrelhouse-ckpt-")
     sc.setCheckpointDir(path)
-    spark.conf.set("spark.checkpoint.dir", path)
-    return path
+    return sc.getCheckpointDir() or path
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
