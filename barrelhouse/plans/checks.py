@@ -41,12 +41,12 @@ def unpriced_lines_share(lines: DataFrame, price_history: DataFrame) -> DataFram
 def unresolved_customer_geography(wh: Warehouse) -> DataFrame:
     unplaced = (wh.dim_customer
                 .where((F.col("customer_key") != UNKNOWN_KEY) & (F.col("customer_geo_key") == UNKNOWN_KEY))
-                .agg(F.countDistinct("customer_id").alias("customers")))
+                .agg(F.countDistinct("customer_id"))
+                .scalar())
     rows = wh.fact_sales.agg(F.count_if(F.col("sale_geo_key") == UNKNOWN_KEY).alias("fact_rows"),
                              F.count(F.lit(1)).alias("total_rows"))
-    one = "__one"
-    return (unplaced.withColumn(one, F.lit(1)).join(rows.withColumn(one, F.lit(1)), one).drop(one)
-            .withColumn("share", F.col("fact_rows") / F.col("total_rows")))
+    return rows.select(unplaced.alias("customers"), "fact_rows", "total_rows",
+                       (F.col("fact_rows") / F.col("total_rows")).alias("share"))
 
 
 # Strictly parsed raw columns and the rule each value must pass:

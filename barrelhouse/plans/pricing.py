@@ -130,24 +130,22 @@ MAX_INLINE_RULES = 10_000
 
 
 def _best_pct_inline(summary: DataFrame, rules: DataFrame) -> DataFrame:
-    """Best applying percentage per summary row, with the rule set attached as one array.
+    """Best applying percentage per summary row, testing the whole rule set in place.
 
-    The distinct rules are gathered into a single row (size-checked before),
-    attached through a broadcast join on a constant key, and tested with array
-    functions: no explode, no second pass over the invoices.
+    The distinct rules (size-checked before) are gathered into one array by
+    a scalar subquery, which runs once and reaches every task with the plan;
+    each invoice then filters the array with its gross and sale dates. No
+    join, no explode, no second pass over the invoices.
     """
-    rule_row = (typed_rules(rules)
-                .where(F.col("valid_from").isNotNull() & F.col("valid_to").isNotNull())
-                .distinct()
-                .agg(F.collect_list(F.struct(*RULE_COLUMNS)).alias("__rules"))
-                .withColumn("__one", F.lit(1)))
+    rule_array = (typed_rules(rules)
+                  .where(F.col("valid_from").isNotNull() & F.col("valid_to").isNotNull())
+                  .distinct()
+                  .agg(F.collect_list(F.struct(*RULE_COLUMNS)).alias("rules"))
+                  .scalar())
     applies = F.filter("__rules", lambda r: (F.col("gross") >= r["min_invoice_amount"]) & F.exists(
         "sale_dates", lambda d: (r["valid_from"] <= d) & (d <= r["valid_to"])))
     best = F.array_max(F.transform(applies, lambda r: r["discount_pct"]))
-    return (summary.withColumn("__one", F.lit(1))
-            .join(F.broadcast(rule_row), "__one", "left")
-            .withColumn("pct", best.cast(PCT_TYPE))
-            .drop("__one", "__rules"))
+    return summary.withColumn("__rules", rule_array).withColumn("pct", best.cast(PCT_TYPE)).drop("__rules")
 
 
 def invoice_amounts(summary: DataFrame, rules: DataFrame) -> DataFrame:

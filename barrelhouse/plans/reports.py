@@ -64,17 +64,6 @@ def enriched_sales(wh: Warehouse, product: bool = True, customer: bool = True,
     return out.withColumn("year", year_of()).withColumn("month", month_of())
 
 
-def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row of ``df``.
-
-    The one-row side is broadcast and matched on a constant key, so the plan
-    is a plain broadcast hash join.
-    """
-    one = "__one"
-    return (df.withColumn(one, F.lit(1))
-            .join(F.broadcast(totals.withColumn(one, F.lit(1))), one, "inner").drop(one))
-
-
 def _in(col: str, values: Iterable | None) -> Column | None:
     values = list(values or [])
     return F.col(col).isin(values) if values else None
@@ -132,9 +121,8 @@ def monthly_seasonality(enriched: DataFrame) -> DataFrame:
     """Mean litres per calendar month over the (year, month) rows, and its ratio to the mean month."""
     monthly = monthly_consumption(enriched)
     per_month = monthly.groupBy("month").agg(F.avg(F.col("litres").cast("double")).alias("mean_litres"))
-    overall = monthly.agg(F.avg(F.col("litres").cast("double")).alias("__overall"))
-    return (attach_totals(per_month, overall)
-            .select("month", "mean_litres", (F.col("mean_litres") / F.col("__overall")).alias("ratio")))
+    overall = monthly.agg(F.avg(F.col("litres").cast("double"))).scalar()
+    return per_month.select("month", "mean_litres", (F.col("mean_litres") / overall).alias("ratio"))
 
 
 def diet_mix_monthly(enriched: DataFrame) -> DataFrame:
@@ -274,8 +262,8 @@ def approx_distinct_customers_by_region_month(enriched: DataFrame, rsd: float =
 def day_type_consumption(enriched: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Mean litres per calendar day by day type over the sales period (days without sales count as 0)."""
     daily = enriched.groupBy("date_key").agg(F.sum("litres").alias("day_litres"))
-    bounds = daily.agg(F.min("date_key").alias("__lo"), F.max("date_key").alias("__hi"))
-    days = attach_totals(dim_date, bounds).where(F.col("date_key").between(F.col("__lo"), F.col("__hi")))
+    bounds = daily.agg(F.struct(F.min("date_key").alias("lo"), F.max("date_key").alias("hi"))).scalar()
+    days = dim_date.where(F.col("date_key").between(bounds["lo"], bounds["hi"]))
     day_type = (F.when(F.col("is_holiday"), F.lit("holiday"))
                 .when(F.col("is_weekend"), F.lit("weekend")).otherwise(F.lit("weekday")))
     return (days.join(daily, "date_key", "left")
@@ -290,10 +278,11 @@ def _category_months(enriched: DataFrame) -> DataFrame:
     """Per category and month index t (0 = first month of the sales period): exact litres; n months total."""
     monthly = (enriched.groupBy("category", "year", "month").agg(_litres_sum().alias("litres"))
                .withColumn("__m", F.col("year") * 12 + F.col("month") - 1))
-    bounds = monthly.agg(F.min("__m").alias("__first"), F.max("__m").alias("__last"))
-    return (attach_totals(monthly, bounds)
-            .withColumn("t", (F.col("__m") - F.col("__first")).cast("long"))
-            .withColumn("n", (F.col("__last") - F.col("__first") + 1).cast("long")))
+    bounds = monthly.agg(F.struct(F.min("__m").alias("first"), F.max("__m").alias("last"))).scalar()
+    return (monthly
+            .withColumn("__first", bounds["first"])
+            .withColumn("t", (F.col("__m") - bounds["first"]).cast("long"))
+            .withColumn("n", (bounds["last"] - bounds["first"] + 1).cast("long")))
 
 
 def category_litres_trend(enriched: DataFrame) -> DataFrame:
@@ -328,8 +317,8 @@ def category_seasonal_forecast(enriched: DataFrame, horizon: int = 12) -> DataFr
     """
     per_month = _category_months(enriched)
     trend = category_litres_trend(enriched)
-    firsts = per_month.select("__first", "n").limit(1)
-    grid = (attach_totals(trend, firsts)
+    span = per_month.select(F.struct("__first", "n")).limit(1).scalar()
+    grid = (trend.withColumn("__first", span["__first"]).withColumn("n", span["n"])
             .withColumn("t", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1))))
     actual = per_month.select("category", "t", "litres")
     fitted = (grid.join(actual, ["category", "t"], "left")
@@ -339,7 +328,7 @@ def category_seasonal_forecast(enriched: DataFrame, horizon: int = 12) -> DataFr
                                             F.coalesce(F.col("litres").cast("double"), F.lit(0.0)) / F.col("__fit"))))
     index = fitted.groupBy("category", "__cal_month").agg(
         F.coalesce(F.avg("__ratio"), F.lit(1.0)).alias("seasonal_index"))
-    future = (attach_totals(trend, firsts)
+    future = (trend.withColumn("__first", span["__first"]).withColumn("n", span["n"])
               .withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
               .withColumn("t", F.col("n") - 1 + F.col("horizon"))
               .withColumn("__abs", F.col("__first") + F.col("t"))
