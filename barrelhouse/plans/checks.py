@@ -71,16 +71,23 @@ def _bad(table: str, column: str, parser) -> F.Column:
 
 
 def raw_value_validation(raw: RawTables) -> DataFrame:
-    """Per strictly parsed column: rows, nulls and values a strict parse would reject."""
+    """Per strictly parsed column: rows, nulls and values a strict parse would reject.
+
+    One aggregation per table computes the figures of all its checked
+    columns in a single scan; ``stack`` then turns them into one row per column.
+    """
     parts = []
-    for table, column, parser in STRICT_COLUMNS:
-        df = getattr(raw, table)
-        parts.append(df.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(F.col(column).isNull()).alias("nulls"),
-            F.count_if(_bad(table, column, parser)).alias("bad_values"))
-            .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                    "rows", "nulls", "bad_values"))
+    for table in dict.fromkeys(t for t, _, _ in STRICT_COLUMNS):
+        checked = [(column, parser) for t, column, parser in STRICT_COLUMNS if t == table]
+        metrics = [F.count(F.lit(1)).alias("rows")]
+        for i, (column, parser) in enumerate(checked):
+            metrics.append(F.count_if(F.col(column).isNull()).alias(f"nulls_{i}"))
+            metrics.append(F.count_if(_bad(table, column, parser)).alias(f"bad_{i}"))
+        stacked = ", ".join(f"'{column}', nulls_{i}, bad_{i}" for i, (column, _p) in enumerate(checked))
+        parts.append(getattr(raw, table).agg(*metrics).select(
+            F.lit(table).alias("table_name"), "rows",
+            F.expr(f"stack({len(checked)}, {stacked}) AS (column_name, nulls, bad_values)"))
+            .select("table_name", "column_name", "rows", "nulls", "bad_values"))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -105,16 +112,19 @@ class UnreadableRawValues(ValueError):
 
 
 def quarantine_and_validate(raw: RawTables, target: str) -> DataFrame:
-    """Write per-column counts and the rows holding unreadable values under ``target``.
+    """Write per-column counts under ``target`` and, for each table holding unreadable values, its bad rows.
 
     Returns the stored counts. The warehouse build calls this first and stops
-    (raises) when any value would fail a strict parse, before anything is loaded.
+    (raises) when any value would fail a strict parse, before anything is
+    loaded; the quarantine folder then holds every rejected row.
     """
     spark = raw.geo_places.sparkSession
     raw_value_validation(raw).write.mode("overwrite").parquet(f"{target}/counts")
     counts = spark.read.parquet(f"{target}/counts")
+    dirty = {r["table_name"] for r in counts.where(F.col("bad_values") > 0).select("table_name").collect()}
     for table, rows in quarantined_rows(raw).items():
-        rows.write.mode("overwrite").parquet(f"{target}/quarantine/{table}")
+        if table in dirty:
+            rows.write.mode("overwrite").parquet(f"{target}/quarantine/{table}")
     return counts
 
 

@@ -66,7 +66,11 @@ def sales_fact_rows(priced: DataFrame, amounts: DataFrame, product_dim: DataFram
     (``customer_sale_geography``).
     """
     lines = priced.withColumn("__invoice", invoice_ref())
-    inv = amounts.withColumnRenamed("billing_id", "__invoice")
+    # Invoice amounts are rounded once per invoice, before they are repeated on its lines.
+    inv = amounts.select(F.col("billing_id").alias("__invoice"),
+                         money("gross").alias("invoice_gross"),
+                         discount_amount("gross", "pct").alias("invoice_discount"),
+                         net_amount("gross", "pct").alias("invoice_net"))
     with_amounts = lines.join(inv, "__invoice", "inner")
     with_employee = with_dimension_keys(with_amounts, product_dim, customer_sale_geo, employee_dim)
     return with_employee.select(
@@ -76,9 +80,7 @@ def sales_fact_rows(priced: DataFrame, amounts: DataFrame, product_dim: DataFram
         F.col("quantity").alias("units"),
         litres("quantity", "capacity_litres").alias("litres"),
         money("unit_price").alias("unit_price"),
-        money("gross").alias("invoice_gross"),
-        discount_amount("gross", "pct").alias("invoice_discount"),
-        net_amount("gross", "pct").alias("invoice_net"))
+        "invoice_gross", "invoice_discount", "invoice_net")
 
 
 def sales_fact(priced: DataFrame, amounts: DataFrame, product_dim: DataFrame,
