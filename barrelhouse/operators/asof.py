@@ -44,15 +44,32 @@ def covers(date: Column, from_col: Column, to_col: Column) -> Column:
     return (from_col <= date) & (to_col.isNull() | (date < to_col))
 
 
+class AsOfTieError(ValueError):
+    pass
+
+
+def assert_no_ties(intervals: DataFrame, key: str, from_col: str = "valid_from") -> None:
+    """Raise when two history rows of one key share a date (they would both match a line)."""
+    tied = intervals.groupBy(key, from_col).count().where(F.col("count") > 1).limit(5).collect()
+    if tied:
+        sample = ", ".join(f"{r[key]}@{r[from_col]}" for r in tied)
+        raise AsOfTieError(f"history rows share a date for: {sample}")
+
+
 def asof_join(lines: DataFrame, intervals: DataFrame, line_key: str, line_date: str,
               interval_key: str, from_col: str = "valid_from", to_col: str = "valid_to",
-              how: str = "inner", max_broadcast_rows: int | None = None) -> DataFrame:
+              how: str = "inner", ties: str = "all", max_broadcast_rows: int | None = None) -> DataFrame:
     """Join each line to the interval rows of its key that hold its date.
 
     ``intervals`` comes from ``validity_intervals``. With ``how="inner"`` lines
     without a matching row are dropped; ``how="left"`` keeps them with nulls.
-    Null keys and dates never match.
+    Null keys and dates never match. ``ties="all"`` keeps every row of a
+    shared date (the line is repeated); ``ties="error"`` refuses such a history.
     """
+    if ties == "error":
+        assert_no_ties(intervals, interval_key, from_col)
+    elif ties != "all":
+        raise ValueError(f"ties must be 'all' or 'error', not {ties!r}")
     right = broadcast_if_small(intervals, max_broadcast_rows)
     cond = (lines[line_key] == right[interval_key]) & covers(
         lines[line_date], right[from_col], right[to_col])

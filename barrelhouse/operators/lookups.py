@@ -20,19 +20,30 @@ UNKNOWN_KEY = -1
 _LOOKUP = "__lookup_key"
 
 
+class DuplicateKeyError(ValueError):
+    pass
+
+
 def lookup(df: DataFrame, dim: DataFrame, df_key: Column, dim_key: Column,
            columns: Sequence[str], required: bool, default_keys: dict[str, int] | None = None,
-           max_broadcast_rows: int | None = None) -> DataFrame:
+           duplicates: str = "keep", max_broadcast_rows: int | None = None) -> DataFrame:
     """Attach ``columns`` of every ``dim`` row whose ``dim_key`` equals ``df_key``.
 
     ``required=True`` is an inner join; otherwise a left join whose misses
     (including null keys) get ``default_keys`` (column -> value, -1 by
     default for every column). The dimension side is broadcast when its
-    size check passes, so the fact side is not shuffled.
+    size check passes, so the fact side is not shuffled. ``duplicates="keep"``
+    lets a business key held by several dimension rows multiply the row;
+    ``duplicates="error"`` refuses such a dimension.
     """
-    side = broadcast_if_small(
-        dim.select(dim_key.alias(_LOOKUP), *[F.col(c) for c in columns]).where(F.col(_LOOKUP).isNotNull()),
-        max_broadcast_rows)
+    side = dim.select(dim_key.alias(_LOOKUP), *[F.col(c) for c in columns]).where(F.col(_LOOKUP).isNotNull())
+    if duplicates == "error":
+        repeated = side.groupBy(_LOOKUP).count().where(F.col("count") > 1).limit(5).collect()
+        if repeated:
+            raise DuplicateKeyError(f"business keys held by several rows: {[r[_LOOKUP] for r in repeated]}")
+    elif duplicates != "keep":
+        raise ValueError(f"duplicates must be 'keep' or 'error', not {duplicates!r}")
+    side = broadcast_if_small(side, max_broadcast_rows)
     joined = df.join(side, df_key == side[_LOOKUP], "inner" if required else "left").drop(_LOOKUP)
     if not required:
         defaults = default_keys if default_keys is not None else {c: UNKNOWN_KEY for c in columns}

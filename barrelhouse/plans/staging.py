@@ -16,11 +16,6 @@ SALES_TEXT_COLUMNS = ["billing_id", "sale_date", "customer_id", "employee_id", "
                       "quantity", "region"]
 
 
-def land_raw(df: DataFrame) -> DataFrame:
-    """Every column as text, with no business logic."""
-    return df.select([F.col(c).cast("string").alias(c) for c in df.columns])
-
-
 def legacy_lines_as_text(legacy: DataFrame) -> DataFrame:
     return legacy.select(
         F.col("billing_id").cast("string").alias("billing_id"),

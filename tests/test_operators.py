@@ -74,3 +74,24 @@ def test_row_ids_unique(spark):
     df = spark.range(0, 500).select((F.col("id") % 7).alias("v")).repartition(5)
     ids = [r.k for r in assign_row_ids(df, "k", offset=100).collect()]
     assert len(ids) == len(set(ids)) == 500 and min(ids) > 100
+
+
+def test_asof_ties_error_and_lookup_duplicates_error(spark):
+    import pytest
+
+    from barrelhouse.operators import lookup
+    from barrelhouse.operators.asof import AsOfTieError
+    from barrelhouse.operators.lookups import DuplicateKeyError
+
+    hist = spark.createDataFrame([("A", BASE, 1), ("A", BASE, 2)], "hk string, hd date, v int")
+    lines = spark.createDataFrame([("A", BASE, 0)], "k string, d date, id int")
+    intervals = validity_intervals(hist, "hk", "hd")
+    assert asof_join(lines, intervals, "k", "d", "hk").count() == 2
+    with pytest.raises(AsOfTieError):
+        asof_join(lines, intervals, "k", "d", "hk", ties="error")
+    dim = spark.createDataFrame([("A", 1), ("a ", 2)], "id string, key long")
+    fact = spark.createDataFrame([("A",)], "id string")
+    norm = F.upper(F.rtrim(F.col("id")))
+    assert lookup(fact, dim, F.upper(F.rtrim(fact["id"])), norm, ["key"], required=True).count() == 2
+    with pytest.raises(DuplicateKeyError):
+        lookup(fact, dim, F.upper(F.rtrim(fact["id"])), norm, ["key"], required=True, duplicates="error")
