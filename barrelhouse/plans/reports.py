@@ -346,11 +346,18 @@ def category_seasonal_forecast(enriched: DataFrame, horizon: int = 12) -> DataFr
 
 def enriched_stock(fact_inventory: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Inventory fact rows with product id and category, year and month."""
-    product = broadcast_if_small(dim_product.select("product_key", "product_id", "category"))
+    product = broadcast_if_small(dim_product.select("product_key", "product_id", "category", "container"))
     return (fact_inventory.join(product, "product_key", "left")
             .withColumn("year", year_of()).withColumn("month", month_of()))
 
 
+def slice_stock(stock: DataFrame, years: Iterable[int] | None = None, categories: Iterable[str] | None = None,
+                containers: Iterable[str] | None = None, products: Iterable[str] | None = None) -> DataFrame:
+    """The slicer applied to stock rows. Region and customer type do not reach the inventory fact,
+    so those filters have no stock counterpart; the others work as in ``slice_star``."""
+    return slice_star(stock, years=years, categories=categories, containers=containers, products=products)
+
+
 def stock_by_category(stock: DataFrame, grain: str = "month") -> DataFrame:
     """Each product's rows on its latest snapshot day of the period, summed per category; no carry-forward."""
     period = ["year", "month"] if grain == "month" else ["year"]

@@ -58,3 +58,14 @@ def test_trend_and_forecast_on_a_straight_line(spark):
     for r in forecast:
         assert r.seasonal_index == pytest.approx(1.0)
         assert r.forecast_litres == pytest.approx(100 + 10 * (23 + r.horizon))
+
+
+def test_stock_slice_by_year_and_category(spark, smoke_dir):
+    from barrelhouse.plans import dimensions as dims
+    from barrelhouse.plans import facts
+    raw = load_raw_tables(spark, smoke_dir)
+    product = dims.product_dimension(raw.product_catalog)
+    stock = reports.enriched_stock(facts.inventory_fact(raw.stock_moves, product), product)
+    sliced = reports.slice_stock(stock, years=[2003], categories=["Cola", "Soda"])
+    expected = stock.where((F.col("year") == 2003) & F.col("category").isin("Cola", "Soda")).count()
+    assert sliced.count() == expected > 0
