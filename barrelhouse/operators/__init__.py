@@ -1,7 +1,7 @@
 """Relational operators the warehouse composes: as-of join, rule join, lookups, keys."""
 
 from barrelhouse.operators.asof import asof_join, covers, validity_intervals
-from barrelhouse.operators.broadcast import broadcast_if_small, keep_small, row_count_at_most
+from barrelhouse.operators.broadcast import broadcast_if_small, forget_size_checks, row_count_at_most
 from barrelhouse.operators.classify import classify, contains_pattern
 from barrelhouse.operators.keys import assign_row_ids, assign_surrogate_keys
 from barrelhouse.operators.lookups import UNKNOWN_KEY, lookup
@@ -10,6 +10,6 @@ from barrelhouse.operators.spine import date_spine, month_spine
 
 __all__ = [
     "UNKNOWN_KEY", "asof_join", "assign_row_ids", "assign_surrogate_keys", "broadcast_if_small",
-    "classify", "contains_pattern", "covers", "date_spine", "expand_rules_by_month", "keep_small", "lookup",
+    "classify", "contains_pattern", "covers", "date_spine", "expand_rules_by_month", "forget_size_checks", "lookup",
     "month_spine", "row_count_at_most", "rule_join", "validity_intervals",
 ]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,28 +16,39 @@ def max_broadcast_rows(df: DataFrame) -> int:
     return int(value) if value else DEFAULT_MAX_BROADCAST_ROWS
 
 
+# Outcome of earlier checks in this process, by session, plan and bound. The
+# same dimension is checked by many jobs of one session; its plan (and so its
+# semantic hash) is the same each time, so one bounded count per plan suffices.
+_CHECKED: dict[tuple[str, int, int], bool] = {}
+
+
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; stops counting past the bound."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows; stops counting past the bound.
+
+    The outcome is remembered per session and query plan, so a table read
+    through the same plan is counted once per session. A table whose files
+    are replaced under the same path keeps its first outcome until
+    ``forget_size_checks`` is called.
+    """
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    if key not in _CHECKED:
+        _CHECKED[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _CHECKED[key]
+
+
+def forget_size_checks() -> None:
+    _CHECKED.clear()
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
 
-    The check runs a bounded count over a persisted copy, so the side is
-    computed once for both the check and the broadcast. Beyond the bound the
-    copy is released and the side is left to the planner, which shuffles both
-    sides and lets adaptive execution split skewed partitions: a side that
-    outgrows memory degrades to a shuffle join instead of failing executors.
+    The check runs a bounded count (remembered per plan, see
+    ``row_count_at_most``). Beyond the bound the side is left to the planner,
+    which shuffles both sides and lets adaptive execution split skewed
+    partitions: a side that outgrows memory degrades to a shuffle join
+    instead of failing executors. Nothing is persisted, so a long session
+    running many jobs does not accumulate cached tables.
     """
     bound = max_rows if max_rows is not None else max_broadcast_rows(df)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if row_count_at_most(kept, bound):
-        return F.broadcast(kept)
-    kept.unpersist()
-    return df
-
-
-def keep_small(df: DataFrame) -> DataFrame:
-    """Persist a small table that several branches of a plan read (a dimension, a rule set)."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return F.broadcast(df) if row_count_at_most(df, bound) else df

@@ -16,7 +16,7 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barrelhouse.operators import UNKNOWN_KEY, keep_small
+from barrelhouse.operators import UNKNOWN_KEY
 from barrelhouse.plans import dimensions as dims
 from barrelhouse.plans import facts, pricing, staging
 from barrelhouse.sources.raw import RawTables
@@ -63,20 +63,16 @@ def pricing_stages(raw: RawTables) -> PricingStages:
 
 
 def dimension_tables(raw: RawTables) -> dict[str, DataFrame]:
-    """The six dimensions, each persisted: they are small and read by several branches of a plan."""
+    """The six dimensions as lazy plans (the build stores them; reports compose them)."""
     spark = raw.geo_places.sparkSession
-    geo = keep_small(dims.geography_dimension(raw.geo_places, "geo_key"))
-    customer_geo = dims.role_playing(geo, "geo_key", "customer_geo_key")
-    sale_geo = dims.role_playing(geo, "geo_key", "sale_geo_key")
-    customer = keep_small(
-        dims.customer_dimension(raw.retail_customers, raw.wholesale_customers, geo, "geo_key"))
+    geo = dims.geography_dimension(raw.geo_places, "geo_key")
     return {
-        "dim_customer_geo": customer_geo,
-        "dim_sale_geo": sale_geo,
-        "dim_customer": customer,
-        "dim_product": keep_small(dims.product_dimension(raw.product_catalog)),
-        "dim_employee": keep_small(dims.employee_dimension(raw.employee_sheet)),
-        "dim_date": keep_small(dims.date_dimension(spark, raw.holiday_sheet)),
+        "dim_customer_geo": dims.role_playing(geo, "geo_key", "customer_geo_key"),
+        "dim_sale_geo": dims.role_playing(geo, "geo_key", "sale_geo_key"),
+        "dim_customer": dims.customer_dimension(raw.retail_customers, raw.wholesale_customers, geo, "geo_key"),
+        "dim_product": dims.product_dimension(raw.product_catalog),
+        "dim_employee": dims.employee_dimension(raw.employee_sheet),
+        "dim_date": dims.date_dimension(spark, raw.holiday_sheet),
     }
 
 
