@@ -38,3 +38,14 @@ def test_report_scan_reads_only_needed_columns(spark, smoke_dir):
 def test_year_slice_pushes_a_date_key_range(spark, data_root):
     plan = formatted_plan(jobs.sliced_fact_rows(spark, os.path.join(data_root, "sf0.001")))
     assert "20080000" in plan and "20091231" in plan
+
+
+def test_best_discount_is_matched_in_place(spark, smoke_dir):
+    from barrelhouse.plans import warehouse as wh
+    from barrelhouse.plans.pricing import invoice_amounts
+    from barrelhouse.sources.raw import load_raw_tables
+    raw = load_raw_tables(spark, smoke_dir)
+    summary = wh.pricing_stages(raw).invoice_summary
+    plan = formatted_plan(invoice_amounts(summary, raw.discount_rules))
+    assert "Subquery" in plan
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
