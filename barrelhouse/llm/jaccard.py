@@ -18,7 +18,7 @@ comparison unless a text consists of little else.
 How hot groups stay harmless: frequent signatures are salted in the shuffle;
 sets sharing a signature are first compared with one of them only (a star), and
 just those that fall into different components afterwards are compared in
-pairs, behind a filter on 256 parity bits that never rejects a true link.
+pairs, behind a filter on parity bits that never rejects a true link.
 """
 
 from __future__ import annotations
@@ -50,12 +50,21 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mix(shingles + np.uint64(len(shingles))).sum(dtype=np.uint64).view(np.int64))
 
 
-def _parity_words(shingles: np.ndarray) -> np.ndarray:
-    """256 parity bits: two sets' bits differ in no more places than the sets do."""
-    odd = np.bincount((shingles & np.uint64(255)).astype(np.int64), minlength=256) & 1
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """A bit for each shingle at least (256 or more): whether an odd number of shingles falls on it.
+
+    Two sets' bits differ in no more places than the sets do. Folding the
+    halves of a longer row of bits onto each other gives the shorter one.
+    """
+    bits = max(256, 1 << (len(shingles) - 1).bit_length()) if len(shingles) else 256
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def _folded(parity: np.ndarray, words: int) -> np.ndarray:
+    return np.bitwise_xor.reduce(parity.reshape(-1, words), axis=0)
+
+
 def _bands(size: int, percent: int) -> range:
     """The size bands (powers of four) in which a set can meet a partner at least as large."""
     largest = 100 * size // percent
@@ -94,16 +103,17 @@ def _profiles(docs: DataFrame, text: str, width: int, percent: int) -> DataFrame
                 key = _set_id(shingles)
                 ids.append(key)
                 sizes.append(len(shingles))
-                parity.append(_parity_words(shingles))
+                parity.append(_parity(shingles))
                 if key not in signatures and len(shingles):
                     signatures[key] = np.concatenate([_signatures(shingles, b) for b in _bands(len(shingles), percent)])
             n = len(ids)
             if not n:
                 continue
-            bits = np.array(parity)
+            bits = np.array([_folded(p, 4) for p in parity])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
-                 *(pa.array(bits[:, i]) for i in range(4)), pa.nulls(n, pa.int64())], names=names)
+                 *(pa.array(bits[:, i]) for i in range(4)), pa.array([p.tobytes() for p in parity], pa.binary()),
+                 pa.nulls(n, pa.int64())], names=names)
             if signatures:
                 values, counts = np.unique(np.concatenate(list(signatures.values())), return_counts=True)
                 often = counts >= max(6, FREQUENT_SHARE * len(signatures))
@@ -111,12 +121,12 @@ def _profiles(docs: DataFrame, text: str, width: int, percent: int) -> DataFrame
                 yield pa.RecordBatch.from_arrays(
                     [pa.nulls(m, batch.column(0).type), pa.array(values[often].view(np.int64)),
                      pa.array(counts[often], pa.int64()), *(pa.nulls(m, pa.int64()) for _ in range(4)),
-                     pa.array(np.ones(m, dtype=np.int64))], names=names)
+                     pa.nulls(m, pa.binary()), pa.array(np.ones(m, dtype=np.int64))], names=names)
 
-    names = ["row_id", "set_id", "n_shingles", *_PARITY, "is_count"]
+    names = ["row_id", "set_id", "n_shingles", *_PARITY, "parity", "is_count"]
     kind = docs.schema["row_id"].dataType.simpleString()
     return docs.select("row_id", text).mapInArrow(
-        run, f"row_id {kind}, " + ", ".join(f"{c} bigint" for c in names[1:]))
+        run, f"row_id {kind}, " + ", ".join(f"{c} {'binary' if c == 'parity' else 'bigint'}" for c in names[1:]))
 
 
 def _frequent_signatures(profiles: DataFrame) -> np.ndarray:
@@ -193,14 +203,15 @@ def _could_link(percent: int) -> F.Column:
         & (differing * (100 + percent) <= sizes * (100 - percent))
 
 
-def _sets_of(docs: DataFrame, text: str, width: int, wanted: DataFrame) -> DataFrame:
-    """(set_id, shingles) for at least the sets in ``wanted``.
+def _sets_of(docs: DataFrame, text: str, width: int, pairs: DataFrame) -> DataFrame:
+    """(set_id, shingles) for at least the sets in ``pairs``.
 
     A fixed-size bit filter of the wanted ids lets each task drop most other
     sets before they are written or shuffled. When very many are wanted the
     filter lets more through, and the join that follows drops the rest.
     """
     spot = F.pmod(F.col("set_id"), F.lit(FILTER_BITS)) + 1  # bitmap functions count from 1
+    wanted = pairs.select(F.explode(F.array("u", "v")).alias("set_id"))
     pieces = wanted.groupBy(F.bitmap_bucket_number(spot).alias("piece")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(spot)).alias("bits")).toArrow().to_pylist()
     bits = np.zeros(FILTER_BITS, dtype=bool)
@@ -227,31 +238,80 @@ def _sets_of(docs: DataFrame, text: str, width: int, wanted: DataFrame) -> DataF
     return docs.select(text).mapInArrow(run, "set_id bigint, shingles binary").dropDuplicates(["set_id"])
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, text: str, width: int, percent: int) -> DataFrame:
+def _promising(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """The pairs (u, v) whose sizes and full parity bits allow a link."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column(2).to_numpy() + batch.column(3).to_numpy()
+            differing = np.zeros(len(batch), dtype=np.int64)
+            for i, pair in enumerate(zip(batch.column(4), batch.column(5))):
+                a, b = (np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in pair)
+                words = min(len(a), len(b))
+                differing[i] = np.bitwise_count(_folded(a, words) ^ _folded(b, words)).sum()
+            keep = differing * (100 + percent) <= sizes * (100 - percent)
+            yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["u", "v"]).filter(pa.array(keep))
+
+    return pairs.join(profiles.alias("a"), F.col("u") == F.col("a.set_id")) \
+        .join(profiles.alias("b"), F.col("v") == F.col("b.set_id")).where(_could_link(percent)) \
+        .select("u", "v", "a.n_shingles", F.col("b.n_shingles").alias("m"), "a.parity", F.col("b.parity").alias("q")) \
+        .mapInArrow(run, "u bigint, v bigint")
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (u, v) whose shingle sets reach the threshold exactly."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = batch.column(2), batch.column(3)
             keep = []
-            for i in range(len(batch)):
-                a, b = (np.frombuffer(x[i].as_buffer(), dtype=np.uint64) for x in (left, right))
-                merged = np.sort(np.concatenate((a, b)), kind="stable")
+            for pair in zip(batch.column(2), batch.column(3)):
+                merged = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in pair]),
+                                 kind="stable")
                 both = int((merged[1:] == merged[:-1]).sum())
                 keep.append(100 * both >= percent * (len(merged) - both))
             yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["u", "v"]).filter(pa.array(keep, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("u", "v")).alias("set_id")).distinct()
-    sets = stored(_sets_of(docs, text, width, wanted), "sets")
     return pairs.join(sets.select(F.col("set_id").alias("v"), F.col("shingles").alias("right")), "v") \
         .join(sets.select(F.col("set_id").alias("u"), F.col("shingles").alias("left")), "u") \
         .select("u", "v", "left", "right").mapInArrow(run, "u bigint, v bigint")
 
 
-def _with_sets(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
-    """The pairs (u, v) that pass the size and parity conditions."""
-    return pairs.join(profiles.alias("a"), F.col("u") == F.col("a.set_id")) \
-        .join(profiles.alias("b"), F.col("v") == F.col("b.set_id")) \
-        .where(_could_link(percent)).select("u", "v")
+def _with_roots(table: DataFrame, column: str, components: DataFrame, root: str) -> DataFrame:
+    """Add the component of ``column``; a set without links is its own."""
+    return table.join(components.select(F.col("node").alias(column), F.col("root").alias(root)), column, "left") \
+        .withColumn(root, F.coalesce(root, column))
+
+
+def _components(docs: DataFrame, profiles: DataFrame, shared: DataFrame, width: int, percent: int) -> DataFrame:
+    """(node, root) for all sets with links, given the signatures that sets share.
+
+    First every set meets one other set of each signature. Of the pairs still
+    in different components, each set then meets one member of each
+    other component, and at last whatever pairs remain.
+    """
+    centres = shared.groupBy("signature").agg(F.min("set_id").alias("u"))
+    stars = shared.join(centres, "signature").where("u < set_id").select("u", F.col("set_id").alias("v")).distinct()
+    stars = stored(_promising(stars, profiles, percent), "pairs")
+    sets = stored(_sets_of(docs, "text", width, stars), "sets")
+    components = connected_components(_linked(stars, sets, percent), "u", "v")
+
+    placed = _with_roots(shared, "set_id", components, "root")
+    mixed = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")) \
+        .where("low < high").select("signature")
+    narrow = profiles.drop("parity")
+    left = stored(placed.join(mixed, "signature").join(narrow, "set_id"), "signatures")
+    pairs = left.alias("a").join(left.alias("b"), F.col("a.signature") == F.col("b.signature")) \
+        .where((F.col("a.set_id") < F.col("b.set_id")) & (F.col("a.root") != F.col("b.root")) & _could_link(percent)) \
+        .select(F.col("a.set_id").alias("u"), F.col("b.set_id").alias("v")).distinct()
+    pairs = stored(_promising(pairs, profiles, percent), "pairs")
+    sets = stored(_sets_of(docs, "text", width, pairs), "sets")
+    once = _with_roots(pairs, "v", components, "other").groupBy("u", "other").agg(F.min("v").alias("v"))
+    found = _linked(once.select("u", "v"), sets, percent)
+    stars = components.select(F.col("node").alias("u"), F.col("root").alias("v"))
+    components = connected_components(stars.unionByName(found), "u", "v")
+
+    rest = _with_roots(_with_roots(pairs, "u", components, "one"), "v", components, "other") \
+        .where("one != other").select("u", "v")
+    stars = components.select(F.col("node").alias("u"), F.col("root").alias("v"))
+    return connected_components(stars.unionByName(_linked(rest, sets, percent)), "u", "v")
 
 
 def link_similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -272,25 +332,11 @@ def link_similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column:
     docs = docs.select(F.col(id_column).alias("row_id"), F.col(text_column).alias("text"))
     found = stored(_profiles(docs, "text", width, percent), "profiles")
     rows = found.where("is_count is null")
-    profiles = rows.where("n_shingles > 0").dropDuplicates(["set_id"]).select("set_id", "n_shingles", *_PARITY)
+    profiles = rows.where("n_shingles > 0").dropDuplicates(["set_id"]).select("set_id", "n_shingles", *_PARITY, "parity")
     profiles = stored(profiles, "profiles")
     shared = stored(_shared_signatures(docs, "text", width, percent, _frequent_signatures(found)), "signatures")
 
-    centres = shared.groupBy("signature").agg(F.min("set_id").alias("u"))
-    stars = shared.join(centres, "signature").where("u < set_id").select("u", F.col("set_id").alias("v")).distinct()
-    links = stored(_verified(stored(_with_sets(stars, profiles, percent), "pairs"), docs, "text", width, percent), "pairs")
-    joined = connected_components(links, "u", "v")
-
-    placed = shared.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left") \
-        .withColumn("root", F.coalesce("root", "set_id"))
-    mixed = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")) \
-        .where("low < high").select("signature")
-    left = stored(placed.join(mixed, "signature").join(profiles, "set_id"), "signatures")
-    pairs = left.alias("a").join(left.alias("b"), F.col("a.signature") == F.col("b.signature")) \
-        .where((F.col("a.set_id") < F.col("b.set_id")) & (F.col("a.root") != F.col("b.root")) & _could_link(percent)) \
-        .select(F.col("a.set_id").alias("u"), F.col("b.set_id").alias("v")).distinct()
-    more = _verified(stored(pairs, "pairs"), docs, "text", width, percent)
-    joined = connected_components(links.unionByName(more), "u", "v")
+    joined = _components(docs, profiles, shared, width, percent)
 
     rows = rows.select("row_id", "set_id", "n_shingles") \
         .join(joined.withColumnRenamed("node", "set_id"), "set_id", "left") \
