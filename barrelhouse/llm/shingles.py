@@ -73,21 +73,27 @@ def text_blocks(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.nd
         first += len(chunk)
 
 
+def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Positions where a word begins; no word reaches from one row into the next."""
+    inside = ~_SPACE[data]
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    firsts = offsets[:-1][offsets[:-1] < len(data)]
+    begins[firsts] = inside[firsts]
+    return np.flatnonzero(begins)
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of a block, and for each row the index of its first word (one more at the end)."""
     if not len(data):
         return np.zeros(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64)
+    starts = _word_starts(data, offsets)
     inside = ~_SPACE[data]
-    row_start = np.zeros(len(data) + 1, dtype=bool)
-    row_start[offsets] = True
-    before = np.empty_like(inside)
-    before[0] = False
-    before[1:] = inside[:-1]
-    starts = np.flatnonzero(inside & (~before | row_start[:-1]))
-    after = np.empty_like(inside)
-    after[-1] = False
-    after[:-1] = inside[1:]
-    ends = np.flatnonzero(inside & (~after | row_start[1:])) + 1
+    stops = inside.copy()
+    stops[:-1] &= ~inside[1:]
+    lasts = offsets[1:][offsets[1:] > 0] - 1
+    stops[lasts] = inside[lasts]
+    ends = np.flatnonzero(stops) + 1
     up, down = _power_table(len(data) + 1)
     sums = np.empty(len(data) + 1, dtype=np.uint64)
     sums[0] = 0
@@ -115,3 +121,11 @@ def shingle_sets(column: pa.Array | pa.ChunkedArray, width: int) -> Iterator[np.
                 yield mix(np.array([short + np.uint64(end - start)], dtype=np.uint64))
             else:
                 yield np.zeros(0, dtype=np.uint64)
+
+
+def word_counts(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The number of words of each row."""
+    counts = [np.zeros(0, dtype=np.int64)]
+    for _, data, offsets in text_blocks(column):
+        counts.append(np.diff(np.searchsorted(_word_starts(data, offsets), offsets)))
+    return np.concatenate(counts)
