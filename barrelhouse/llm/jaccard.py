@@ -16,9 +16,9 @@ still share one, while passages that very many texts repeat stay out of the
 comparison unless a text consists of little else.
 
 How hot groups stay harmless: frequent signatures are salted in the shuffle;
-sets sharing a signature are first compared with one of them only (a star), and
-just those that fall into different components afterwards are compared in
-pairs, behind a filter on parity bits that never rejects a true link.
+sets sharing a signature are first compared with one of them only (a star), then
+with two of a small crowd, and just those still in different components are
+compared in pairs, behind a filter on parity bits that never rejects a true link.
 """
 
 from __future__ import annotations
@@ -36,10 +36,13 @@ from barrelhouse.llm.storage import read_table, stored
 
 #: Sets below this size use every single shingle as its own partition.
 SMALL_SET = 64
-#: A signature is frequent when it occurs in this share of distinct sets ...
-FREQUENT_SHARE = 0.0005
-#: ... and in at least this many.
-FREQUENT_LEAST = 16
+#: The most frequent signatures come last in the shared order: those found in
+#: this many sets or more, as far as the list holds them (4 MB). The order only
+#: saves comparisons; results do not depend on it.
+FREQUENT_LEAST = 8
+FREQUENT_LIST = 500_000
+#: Sets that share a signature meet in crowds of about this size.
+CROWD = 8
 #: Bits of the fixed-size filter that spares unneeded sets a shuffle (8 MB).
 FILTER_BITS = 1 << 26
 _PARITY = ["p0", "p1", "p2", "p3"]
@@ -116,7 +119,7 @@ def _profiles(docs: DataFrame, text: str, width: int, percent: int) -> DataFrame
                  pa.nulls(n, pa.int64())], names=names)
             if signatures:
                 values, counts = np.unique(np.concatenate(list(signatures.values())), return_counts=True)
-                often = counts >= max(6, FREQUENT_SHARE * len(signatures))
+                often = counts > 1
                 m = int(often.sum())
                 yield pa.RecordBatch.from_arrays(
                     [pa.nulls(m, batch.column(0).type), pa.array(values[often].view(np.int64)),
@@ -130,16 +133,10 @@ def _profiles(docs: DataFrame, text: str, width: int, percent: int) -> DataFrame
 
 
 def _frequent_signatures(profiles: DataFrame) -> np.ndarray:
-    """Signatures that many distinct sets hold, for the driver.
-
-    Bounded: as each occurs in a fixed share of all sets, there are at most
-    ``1 / FREQUENT_SHARE`` times as many as an average set has signatures.
-    """
-    sets = profiles.where("is_count is null and n_shingles > 0").agg(F.approx_count_distinct("set_id")).first()[0]
-    least = max(FREQUENT_LEAST, int(FREQUENT_SHARE * sets))
+    """The most frequent signatures, counted where a batch of texts holds them more than once."""
     rows = profiles.where("is_count = 1").groupBy("set_id").agg(F.sum("n_shingles").alias("n")) \
-        .where(F.col("n") >= least).select("set_id").toArrow()
-    return np.sort(rows["set_id"].to_numpy().view(np.uint64))
+        .where(F.col("n") >= FREQUENT_LEAST).orderBy(F.col("n").desc(), "set_id").limit(FREQUENT_LIST).select("set_id")
+    return np.sort(rows.toArrow()["set_id"].to_numpy().view(np.uint64))
 
 
 def _shared_signatures(docs: DataFrame, text: str, width: int, percent: int, frequent: np.ndarray) -> DataFrame:
@@ -280,38 +277,49 @@ def _with_roots(table: DataFrame, column: str, components: DataFrame, root: str)
         .withColumn(root, F.coalesce(root, column))
 
 
+def _apart(shared: DataFrame, components: DataFrame) -> DataFrame:
+    """The rows of signatures that sets of different components share, with their component as ``root``."""
+    placed = _with_roots(shared, "set_id", components, "root")
+    mixed = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n")) \
+        .where("low < high").select("signature", "n")
+    return placed.join(mixed, "signature")
+
+
+def _joined(components: DataFrame, links: DataFrame) -> DataFrame:
+    """Components after adding links."""
+    stars = components.select(F.col("node").alias("u"), F.col("root").alias("v"))
+    return connected_components(stars.unionByName(links), "u", "v")
+
+
 def _components(docs: DataFrame, profiles: DataFrame, shared: DataFrame, width: int, percent: int) -> DataFrame:
     """(node, root) for all sets with links, given the signatures that sets share.
 
-    First every set meets one other set of each signature. Of the pairs still
-    in different components, each set then meets one member of each
-    other component, and at last whatever pairs remain.
+    First every set meets one other set of each signature. Where a signature's
+    sets are still apart, they are dealt into small crowds, differently for each
+    signature, and meet the first and last of their crowd. What is apart even
+    then meets in pairs.
     """
-    centres = shared.groupBy("signature").agg(F.min("set_id").alias("u"))
-    stars = shared.join(centres, "signature").where("u < set_id").select("u", F.col("set_id").alias("v")).distinct()
-    stars = stored(_promising(stars, profiles, percent), "pairs")
-    sets = stored(_sets_of(docs, "text", width, stars), "sets")
-    components = connected_components(_linked(stars, sets, percent), "u", "v")
+    def linked(pairs: DataFrame) -> DataFrame:
+        pairs = stored(_promising(pairs.distinct(), profiles, percent), "pairs")
+        return _linked(pairs, _sets_of(docs, "text", width, pairs), percent)
 
-    placed = _with_roots(shared, "set_id", components, "root")
-    mixed = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")) \
-        .where("low < high").select("signature")
-    narrow = profiles.drop("parity")
-    left = stored(placed.join(mixed, "signature").join(narrow, "set_id"), "signatures")
+    centres = shared.groupBy("signature").agg(F.min("set_id").alias("u"))
+    stars = shared.join(centres, "signature").where("u < set_id").select("u", F.col("set_id").alias("v"))
+    components = connected_components(linked(stars), "u", "v")
+
+    crowd = F.pmod(F.xxhash64("set_id", "signature"), F.ceil(F.col("n") / CROWD))
+    rows = stored(_apart(shared, components).withColumn("crowd", crowd), "signatures")
+    ends = rows.groupBy("signature", "crowd").agg(
+        F.min_by(F.struct("set_id", "root"), "root").alias("a"), F.max_by(F.struct("set_id", "root"), "root").alias("b"))
+    met = rows.join(ends, ["signature", "crowd"]).select("set_id", "root", F.explode(F.array("a", "b")).alias("end")) \
+        .where("root != end.root").select(F.least("set_id", "end.set_id").alias("u"), F.greatest("set_id", "end.set_id").alias("v"))
+    components = _joined(components, linked(met))
+
+    left = stored(_apart(shared, components).join(profiles.drop("parity"), "set_id"), "signatures")
     pairs = left.alias("a").join(left.alias("b"), F.col("a.signature") == F.col("b.signature")) \
         .where((F.col("a.set_id") < F.col("b.set_id")) & (F.col("a.root") != F.col("b.root")) & _could_link(percent)) \
-        .select(F.col("a.set_id").alias("u"), F.col("b.set_id").alias("v")).distinct()
-    pairs = stored(_promising(pairs, profiles, percent), "pairs")
-    sets = stored(_sets_of(docs, "text", width, pairs), "sets")
-    once = _with_roots(pairs, "v", components, "other").groupBy("u", "other").agg(F.min("v").alias("v"))
-    found = _linked(once.select("u", "v"), sets, percent)
-    stars = components.select(F.col("node").alias("u"), F.col("root").alias("v"))
-    components = connected_components(stars.unionByName(found), "u", "v")
-
-    rest = _with_roots(_with_roots(pairs, "u", components, "one"), "v", components, "other") \
-        .where("one != other").select("u", "v")
-    stars = components.select(F.col("node").alias("u"), F.col("root").alias("v"))
-    return connected_components(stars.unionByName(_linked(rest, sets, percent)), "u", "v")
+        .select(F.col("a.set_id").alias("u"), F.col("b.set_id").alias("v"))
+    return _joined(components, linked(pairs))
 
 
 def link_similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -349,6 +357,23 @@ def link_similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column:
                         .alias("component_id"))
 
 
+def one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                      width: int = 5, percent: int = 75) -> DataFrame:
+    """The rows of ``docs``, with all their columns, without near copies.
+
+    Of texts that links connect, the one with the smallest id stays. Rows equal
+    in id and text are one document. Blank texts are copies of nothing else.
+    """
+    key = F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("hash"))
+    keyed = docs.withColumn("_document", key)
+    groups = stored(link_similar_texts(keyed, "_document", text_column, width, percent), "groups")
+    rows = groups.groupBy("_document").agg(F.min("component_id").alias("first"), F.count("*").alias("n"))
+    touched = rows.where("_document != first or n > 1").select("_document")
+    repeated = rows.where("_document = first and n > 1").select("_document")
+    return keyed.join(touched, "_document", "left_anti").unionByName(
+        keyed.join(repeated, "_document", "left_semi").dropDuplicates(["_document"])).select(*docs.columns)
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose five-word shingles overlap by three quarters or more."""
     return link_similar_texts(read_table(spark, data_dir, "documents"))
