@@ -11,8 +11,8 @@ some partition that is not empty must hold the same shingles in both sets. Each
 partition's content is a signature. With k + 1 partitions needed to be certain,
 each enumerated subset is a single partition, which takes the fewest
 signatures. Every set keeps the first k + 1 of its signatures in an order all
-sets share: very frequent signatures last, the rest by hash. Two sets that link
-still share one, while passages that very many texts repeat stay out of the
+sets share: frequent signatures last, those of several shingles first. Two sets
+that link still share one, while passages that many texts repeat stay out of the
 comparison unless a text consists of little else.
 
 How hot groups stay harmless: frequent signatures are salted in the shuffle;
@@ -37,7 +37,7 @@ from barrelhouse.llm.storage import read_table, stored
 #: Sets below this size use every single shingle as its own partition.
 SMALL_SET = 64
 #: The most frequent signatures come last in the shared order: those found in
-#: this many sets or more, as far as the list holds them (4 MB). The order only
+#: this many sets or more, as far as the list holds them (8 MB). The order only
 #: saves comparisons; results do not depend on it.
 FREQUENT_LEAST = 8
 FREQUENT_LIST = 500_000
@@ -69,32 +69,33 @@ def _folded(parity: np.ndarray, words: int) -> np.ndarray:
 
 
 def _bands(size: int, percent: int) -> range:
-    """The size bands (powers of four) in which a set can meet a partner at least as large."""
-    largest = 100 * size // percent
-    return range((size.bit_length() - 1) // 2, (largest.bit_length() - 1) // 2 + 1)
+    """The size bands (powers of two) in which a set can meet a partner at least as large."""
+    return range(size.bit_length() - 1, (100 * size // percent).bit_length())
 
 
-def _signatures(shingles: np.ndarray, band: int) -> np.ndarray:
-    """Hashes of the contents of all partitions that are not empty."""
+def _signatures(shingles: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the contents of all partitions that are not empty, and how many shingles each holds."""
     seed = np.uint64(0x51ED270B35AE4CCB + band)
-    cells = 4 ** (band + 1)
-    if cells <= SMALL_SET:
-        return mix(shingles ^ seed)
-    part = shingles >> np.uint64(64 - (cells.bit_length() - 1))
+    if 2 << band <= SMALL_SET:
+        return mix(shingles ^ seed), np.ones(len(shingles), dtype=np.int64)
+    # Enough partitions for more than k to hold something, by a wide margin.
+    bits = band + 1 if band < 8 else band
+    part = shingles >> np.uint64(64 - bits)
     starts = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
-    return mix(np.add.reduceat(mix(shingles ^ seed), starts) + part[starts])
+    return mix(np.add.reduceat(mix(shingles ^ seed), starts) + part[starts]), np.diff(np.append(starts, len(part)))
 
 
-def _prefix(signatures: np.ndarray, size: int, percent: int, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _prefix(signatures: np.ndarray, held: np.ndarray, size: int, percent: int,
+            frequent: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The first k + 1 signatures in the shared order, and which of them are frequent."""
     needed = (100 - percent) * (size + 100 * size // percent) // (100 + percent) + 1
-    signatures = np.sort(signatures)
-    if len(frequent):
-        at = np.minimum(np.searchsorted(frequent, signatures), len(frequent) - 1)
-        hot = frequent[at] == signatures
-        signatures = np.concatenate((signatures[~hot], signatures[hot]))
-        return signatures[:needed], np.sort(hot)[:needed]
-    return signatures[:needed], np.zeros(min(needed, len(signatures)), dtype=bool)
+    known, counts = frequent
+    often = np.zeros(len(signatures), dtype=np.int64)
+    if len(known):
+        at = np.minimum(np.searchsorted(known, signatures), len(known) - 1)
+        often = np.where(known[at] == signatures, counts[at], 0)
+    order = np.lexsort((signatures, -held, often))[:needed]
+    return signatures[order], often[order] > 0
 
 
 def _profiles(docs: DataFrame, text: str, width: int, percent: int) -> DataFrame:
@@ -108,7 +109,7 @@ def _profiles(docs: DataFrame, text: str, width: int, percent: int) -> DataFrame
                 sizes.append(len(shingles))
                 parity.append(_parity(shingles))
                 if key not in signatures and len(shingles):
-                    signatures[key] = np.concatenate([_signatures(shingles, b) for b in _bands(len(shingles), percent)])
+                    signatures[key] = np.concatenate([_signatures(shingles, b)[0] for b in _bands(len(shingles), percent)])
             n = len(ids)
             if not n:
                 continue
@@ -132,14 +133,17 @@ def _profiles(docs: DataFrame, text: str, width: int, percent: int) -> DataFrame
         run, f"row_id {kind}, " + ", ".join(f"{c} {'binary' if c == 'parity' else 'bigint'}" for c in names[1:]))
 
 
-def _frequent_signatures(profiles: DataFrame) -> np.ndarray:
-    """The most frequent signatures, counted where a batch of texts holds them more than once."""
+def _frequent_signatures(profiles: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent signatures and their counts, taken where a batch of texts holds them more than once."""
     rows = profiles.where("is_count = 1").groupBy("set_id").agg(F.sum("n_shingles").alias("n")) \
-        .where(F.col("n") >= FREQUENT_LEAST).orderBy(F.col("n").desc(), "set_id").limit(FREQUENT_LIST).select("set_id")
-    return np.sort(rows.toArrow()["set_id"].to_numpy().view(np.uint64))
+        .where(F.col("n") >= FREQUENT_LEAST).orderBy(F.col("n").desc(), "set_id").limit(FREQUENT_LIST).toArrow()
+    signatures, counts = rows["set_id"].to_numpy().view(np.uint64), rows["n"].to_numpy()
+    order = np.argsort(signatures)
+    return signatures[order], counts[order]
 
 
-def _shared_signatures(docs: DataFrame, text: str, width: int, percent: int, frequent: np.ndarray) -> DataFrame:
+def _shared_signatures(docs: DataFrame, text: str, width: int, percent: int,
+                       frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """(signature, set_id) for all signatures that at least two distinct sets hold."""
     spark = docs.sparkSession
     known = spark.sparkContext.broadcast(frequent)
@@ -153,7 +157,7 @@ def _shared_signatures(docs: DataFrame, text: str, width: int, percent: int, fre
                     continue
                 seen.add(key)
                 for band in _bands(len(shingles), percent):
-                    kept, often = _prefix(_signatures(shingles, band), len(shingles), percent, known.value)
+                    kept, often = _prefix(*_signatures(shingles, band), len(shingles), percent, known.value)
                     values.append(kept)
                     hot.append(often)
                     ids.append(key)
