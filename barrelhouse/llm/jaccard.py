@@ -289,6 +289,21 @@ def _apart(shared: DataFrame, components: DataFrame) -> DataFrame:
     return placed.join(mixed, "signature")
 
 
+def _neighbours(apart: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of components (small, large, by their number of sets) that share a signature, each once."""
+    groups = apart.select("signature", "root").distinct()
+    # Many signatures connect the same components; one of them is enough.
+    alike = groups.groupBy("signature").agg(F.bit_xor(F.xxhash64("root")).alias("mark"), F.min("root").alias("low"),
+                                            F.max("root").alias("high"), F.count("*").alias("n"))
+    groups = groups.join(alike.groupBy("mark", "low", "high", "n").agg(F.min("signature").alias("signature")), "signature")
+    one = [F.first(c).alias(c) for c in ("n_shingles", *_PARITY)]
+    sized = groups.select("signature", "root").join(members.groupBy("root").agg(F.count("*").alias("sets"), *one), "root")
+    # Two single sets can be told apart right here.
+    return sized.alias("a").join(sized.alias("b"), F.col("a.signature") == F.col("b.signature")) \
+        .where("(a.sets, a.root) < (b.sets, b.root)").where((F.col("b.sets") > 1) | _could_link(percent)) \
+        .select(F.col("a.root").alias("small"), F.col("b.root").alias("large")).distinct()
+
+
 def _joined(components: DataFrame, links: DataFrame) -> DataFrame:
     """Components after adding links."""
     stars = components.select(F.col("node").alias("u"), F.col("root").alias("v"))
@@ -300,8 +315,8 @@ def _components(docs: DataFrame, profiles: DataFrame, shared: DataFrame, width:
 
     First every set meets one other set of each signature. Where a signature's
     sets are still apart, they are dealt into small crowds, differently for each
-    signature, and meet the first and last of their crowd. What is apart even
-    then meets in pairs.
+    signature, and meet the first and last of their crowd. Of components that
+    are apart even then but share a signature, all sets meet in pairs.
     """
     def linked(pairs: DataFrame) -> DataFrame:
         pairs = stored(_promising(pairs.distinct(), profiles, percent), "pairs")
@@ -319,10 +334,11 @@ def _components(docs: DataFrame, profiles: DataFrame, shared: DataFrame, width:
         .where("root != end.root").select(F.least("set_id", "end.set_id").alias("u"), F.greatest("set_id", "end.set_id").alias("v"))
     components = _joined(components, linked(met))
 
-    left = stored(_apart(shared, components).join(profiles.drop("parity"), "set_id"), "signatures")
-    pairs = left.alias("a").join(left.alias("b"), F.col("a.signature") == F.col("b.signature")) \
-        .where((F.col("a.set_id") < F.col("b.set_id")) & (F.col("a.root") != F.col("b.root")) & _could_link(percent)) \
-        .select(F.col("a.set_id").alias("u"), F.col("b.set_id").alias("v"))
+    members = stored(_with_roots(profiles.drop("parity"), "set_id", components, "root"), "members")
+    near = _neighbours(_apart(shared, components), members, percent)
+    pairs = near.join(members.select(F.struct("*").alias("a"), F.col("root").alias("small")), "small") \
+        .join(members.select(F.struct("*").alias("b"), F.col("root").alias("large")), "large").where(_could_link(percent)) \
+        .select(F.least("a.set_id", "b.set_id").alias("u"), F.greatest("a.set_id", "b.set_id").alias("v"))
     return _joined(components, linked(pairs))
 
 
