@@ -8,7 +8,7 @@ Lenient parsers return null instead.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barrelhouse.functions.text import ColumnOrName, _col
@@ -29,6 +29,17 @@ def fail_unless_parsed(parsed: Column, raw: Column, what: str) -> Column:
     return F.when(raw.isNotNull() & parsed.isNull(), F.raise_error(message)).otherwise(parsed)
 
 
+def reading_all(df: DataFrame, *columns: str) -> DataFrame:
+    """All rows of ``df``, with the strictly parsed ``columns`` read in every one of them.
+
+    Spark evaluates a parsed column only where it is used, which may be after a
+    join or filter has dropped the row, so a bad value could vanish with its
+    row. This condition is true for any row but needs every value, and as it is
+    non-deterministic no later filter is moved in front of it.
+    """
+    return df.where(F.pmod(F.xxhash64(*columns, F.monotonically_increasing_id()), F.lit(2)) < 2)
+
+
 def try_int(c: ColumnOrName) -> Column:
     """Integer text with optional surrounding spaces, else null."""
     return F.trim(_col(c)).try_cast("int")

@@ -142,7 +142,7 @@ def warehouse_constraint_check(spark: SparkSession, raw_dir: str) -> DataFrame:
 def _enriched(spark: SparkSession, raw_dir: str, *dims_needed: str) -> DataFrame:
     """Sales fact from the raw extracts with the named dimensions attached."""
     flags = {name: name in dims_needed for name in ("product", "customer", "employee", "region")}
-    return reports.enriched_sales(wh.warehouse_tables(_raw(spark, raw_dir)), **flags)
+    return reports.enriched_sales(wh.report_tables(_raw(spark, raw_dir)), **flags)
 
 
 def top_products_by_region(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -206,7 +206,7 @@ def approx_distinct_customers_by_region_month(spark: SparkSession, raw_dir: str)
 
 
 def day_type_consumption(spark: SparkSession, raw_dir: str) -> DataFrame:
-    warehouse = wh.warehouse_tables(_raw(spark, raw_dir))
+    warehouse = wh.report_tables(_raw(spark, raw_dir))
     enriched = reports.enriched_sales(warehouse, product=False, customer=False, employee=False, region=False)
     return reports.day_type_consumption(enriched, warehouse.dim_date)
 
@@ -268,6 +268,12 @@ def stock_by_category_yearly(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.stock_by_category(_stock(spark, raw_dir), "year")
 
 
+def stock_sliced_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly closing stock of canned cola and soda in 2003 and 2004, as the dashboard's slicer shows it."""
+    sliced = reports.slice_stock(_stock(spark, raw_dir), years=(2003, 2004), containers=("Can",), categories=("Cola", "Soda"))
+    return reports.stock_by_category(sliced, "month")
+
+
 def stock_closing_by_product_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.stock_closing_by_product_month(_stock(spark, raw_dir))
 

@@ -1,15 +1,13 @@
 """Relational operators the warehouse composes: as-of join, rule join, lookups, keys."""
 
 from barrelhouse.operators.asof import asof_join, covers, validity_intervals
-from barrelhouse.operators.broadcast import broadcast_if_small, forget_size_checks, row_count_at_most
-from barrelhouse.operators.classify import classify, contains_pattern
+from barrelhouse.operators.classify import classify
 from barrelhouse.operators.keys import assign_row_ids, assign_surrogate_keys
 from barrelhouse.operators.lookups import UNKNOWN_KEY, lookup
-from barrelhouse.operators.rules import expand_rules_by_month, rule_join
-from barrelhouse.operators.spine import date_spine, month_spine
+from barrelhouse.operators.rules import best_rule_by_day, rule_join, rules_by_day
+from barrelhouse.operators.spine import date_spine
 
 __all__ = [
-    "UNKNOWN_KEY", "asof_join", "assign_row_ids", "assign_surrogate_keys", "broadcast_if_small",
-    "classify", "contains_pattern", "covers", "date_spine", "expand_rules_by_month", "forget_size_checks", "lookup",
-    "month_spine", "row_count_at_most", "rule_join", "validity_intervals",
+    "UNKNOWN_KEY", "asof_join", "assign_row_ids", "assign_surrogate_keys", "best_rule_by_day",
+    "classify", "covers", "date_spine", "lookup", "rule_join", "rules_by_day", "validity_intervals",
 ]

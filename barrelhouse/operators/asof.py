@@ -10,10 +10,9 @@ Ties are kept: two history rows on the same date share one interval and both
 match, duplicating the line. Rows with a null value still match and are not
 skipped in favour of an older row.
 
-Physical plan: when the intervals pass the broadcast size check they are
-broadcast and the lines are never shuffled; each line probes only the
-intervals of its own key. Beyond the bound both sides are shuffled on the key
-and adaptive execution splits the partition of a hot key.
+Physical plan: Spark broadcasts the intervals while they are below its byte
+limit, so the lines are not shuffled. Larger ones are shuffled with the lines on
+the key, and adaptive execution splits the partition of a hot key.
 """
 
 from __future__ import annotations
@@ -21,21 +20,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barrelhouse.operators.broadcast import broadcast_if_small
-
 
 def validity_intervals(history: DataFrame, key: str, date: str,
                        from_col: str = "valid_from", to_col: str = "valid_to") -> DataFrame:
     """Add ``from_col`` (the row's date) and ``to_col`` (next later distinct date of the key, or null).
 
-    One window over the history, partitioned by key: the frame starting one
-    day after the row's date finds the next later date without a self-join.
+    Rows are read from the latest date back, so the window frame (all rows with
+    a later date) only grows and the cost of a key is linear in its rows.
     """
-    day_number = F.unix_date(F.col(date))
-    later = (Window.partitionBy(key).orderBy(day_number)
-             .rangeBetween(1, Window.unboundedFollowing))
+    day = F.unix_date(F.col(date))
+    newest_first = Window.partitionBy(key).orderBy(day.desc()).rangeBetween(Window.unboundedPreceding, -1)
     return (history
-            .withColumn(to_col, F.min(F.col(date)).over(later))
+            .withColumn(to_col, F.min(F.col(date)).over(newest_first))
             .withColumn(from_col, F.col(date)))
 
 
@@ -58,7 +54,7 @@ def assert_no_ties(intervals: DataFrame, key: str, from_col: str = "valid_from")
 
 def asof_join(lines: DataFrame, intervals: DataFrame, line_key: str, line_date: str,
               interval_key: str, from_col: str = "valid_from", to_col: str = "valid_to",
-              how: str = "inner", ties: str = "all", max_broadcast_rows: int | None = None) -> DataFrame:
+              how: str = "inner", ties: str = "all") -> DataFrame:
     """Join each line to the interval rows of its key that hold its date.
 
     ``intervals`` comes from ``validity_intervals``. With ``how="inner"`` lines
@@ -70,7 +66,6 @@ def asof_join(lines: DataFrame, intervals: DataFrame, line_key: str, line_date:
         assert_no_ties(intervals, interval_key, from_col)
     elif ties != "all":
         raise ValueError(f"ties must be 'all' or 'error', not {ties!r}")
-    right = broadcast_if_small(intervals, max_broadcast_rows)
-    cond = (lines[line_key] == right[interval_key]) & covers(
-        lines[line_date], right[from_col], right[to_col])
-    return lines.join(right, cond, how)
+    cond = (lines[line_key] == intervals[interval_key]) & covers(
+        lines[line_date], intervals[from_col], intervals[to_col])
+    return lines.join(intervals, cond, how)

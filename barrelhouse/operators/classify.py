@@ -10,11 +10,6 @@ from pyspark.sql import functions as F
 Rule = tuple[Sequence[str], object]
 
 
-def contains_pattern(word: str) -> str:
-    """LIKE pattern for 'contains ``word``'."""
-    return f"%{word}%"
-
-
 def classify(col: Column, rules: Sequence[Rule], default: Column | object) -> Column:
     """``CASE WHEN`` chain over case-insensitive LIKE patterns.
 

@@ -22,19 +22,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Fixed, so that keys do not depend on the session's settings.
+KEY_BUCKETS = 256
 _BUCKET = "__key_bucket"
 _ROW = "__key_row"
 _OFFSET = "__key_offset"
 
 
 def assign_surrogate_keys(df: DataFrame, key_col: str, order_cols: Sequence[str] | None = None,
-                          start: int = 1, buckets: int | None = None) -> DataFrame:
+                          start: int = 1, buckets: int = KEY_BUCKETS) -> DataFrame:
     """Add a dense long key column ``key_col`` numbered from ``start``, placed first."""
     cols = list(order_cols or df.columns)
-    n_buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordering = [F.col(c).asc_nulls_first() for c in cols]
     numbered = (df
-                .withColumn(_BUCKET, F.pmod(F.xxhash64(*cols), F.lit(n_buckets)))
+                .withColumn(_BUCKET, F.pmod(F.xxhash64(*cols), F.lit(buckets)))
                 .withColumn(_ROW, F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*ordering))))
     # One row per non-empty bucket: a bounded table, safe to order in one task and broadcast.
     sizes = numbered.groupBy(_BUCKET).agg(F.max(_ROW).alias("size"))

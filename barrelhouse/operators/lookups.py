@@ -14,8 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barrelhouse.operators.broadcast import broadcast_if_small
-
 UNKNOWN_KEY = -1
 _LOOKUP = "__lookup_key"
 
@@ -26,13 +24,13 @@ class DuplicateKeyError(ValueError):
 
 def lookup(df: DataFrame, dim: DataFrame, df_key: Column, dim_key: Column,
            columns: Sequence[str], required: bool, default_keys: dict[str, int] | None = None,
-           duplicates: str = "keep", max_broadcast_rows: int | None = None) -> DataFrame:
+           duplicates: str = "keep") -> DataFrame:
     """Attach ``columns`` of every ``dim`` row whose ``dim_key`` equals ``df_key``.
 
     ``required=True`` is an inner join; otherwise a left join whose misses
     (including null keys) get ``default_keys`` (column -> value, -1 by
-    default for every column). The dimension side is broadcast when its
-    size check passes, so the fact side is not shuffled. ``duplicates="keep"``
+    default for every column). Rows without a key are spread over all
+    tasks should the join shuffle them. Keys are text. ``duplicates="keep"``
     lets a business key held by several dimension rows multiply the row;
     ``duplicates="error"`` refuses such a dimension.
     """
@@ -43,7 +41,10 @@ def lookup(df: DataFrame, dim: DataFrame, df_key: Column, dim_key: Column,
             raise DuplicateKeyError(f"business keys held by several rows: {[r[_LOOKUP] for r in repeated]}")
     elif duplicates != "keep":
         raise ValueError(f"duplicates must be 'keep' or 'error', not {duplicates!r}")
-    side = broadcast_if_small(side, max_broadcast_rows)
+    if not required:
+        # A null key would send all its rows to one task; these stand-ins, spread by
+        # the first column, match nothing.
+        df_key = F.coalesce(df_key, F.concat(F.lit("\0"), F.xxhash64(df.columns[0]).cast("string")))
     joined = df.join(side, df_key == side[_LOOKUP], "inner" if required else "left").drop(_LOOKUP)
     if not required:
         defaults = default_keys if default_keys is not None else {c: UNKNOWN_KEY for c in columns}

@@ -14,9 +14,3 @@ def date_spine(spark: SparkSession, start: dt.date | str, end: dt.date | str,
     first = F.lit(str(start)).cast("date")
     last = F.lit(str(end)).cast("date")
     return spark.range(1).select(F.explode(F.sequence(first, last, F.expr("INTERVAL 1 DAY"))).alias(col))
-
-
-def month_spine(first_month: F.Column, last_month: F.Column) -> F.Column:
-    """Array of month starts from ``first_month`` to ``last_month`` inclusive."""
-    return F.sequence(F.trunc(first_month, "month"), F.trunc(last_month, "month"),
-                      F.expr("INTERVAL 1 MONTH"))

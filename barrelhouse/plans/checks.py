@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from barrelhouse.functions import (business_key, clean_text, customer_birth_date,
                                    is_blank, is_plain_decimal, serial_to_date, try_date_prefix,
                                    try_decimal, try_int, us_date)
-from barrelhouse.operators import UNKNOWN_KEY, broadcast_if_small
+from barrelhouse.operators import UNKNOWN_KEY
 from barrelhouse.plans import pricing
 from barrelhouse.plans.dimensions import CALENDAR_END, CALENDAR_START
 from barrelhouse.plans.warehouse import Warehouse
@@ -28,14 +28,14 @@ def unpriced_lines_share(lines: DataFrame, price_history: DataFrame) -> DataFram
     Only the first price date per product matters, so prices are reduced to
     one row per product before a (broadcast when small) left join.
     """
-    first_price = broadcast_if_small(
+    first_price = (
         pricing.typed_prices(price_history).groupBy("product_id")
         .agg(F.min("price_date").alias("__first_price")))
     refs = lines.withColumn("__ref", business_key("product_id"))
     joined = refs.join(first_price, refs["__ref"] == first_price["product_id"], "left")
     priced = F.col("__first_price").isNotNull() & (F.col("__first_price") <= F.col("sale_date"))
     return (joined.agg(F.count(F.lit(1)).alias("total_lines"), F.count_if(~priced).alias("unpriced_lines"))
-            .withColumn("unpriced_share", F.col("unpriced_lines") / F.col("total_lines")))
+            .withColumn("unpriced_share", F.try_divide("unpriced_lines", "total_lines")))
 
 
 def unresolved_customer_geography(wh: Warehouse) -> DataFrame:
@@ -46,7 +46,7 @@ def unresolved_customer_geography(wh: Warehouse) -> DataFrame:
     rows = wh.fact_sales.agg(F.count_if(F.col("sale_geo_key") == UNKNOWN_KEY).alias("fact_rows"),
                              F.count(F.lit(1)).alias("total_rows"))
     return rows.select(unplaced.alias("customers"), "fact_rows", "total_rows",
-                       (F.col("fact_rows") / F.col("total_rows")).alias("share"))
+                       F.try_divide("fact_rows", "total_rows").alias("share"))
 
 
 # Strictly parsed raw columns and the rule each value must pass:

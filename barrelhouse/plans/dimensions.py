@@ -18,7 +18,7 @@ from barrelhouse.functions import (clean_text, customer_birth_date, date_key,
                                    date_parts, day_name, initial_code, is_blank, is_weekend,
                                    month_name, serial_to_date, us_date)
 from barrelhouse.functions.money import CAPACITY_TYPE
-from barrelhouse.operators import (UNKNOWN_KEY, assign_surrogate_keys, broadcast_if_small,
+from barrelhouse.operators import (UNKNOWN_KEY, assign_surrogate_keys,
                                    classify, date_spine)
 from barrelhouse.plans import product_rules as rules
 
@@ -84,7 +84,7 @@ def date_dimension(spark: SparkSession, holiday_sheet: DataFrame,
     distinct days before the join.
     """
     days = date_spine(spark, start, end)
-    flagged = broadcast_if_small(holiday_dates(holiday_sheet).withColumn("is_holiday", F.lit(True)))
+    flagged = holiday_dates(holiday_sheet).withColumn("is_holiday", F.lit(True))
     parts = date_parts("date")
     return (days.join(flagged, "date", "left")
             .select(date_key("date").alias("date_key"),
@@ -200,7 +200,7 @@ def resolve_customer_geography(customers: DataFrame, geo_dim: DataFrame,
     Postal code is not compared, so a city listed with two postal codes gives
     the customer two rows. No match gives one row with -1.
     """
-    places = broadcast_if_small(
+    places = (
         geo_dim.where(F.col(geo_key) != UNKNOWN_KEY).select(
             F.lower("city").alias("__city"), F.lower("state").alias("__state"),
             F.col(geo_key).alias(out_col)))
@@ -243,6 +243,6 @@ def customer_sale_geography(customer_dim: DataFrame, customer_geo: DataFrame, sa
         customer_geo_key, sale_geo_key)
     customers = customer_dim.where(F.col("customer_key") != UNKNOWN_KEY).select(
         "customer_key", "customer_id", customer_geo_key)
-    return (customers.join(broadcast_if_small(mapping), customer_geo_key, "left")
+    return (customers.join(mapping, customer_geo_key, "left")
             .withColumn(sale_geo_key, F.coalesce(F.col(sale_geo_key), F.lit(UNKNOWN_KEY).cast("long")))
             .select("customer_key", "customer_id", sale_geo_key))

@@ -3,9 +3,8 @@
 Sales fact plan: priced lines are joined to their invoice's gross and best
 discount (both aggregated from the same lines and partitioned by invoice, so
 the only full shuffle is the lines' own repartition by invoice), then to the
-product, customer (with its sale geography) and employee dimensions through
-size-checked broadcast lookups, which keep the row order and partitioning of
-the fact. Keys come from ``assign_row_ids``, which needs no further shuffle.
+product, customer (with its sale geography) and employee dimensions, which
+Spark broadcasts while they are small. Keys come from ``assign_row_ids``, which needs no further shuffle.
 
 Lookups keep fan-out: a business key listed by two dimension rows gives two
 fact rows, and invoice amounts are repeated on every line of the invoice, so
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barrelhouse.functions import (business_key, date_key, discount_amount, litres, money,
-                                   net_amount, strict_date_prefix, strict_int)
+                                   net_amount, reading_all, strict_date_prefix, strict_int)
 from barrelhouse.operators import UNKNOWN_KEY, assign_row_ids, lookup
 from barrelhouse.plans.pricing import invoice_ref
 
@@ -57,30 +56,34 @@ def line_measures(priced: DataFrame, product_dim: DataFrame, customer_sale_geo:
                         litres("quantity", "capacity_litres").alias("litres"))
 
 
-def sales_fact_rows(priced: DataFrame, amounts: DataFrame, product_dim: DataFrame,
+def sales_fact_rows(priced: DataFrame, amounts: DataFrame | None, product_dim: DataFrame,
                     customer_sale_geo: DataFrame, employee_dim: DataFrame) -> DataFrame:
     """Sales fact rows without their surrogate key.
 
     ``amounts`` holds gross and best percentage per invoice (``invoice_amounts``);
+    without it the rows have no invoice amounts, and the lines need not be
+    brought together by invoice.
     ``customer_sale_geo`` maps each customer row to its sale-geography key(s)
     (``customer_sale_geography``).
     """
     lines = priced.withColumn("__invoice", invoice_ref())
-    # Invoice amounts are rounded once per invoice, before they are repeated on its lines.
-    inv = amounts.select(F.col("billing_id").alias("__invoice"),
-                         money("gross").alias("invoice_gross"),
-                         discount_amount("gross", "pct").alias("invoice_discount"),
-                         net_amount("gross", "pct").alias("invoice_net"))
-    with_amounts = lines.join(inv, "__invoice", "inner")
-    with_employee = with_dimension_keys(with_amounts, product_dim, customer_sale_geo, employee_dim)
+    if amounts is None:
+        lines, columns = lines.where(F.col("__invoice").isNotNull()), []
+    else:
+        # Invoice amounts are rounded once per invoice, before they are repeated on its lines.
+        columns = ["invoice_gross", "invoice_discount", "invoice_net"]
+        lines = lines.join(amounts.select(F.col("billing_id").alias("__invoice"),
+                                          money("gross").alias("invoice_gross"),
+                                          discount_amount("gross", "pct").alias("invoice_discount"),
+                                          net_amount("gross", "pct").alias("invoice_net")), "__invoice", "inner")
+    with_employee = with_dimension_keys(lines, product_dim, customer_sale_geo, employee_dim)
     return with_employee.select(
         date_key("sale_date").alias("date_key"),
         "product_key", "customer_key", "employee_key", "sale_geo_key",
         F.col("billing_id").alias("invoice_id"),
         F.col("quantity").alias("units"),
         litres("quantity", "capacity_litres").alias("litres"),
-        money("unit_price").alias("unit_price"),
-        "invoice_gross", "invoice_discount", "invoice_net")
+        money("unit_price").alias("unit_price"), *columns)
 
 
 def sales_fact(priced: DataFrame, amounts: DataFrame, product_dim: DataFrame,
@@ -93,10 +96,10 @@ def sales_fact(priced: DataFrame, amounts: DataFrame, product_dim: DataFrame,
 
 def typed_stock_rows(stock_moves: DataFrame) -> DataFrame:
     """Stock rows with a strict day (first 10 characters as MM/dd/yyyy) and integer closing level."""
-    return stock_moves.select(
+    return reading_all(stock_moves.select(
         strict_date_prefix("stock_date", "MM/dd/yyyy", what="stock_date").alias("stock_date"),
         "product_id",
-        strict_int("variation", "variation").alias("stock"))
+        strict_int("variation", "variation").alias("stock")), "stock_date", "stock")
 
 
 def inventory_fact_rows(stock_moves: DataFrame, product_dim: DataFrame) -> DataFrame:

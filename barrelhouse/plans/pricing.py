@@ -3,16 +3,13 @@
 Plan shape at scale:
 
 - Lines are priced by an as-of join against price validity intervals. The
-  intervals are one row per price row, broadcast after a size check, so the
-  lines (the largest input) are read once and never shuffled for pricing.
-  A hot product only means more probes of the same small interval list.
+  intervals are one row per price row; while they are below Spark's broadcast
+  limit the lines (the largest input) are not shuffled for pricing.
 - Invoice totals, distinct sale dates and line counts come from one
   aggregation by invoice; partial aggregation runs before the shuffle, so
   only about one row per invoice per task crosses the network.
 - Discount rules are matched once per invoice and sale date instead of once
-  per line, through the month-bucketed rule join (see
-  ``operators.rules``). Rule matches stay partitioned by invoice, so the
-  deduplication and the best-discount maximum add no further shuffle.
+  per line, by an equi-join on the day (see ``operators.rules``).
 """
 
 from __future__ import annotations
@@ -20,9 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barrelhouse.functions import business_key, line_amount, strict_date_prefix, strict_decimal
+from barrelhouse.functions import business_key, line_amount, reading_all, strict_date_prefix, strict_decimal
 from barrelhouse.functions.money import GROSS_TYPE, PCT_TYPE, PRICE_TYPE
-from barrelhouse.operators import asof_join, row_count_at_most, rule_join, validity_intervals
+from barrelhouse.operators import asof_join, best_rule_by_day, rule_join, validity_intervals
 
 INVOICE = "invoice_ref"
 PRODUCT_REF = "product_ref"
@@ -46,10 +43,10 @@ def typed_prices(price_history: DataFrame) -> DataFrame:
     is the first 10 characters as yyyy-MM-dd; the price is ``decimal(12,4)``.
     Unreadable dates or prices fail the load.
     """
-    return price_history.select(
+    return reading_all(price_history.select(
         business_key("product_id").alias("product_id"),
         strict_date_prefix("price_date", what="price_date").alias("price_date"),
-        strict_decimal("unit_price", 12, 4, what="unit_price").alias("unit_price"))
+        strict_decimal("unit_price", 12, 4, what="unit_price").alias("unit_price")), "price_date", "unit_price")
 
 
 def price_intervals(price_history: DataFrame) -> DataFrame:
@@ -94,11 +91,11 @@ def invoice_totals(priced: DataFrame) -> DataFrame:
 
 def typed_rules(discount_rules: DataFrame) -> DataFrame:
     """Discount rules with strict dates and decimals; a null bound stays null (and never matches)."""
-    return discount_rules.select(
+    return reading_all(discount_rules.select(
         strict_date_prefix("valid_from", what="valid_from").alias("valid_from"),
         strict_date_prefix("valid_to", what="valid_to").alias("valid_to"),
         strict_decimal("min_invoice_amount", 12, 4, what="min_invoice_amount").alias("min_invoice_amount"),
-        strict_decimal("discount_pct", 5, 2, what="discount_pct").alias("discount_pct"))
+        strict_decimal("discount_pct", 5, 2, what="discount_pct").alias("discount_pct")), *RULE_COLUMNS)
 
 
 def _rule_matches(summary: DataFrame, rules: DataFrame) -> DataFrame:
@@ -120,47 +117,15 @@ def discount_rule_matches(summary: DataFrame, rules: DataFrame) -> DataFrame:
 
 def best_discount(summary: DataFrame, rules: DataFrame) -> DataFrame:
     """Highest applying discount percentage per invoice; invoices without one are absent."""
-    return (_rule_matches(summary, rules).groupBy("billing_id")
-            .agg(F.max("discount_pct").cast(PCT_TYPE).alias("pct")))
-
-
-# Rule sets up to this many distinct rows are matched in place on each invoice
-# row; larger ones go through the month-bucketed rule join.
-MAX_INLINE_RULES = 10_000
-
-
-def _best_pct_inline(summary: DataFrame, rules: DataFrame) -> DataFrame:
-    """Best applying percentage per summary row, testing the whole rule set in place.
-
-    The distinct rules (size-checked before) are gathered into one array by
-    a scalar subquery, which runs once and reaches every task with the plan;
-    each invoice then filters the array with its gross and sale dates. No
-    join, no explode, no second pass over the invoices.
-    """
-    rule_array = (typed_rules(rules)
-                  .where(F.col("valid_from").isNotNull() & F.col("valid_to").isNotNull())
-                  .distinct()
-                  .agg(F.collect_list(F.struct(*RULE_COLUMNS)).alias("rules"))
-                  .scalar())
-    applies = F.filter("__rules", lambda r: (F.col("gross") >= r["min_invoice_amount"]) & F.exists(
-        "sale_dates", lambda d: (r["valid_from"] <= d) & (d <= r["valid_to"])))
-    best = F.array_max(F.transform(applies, lambda r: r["discount_pct"]))
-    return summary.withColumn("__rules", rule_array).withColumn("pct", best.cast(PCT_TYPE)).drop("__rules")
-
-
-def invoice_amounts(summary: DataFrame, rules: DataFrame) -> DataFrame:
-    """Per invoice: gross and the best applying percentage (0 when no rule applies).
-
-    One pass over the invoice summary when the rule set is small enough to
-    attach to every invoice; otherwise the best discount comes from the rule
-    join and is joined back by invoice.
-    """
-    distinct_rules = typed_rules(rules).distinct()
-    if row_count_at_most(distinct_rules, MAX_INLINE_RULES):
-        amounts = _best_pct_inline(summary.select("billing_id", "gross", "sale_dates"), rules)
-        amounts = amounts.select("billing_id", "gross", "pct")
-    else:
-        amounts = (summary.select("billing_id", "gross")
-                   .join(best_discount(summary, rules), "billing_id", "left"))
-    return amounts.withColumn("pct", F.coalesce(F.col("pct"), F.lit(0).cast(PCT_TYPE)))
-
+    dated = summary.select("billing_id", "gross", F.explode("sale_dates").alias("sale_date"))
+    best = best_rule_by_day(typed_rules(rules), dated, "sale_date", "valid_from", "valid_to",
+                            "min_invoice_amount", "discount_pct")
+    applies = ((dated["sale_date"] == best["rule_day"]) & (dated["gross"] >= best["amount_from"])
+               & (best["amount_to"].isNull() | (dated["gross"] < best["amount_to"])))
+    return dated.join(best, applies).groupBy("billing_id").agg(F.max("value").cast(PCT_TYPE).alias("pct"))
+
+
+def invoice_amounts(summary: DataFrame, best: DataFrame) -> DataFrame:
+    """Per invoice: gross and the best applying percentage (0 when no rule applies)."""
+    return (summary.select("billing_id", "gross").join(best, "billing_id", "left")
+            .withColumn("pct", F.coalesce(F.col("pct"), F.lit(0).cast(PCT_TYPE))))

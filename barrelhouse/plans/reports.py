@@ -1,8 +1,8 @@
 """Dashboard reports over the warehouse.
 
 Every report starts from ``enriched_sales``: the sales fact with its
-dimension attributes attached through size-checked broadcast lookups (each
-dimension key is unique, so no row is multiplied). Year and month are read
+dimension attributes attached (each dimension key is unique, so no row is
+multiplied). Year and month are read
 from the date key itself, which avoids a join with the calendar. Reports then
 aggregate with partial (map-side) aggregation before their single shuffle,
 and top-k reports rank only the small aggregated table, where Spark's window
@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barrelhouse.functions import date_from_key
-from barrelhouse.operators import broadcast_if_small
 from barrelhouse.plans.dimensions import UNKNOWN_LABEL
 from barrelhouse.plans.warehouse import Warehouse
 
@@ -45,21 +44,21 @@ def enriched_sales(wh: Warehouse, product: bool = True, customer: bool = True,
     """
     out = wh.fact_sales
     if product:
-        out = out.join(broadcast_if_small(wh.dim_product.select(
-            "product_key", "product_id", "category", "container", "is_diet")), "product_key", "left")
+        out = out.join(wh.dim_product.select(
+            "product_key", "product_id", "category", "container", "is_diet"), "product_key", "left")
     if customer:
-        out = (out.join(broadcast_if_small(wh.dim_customer.select(
-            "customer_key", "customer_id", "customer_type")), "customer_key", "left")
+        out = (out.join(wh.dim_customer.select(
+            "customer_key", "customer_id", "customer_type"), "customer_key", "left")
                .withColumn("customer_id", F.coalesce("customer_id", F.lit(UNKNOWN_LABEL)))
                .withColumn("customer_type", F.coalesce("customer_type", F.lit(UNKNOWN_LABEL))))
     if employee:
-        out = (out.join(broadcast_if_small(wh.dim_employee.select(
-            "employee_key", F.col("employee_id").alias("employee_ref"))), "employee_key", "left")
+        out = (out.join(wh.dim_employee.select(
+            "employee_key", F.col("employee_id").alias("employee_ref")), "employee_key", "left")
                .withColumn("employee_id", F.coalesce("employee_ref", F.lit(UNKNOWN_LABEL)))
                .drop("employee_ref"))
     if region:
-        out = (out.join(broadcast_if_small(wh.dim_sale_geo.select(
-            "sale_geo_key", F.col("sales_region").alias("region"))), "sale_geo_key", "left")
+        out = (out.join(wh.dim_sale_geo.select(
+            "sale_geo_key", F.col("sales_region").alias("region")), "sale_geo_key", "left")
                .withColumn("region", F.coalesce("region", F.lit(UNKNOWN_LABEL))))
     return out.withColumn("year", year_of()).withColumn("month", month_of())
 
@@ -262,11 +261,14 @@ def approx_distinct_customers_by_region_month(enriched: DataFrame, rsd: float =
 def day_type_consumption(enriched: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Mean litres per calendar day by day type over the sales period (days without sales count as 0)."""
     daily = enriched.groupBy("date_key").agg(F.sum("litres").alias("day_litres"))
-    bounds = daily.agg(F.struct(F.min("date_key").alias("lo"), F.max("date_key").alias("hi"))).scalar()
-    days = dim_date.where(F.col("date_key").between(bounds["lo"], bounds["hi"]))
     day_type = (F.when(F.col("is_holiday"), F.lit("holiday"))
                 .when(F.col("is_weekend"), F.lit("weekend")).otherwise(F.lit("weekday")))
-    return (days.join(daily, "date_key", "left")
+    # The sales period is read off the joined calendar, a few thousand rows.
+    sold = F.when(F.col("day_litres").isNotNull(), F.col("date_key"))
+    calendar = Window.partitionBy(F.lit(1))
+    return (dim_date.join(daily, "date_key", "left")
+            .withColumn("__lo", F.min(sold).over(calendar)).withColumn("__hi", F.max(sold).over(calendar))
+            .where(F.col("date_key").between(F.col("__lo"), F.col("__hi")))
             .withColumn("day_type", day_type)
             .groupBy("day_type")
             .agg(F.count(F.lit(1)).alias("days"),
@@ -278,11 +280,11 @@ def _category_months(enriched: DataFrame) -> DataFrame:
     """Per category and month index t (0 = first month of the sales period): exact litres; n months total."""
     monthly = (enriched.groupBy("category", "year", "month").agg(_litres_sum().alias("litres"))
                .withColumn("__m", F.col("year") * 12 + F.col("month") - 1))
-    bounds = monthly.agg(F.struct(F.min("__m").alias("first"), F.max("__m").alias("last"))).scalar()
+    months = Window.partitionBy(F.lit(1))  # a row per category and month
     return (monthly
-            .withColumn("__first", bounds["first"])
-            .withColumn("t", (F.col("__m") - bounds["first"]).cast("long"))
-            .withColumn("n", (bounds["last"] - bounds["first"] + 1).cast("long")))
+            .withColumn("__first", F.min("__m").over(months))
+            .withColumn("t", (F.col("__m") - F.col("__first")).cast("long"))
+            .withColumn("n", (F.max("__m").over(months) - F.col("__first") + 1).cast("long")))
 
 
 def category_litres_trend(enriched: DataFrame) -> DataFrame:
@@ -291,9 +293,12 @@ def category_litres_trend(enriched: DataFrame) -> DataFrame:
     Only months with sales contribute to the sums of y and t*y; the sums of t
     and t^2 over all n months have closed forms, so no month grid is built.
     """
-    per_month = _category_months(enriched)
+    return _trend(_category_months(enriched)).select("category", "months", "slope", "intercept", "next_month_litres")
+
+
+def _trend(per_month: DataFrame) -> DataFrame:
     sums = per_month.groupBy("category").agg(
-        F.first("n").alias("months"),
+        F.first("n").alias("months"), F.first("__first").alias("__first"),
         F.sum(F.col("litres").cast("double")).alias("sy"),
         F.sum(F.col("t") * F.col("litres").cast("double")).alias("sty"))
     n = F.col("months").cast("double")
@@ -303,7 +308,7 @@ def category_litres_trend(enriched: DataFrame) -> DataFrame:
     slope = F.when(denom != 0, (n * F.col("sty") - st * F.col("sy")) / denom).otherwise(F.lit(0.0))
     return (sums.withColumn("slope", slope)
             .withColumn("intercept", (F.col("sy") - F.col("slope") * st) / n)
-            .select("category", "months", "slope", "intercept",
+            .select("category", "months", "slope", "intercept", "__first",
                     (F.col("intercept") + F.col("slope") * n).alias("next_month_litres")))
 
 
@@ -316,9 +321,8 @@ def category_seasonal_forecast(enriched: DataFrame, horizon: int = 12) -> DataFr
     positive. Forecast = trend(t) x index(month of t).
     """
     per_month = _category_months(enriched)
-    trend = category_litres_trend(enriched)
-    span = per_month.select(F.struct("__first", "n")).limit(1).scalar()
-    grid = (trend.withColumn("__first", span["__first"]).withColumn("n", span["n"])
+    trend = _trend(per_month).withColumnRenamed("months", "n")
+    grid = (trend
             .withColumn("t", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1))))
     actual = per_month.select("category", "t", "litres")
     fitted = (grid.join(actual, ["category", "t"], "left")
@@ -328,7 +332,7 @@ def category_seasonal_forecast(enriched: DataFrame, horizon: int = 12) -> DataFr
                                             F.coalesce(F.col("litres").cast("double"), F.lit(0.0)) / F.col("__fit"))))
     index = fitted.groupBy("category", "__cal_month").agg(
         F.coalesce(F.avg("__ratio"), F.lit(1.0)).alias("seasonal_index"))
-    future = (trend.withColumn("__first", span["__first"]).withColumn("n", span["n"])
+    future = (trend
               .withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
               .withColumn("t", F.col("n") - 1 + F.col("horizon"))
               .withColumn("__abs", F.col("__first") + F.col("t"))
@@ -346,7 +350,7 @@ def category_seasonal_forecast(enriched: DataFrame, horizon: int = 12) -> DataFr
 
 def enriched_stock(fact_inventory: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Inventory fact rows with product id and category, year and month."""
-    product = broadcast_if_small(dim_product.select("product_key", "product_id", "category", "container"))
+    product = dim_product.select("product_key", "product_id", "category", "container")
     return (fact_inventory.join(product, "product_key", "left")
             .withColumn("year", year_of()).withColumn("month", month_of()))
 

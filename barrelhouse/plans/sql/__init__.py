@@ -1,28 +1,36 @@
 """Reference SQL (DuckDB dialect) stating what each job returns, used to test the Spark plans.
 
-Each ``<job>.sql`` holds the final query of one job; ``warehouse_ctes.sql``
-holds the shared common table expressions it may read (priced lines, invoice
-totals, rule matches, dimensions, the sales fact). The raw extracts are
-expected as tables or views named after them.
+Each ``<job>.sql`` holds the final query of one job over the raw extracts, which
+are expected as tables or views named after them. Those in ``warehouse`` also
+read the priced sales lines as ``priced`` and the product dimension as
+``products``. ``raw_ctes.sql`` and ``warehouse_ctes.sql`` hold common table
+expressions that they share.
 """
 
 from __future__ import annotations
 
 from importlib import resources
+from importlib.resources.abc import Traversable
 
-SHARED_CTES = "warehouse_ctes.sql"
+SHARED = ("raw_ctes.sql", "warehouse_ctes.sql")
 
 
-def _read(name: str) -> str:
-    return resources.files(__package__).joinpath(name).read_text(encoding="utf-8")
+def _read(file: Traversable) -> str:
+    return "\n".join(line for line in file.read_text(encoding="utf-8").splitlines() if not line.startswith("--")).strip()
+
+
+def _queries(folder: Traversable, shared: tuple[str, ...]) -> dict[str, str]:
+    ctes = ",\n".join(_read(resources.files(__package__).joinpath(name)) for name in shared)
+    return {entry.name[:-4]: f"WITH {ctes}\n{_read(entry)}"
+            for entry in sorted(folder.iterdir(), key=lambda p: p.name)
+            if entry.name.endswith(".sql") and entry.name not in SHARED}
 
 
 def reference_sql() -> dict[str, str]:
-    """Job name -> complete DuckDB query (shared CTEs prefixed)."""
-    ctes = "\n".join(line for line in _read(SHARED_CTES).splitlines() if not line.startswith("--"))
-    out = {}
-    for entry in sorted(resources.files(__package__).iterdir(), key=lambda p: p.name):
-        if entry.name.endswith(".sql") and entry.name != SHARED_CTES:
-            body = entry.read_text(encoding="utf-8").strip()
-            out[entry.name[:-4]] = f"WITH {ctes}\n{body}"
-    return out
+    """Job name -> complete query over the raw extracts."""
+    return _queries(resources.files(__package__), SHARED[:1])
+
+
+def warehouse_sql() -> dict[str, str]:
+    """Job name -> complete query over the raw extracts, ``priced`` and ``products``."""
+    return _queries(resources.files(__package__).joinpath("warehouse"), SHARED)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barrelhouse.functions import strict_date_prefix, strict_int
+from barrelhouse.functions import reading_all, strict_date_prefix, strict_int
 
 SALES_TEXT_COLUMNS = ["billing_id", "sale_date", "customer_id", "employee_id", "product_id",
                       "quantity", "region"]
@@ -51,12 +51,12 @@ def typed_legacy_lines(legacy: DataFrame) -> DataFrame:
 
 
 def typed_current_lines(current: DataFrame) -> DataFrame:
-    return current.select(
+    return reading_all(current.select(
         "billing_id",
         strict_date_prefix("sale_date", "yyyy-MM-dd", what="sale_date").alias("sale_date"),
         "customer_id", "employee_id", "product_id",
         strict_int("quantity", "quantity").alias("quantity"),
-        "region")
+        "region"), "sale_date", "quantity")
 
 
 def split_current_lines(current: DataFrame, first_batch_before: str) -> tuple[DataFrame, DataFrame]:

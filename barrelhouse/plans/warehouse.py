@@ -16,7 +16,6 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barrelhouse.operators import UNKNOWN_KEY
 from barrelhouse.plans import dimensions as dims
 from barrelhouse.plans import facts, pricing, staging
 from barrelhouse.sources.raw import RawTables
@@ -79,7 +78,7 @@ def dimension_tables(raw: RawTables) -> dict[str, DataFrame]:
 def fact_tables(stages: PricingStages, dim: dict[str, DataFrame], raw: RawTables) -> dict[str, DataFrame]:
     customer_sale_geo = dims.customer_sale_geography(
         dim["dim_customer"], dim["dim_customer_geo"], dim["dim_sale_geo"])
-    amounts = pricing.invoice_amounts(stages.invoice_summary, raw.discount_rules)
+    amounts = pricing.invoice_amounts(stages.invoice_summary, stages.best_discount)
     stock_moves = raw.stock_moves
     return {
         "fact_sales": facts.sales_fact(stages.priced_lines, amounts, dim["dim_product"],
@@ -94,6 +93,16 @@ def warehouse_tables(raw: RawTables) -> Warehouse:
     return Warehouse(**dim, **fact_tables(pricing_stages(raw), dim, raw))
 
 
+def report_tables(raw: RawTables) -> Warehouse:
+    """The tables as reports on litres and units read them: sales rows without keys and invoice amounts."""
+    dim = dimension_tables(raw)
+    customer_sale_geo = dims.customer_sale_geography(
+        dim["dim_customer"], dim["dim_customer_geo"], dim["dim_sale_geo"])
+    sales = facts.sales_fact_rows(pricing_stages(raw).priced_lines, None, dim["dim_product"], customer_sale_geo,
+                                  dim["dim_employee"])
+    return Warehouse(**dim, fact_sales=sales, fact_inventory=facts.inventory_fact_rows(raw.stock_moves, dim["dim_product"]))
+
+
 # --------------------------------------------------------------------------- constraints
 
 @dataclass(frozen=True)
@@ -130,41 +139,33 @@ TABLE_SPECS: dict[str, TableSpec] = {
 }
 
 
-def _violation_row(df: DataFrame, table: str, check: str, count_col: F.Column) -> DataFrame:
-    return df.agg(F.coalesce(count_col, F.lit(0)).cast("long").alias("violations")).select(
-        F.lit(table).alias("table_name"), F.lit(check).alias("check"), "violations")
-
-
 def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows (table_name, check, violations) for primary keys, required columns and foreign keys.
 
     Primary key: rows whose key is null or shared with another row. Required:
     rows with a null in any required column. Foreign key: rows whose value
-    has no row in the referenced table (anti join against the key column of a
-    dimension, broadcast when its size check passes).
+    has no row in the referenced table. A table is joined to the keys of all
+    its referenced tables in one pass.
     """
-    from barrelhouse.operators import broadcast_if_small
-
     parts = []
     for table, spec in TABLE_SPECS.items():
         df = tables[table]
         counts = df.groupBy(spec.key).agg(F.count(F.lit(1)).alias("n"))
-        parts.append(_violation_row(
-            counts, table, "primary_key",
-            F.sum(F.when(F.col(spec.key).isNull() | (F.col("n") > 1), F.col("n")))))
-        any_null = None
-        for c in spec.required:
-            test = F.col(c).isNull()
-            any_null = test if any_null is None else (any_null | test)
-        parts.append(_violation_row(df, table, "not_null", F.count_if(any_null)))
-        for col, ref_table, ref_key in spec.foreign_keys:
-            ref = broadcast_if_small(tables[ref_table].select(F.col(ref_key).alias("__ref")).distinct())
-            orphans = df.join(ref, df[col] == ref["__ref"], "left_anti")
-            parts.append(_violation_row(orphans, table, f"fk_{col}", F.count(F.lit(1))))
+        parts.append(counts.agg(F.sum(F.when(F.col(spec.key).isNull() | (F.col("n") > 1), F.col("n"))).alias("violations"))
+                     .select(F.lit(table).alias("table_name"), F.lit("primary_key").alias("check"), "violations"))
+        missing = F.greatest(*[F.col(c).isNull() for c in spec.required])
+        checks = [F.struct(F.lit("not_null").alias("check"), F.count_if(missing).alias("violations"))]
+        for i, (col, ref_table, ref_key) in enumerate(spec.foreign_keys):
+            found = tables[ref_table].select(F.col(ref_key).alias(col), F.lit(True).alias(f"__found{i}")).distinct()
+            df = df.join(found, col, "left")
+            checks.append(F.struct(F.lit(f"fk_{col}").alias("check"),
+                                   F.count_if(F.col(f"__found{i}").isNull()).alias("violations")))
+        parts.append(df.agg(F.array(*checks).alias("checks")).select(
+            F.lit(table).alias("table_name"), F.inline("checks")))
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)
-    return result
+    return result.withColumn("violations", F.coalesce("violations", F.lit(0)).cast("long"))
 
 
 class ConstraintViolation(RuntimeError):
@@ -270,12 +271,12 @@ def register_views(tables: dict[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
-def known_rows(df: DataFrame, key: str) -> DataFrame:
-    return df.where(F.col(key) != UNKNOWN_KEY)
-
-
 def sales_context(raw: RawTables, dim: dict[str, DataFrame] | None = None):
-    """What an incremental or streaming sales-fact job reads besides new lines."""
+    """What an incremental or streaming sales-fact job reads besides new lines.
+
+    Jobs that add to a fact of an earlier run pass its stored dimensions as
+    ``dim`` (see ``incremental.refresh_dimensions``).
+    """
     from barrelhouse.plans.incremental import SalesContext
 
     dim = dim or dimension_tables(raw)

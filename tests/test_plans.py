@@ -6,6 +6,8 @@ import os
 import pytest
 
 from barrelhouse import jobs
+from barrelhouse.plans import warehouse as wh
+from barrelhouse.sources.raw import load_raw_tables
 
 
 def formatted_plan(df) -> str:
@@ -40,12 +42,18 @@ def test_year_slice_pushes_a_date_key_range(spark, data_root):
     assert "20080000" in plan and "20091231" in plan
 
 
-def test_best_discount_is_matched_in_place(spark, smoke_dir):
-    from barrelhouse.plans import warehouse as wh
-    from barrelhouse.plans.pricing import invoice_amounts
-    from barrelhouse.sources.raw import load_raw_tables
+def test_best_discount_never_tries_every_rule(spark, smoke_dir):
     raw = load_raw_tables(spark, smoke_dir)
-    summary = wh.pricing_stages(raw).invoice_summary
-    plan = formatted_plan(invoice_amounts(summary, raw.discount_rules))
-    assert "Subquery" in plan
+    plan = formatted_plan(wh.pricing_stages(raw).best_discount)
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_planning_a_report_runs_no_job(spark, smoke_dir):
+    spark.sparkContext.setJobGroup("planning", "reports are only planned here")
+    try:
+        for job in (jobs.top_products_by_region, jobs.monthly_consumption, jobs.sliced_fact_rows,
+                    jobs.category_seasonal_forecast, jobs.net_sales_by_year):
+            job(spark, smoke_dir)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from barrelhouse.plans import dimensions as dims
 from barrelhouse.plans import facts, pricing, staging
+from barrelhouse.sources.raw import CURRENT_LINES_SCHEMA
 
 PRICES = [("P1", "2008-01-01", "10.00"), ("P1", "2008-06-01", "12.00"), ("P2", "2008-03-01 00:00:00", "2.01"),
           ("P3", "2008-01-01", "1.00"), ("P3", "2008-01-01", "2.00"), ("P9", "2008-01-01", "5.00")]
 RULES = [("2008-06-01", "2008-06-30", "100", "5"), ("2008-06-15", "2008-07-15", "120", "8"),
-         ("2008-03-01", "2008-03-31", "  10", "10"), ("2008-01-01", None, "0", "50")]
+         ("2008-03-01", "2008-03-31", "  10", "10"), ("2008-07-01", "9999-12-31", "1", "60"),
+         ("2008-01-01", None, "0", "50")]
 LINES = [("B1", "2008-06-15", "P1", "10"), ("B2", "2008-03-01", "P2", "5"),
          ("B3", "2008-02-01", "P1", "1"), ("B3", "2008-02-01", "P2", "4"),
          ("B4", "2008-06-01", "P1", "5"), ("B4", "2008-06-01", "P9", "8"),
@@ -57,8 +59,8 @@ def test_best_discount_and_matches(inputs):
     assert best == {"B1": Decimal("8.00"), "B2": Decimal("10.00"), "B4": Decimal("5.00"), "B7": Decimal("5.00")}
     matches = Counter(r.billing_id for r in pricing.discount_rule_matches(summary, rules).collect())
     assert matches == Counter({"B1": 2, "B2": 1, "B4": 1, "B7": 1})
-    inline = {r.billing_id: r.pct for r in pricing.invoice_amounts(summary, rules).collect()}
-    assert {k: v for k, v in inline.items() if v != 0} == best
+    amounts = {r.billing_id: r.pct for r in pricing.invoice_amounts(summary, pricing.best_discount(summary, rules)).collect()}
+    assert {k: v for k, v in amounts.items() if v != 0} == best
 
 
 def test_fact_amounts(spark, inputs):
@@ -70,7 +72,7 @@ def test_fact_amounts(spark, inputs):
         "employee_id string, full_name string, gender string, category string, employment_date string, "
         "birth_date string, education_level string"))
     no_customers = spark.createDataFrame([], "customer_key long, customer_id string, sale_geo_key long")
-    fact = facts.sales_fact(priced, pricing.invoice_amounts(summary, rules), product, no_customers, employee)
+    fact = facts.sales_fact(priced, pricing.invoice_amounts(summary, pricing.best_discount(summary, rules)), product, no_customers, employee)
     rows = fact.collect()
     assert len(rows) == 8
     assert len({r.sales_key for r in rows}) == 8
@@ -92,6 +94,29 @@ def test_uncatalogued_line_counts_toward_invoice(inputs):
     assert "B6" not in gross
 
 
+@pytest.mark.parametrize("product", ["P1", "P2", "P7", None])
+def test_bad_values_fail_though_their_line_is_dropped(spark, tmp_path, product):
+    """P1 has a price, P2 none yet, P7 is unknown."""
+    good = ("X1", "2008-02-01 10:00:00", None, None, "P1", "1", None)
+    for at, value, message in ((5, "abc", "unreadable quantity"), (1, "2008-13-01", "unreadable sale_date")):
+        bad = [*good[:4], product, *good[5:]]
+        bad[at] = value
+        path = f"{tmp_path}/{at}"
+        spark.createDataFrame([good, tuple(bad)], CURRENT_LINES_SCHEMA).write.parquet(path)
+        prices = spark.createDataFrame(PRICES, "product_id string, price_date string, unit_price string")
+        priced = pricing.priced_lines(staging.typed_current_lines(spark.read.parquet(path)), prices)
+        with pytest.raises(Exception, match=message):
+            priced.select("billing_id").collect()
+
+
+def test_bad_stock_of_an_unknown_product_fails(spark, tmp_path):
+    spark.createDataFrame([("01/05/2003 12:00:00 a.m.", "P7", "many")],
+                          "stock_date string, product_id string, variation string").write.parquet(f"{tmp_path}/stock")
+    product = spark.createDataFrame([("P1", 1)], "product_id string, product_key long")
+    with pytest.raises(Exception, match="unreadable variation"):
+        facts.inventory_fact_rows(spark.read.parquet(f"{tmp_path}/stock"), product).collect()
+
+
 def test_bad_quantity_fails_the_load(spark):
     current = spark.createDataFrame([("X1", "2008-06-01 10:00:00", None, None, "P1", "abc", None)],
                                     "billing_id string, sale_date string, customer_id string, "
