@@ -31,7 +31,7 @@ SUBSPACES, CODES = 8, 256
 #: Members and visitors of a list that one comparison holds.
 BLOCK = 4096
 #: Vectors that share a list on average, up to so many lists.
-LIST_SIZE, MOST_LISTS = 1024, 1024
+LIST_SIZE, MOST_LISTS = 8192, 1024
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
