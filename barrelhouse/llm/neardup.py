@@ -67,11 +67,11 @@ class Quantiser:
         return codes.astype(np.uint8), np.sqrt((error * error).sum(1))
 
     def coded_distances(self, rest: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        """Distances from each row of ``rest`` to each coded vector, summed from one table per subspace."""
-        total = np.zeros((len(rest), len(codes)), dtype=np.float32)
+        """Squared distances of each coded vector to each row of ``rest``, summed from one table per subspace."""
+        total = np.zeros((len(codes), len(rest)), dtype=np.float32)
         for m, (part, book) in enumerate(zip(np.split(rest, SUBSPACES, axis=1), self.books)):
-            total += _distances(part, book).astype(np.float32)[:, codes[:, m]]
-        return np.sqrt(total)
+            total += _distances(book, part).astype(np.float32)[codes[:, m]]
+        return total
 
     def probes(self, vectors: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each vector's own list, and (vector, list) for all lists with a possible neighbour within ``reach``."""
@@ -176,11 +176,12 @@ def _links(distinct: DataFrame, quantiser: Quantiser, width: int, cosine: float)
         members, visitors = np.flatnonzero(is_member), np.flatnonzero(visits)
         rest = unit - q.centres[number]
         codes, error = q.encode(rest[members])
+        within = ((reach + error + 1e-4) ** 2).astype(np.float32)
         links = np.zeros(len(node), dtype=np.int64)
         starts, ends = [], []
         for first in range(0, len(visitors), 512):
             some = visitors[first:first + 512]
-            a, b = np.nonzero(q.coded_distances(rest[some], codes) <= reach + error.astype(np.float32) + 1e-4)
+            b, a = np.nonzero(q.coded_distances(rest[some], codes) <= within[:, None])
             a, b = some[a], members[b]
             for at in range(0, len(a), 100_000):
                 x, y = a[at:at + 100_000], b[at:at + 100_000]
