@@ -98,10 +98,17 @@ def _prefix(signatures: np.ndarray, held: np.ndarray, size: int, percent: int,
     return signatures[order], often[order] > 0
 
 
+def _smaller(batches: Iterable[pa.RecordBatch], rows: int = 4000) -> Iterator[pa.RecordBatch]:
+    """Cut batches, as a text's signatures can take more memory than the text."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def _profiles(docs: DataFrame, text: str, width: int, percent: int) -> DataFrame:
     """A row per text (set id, size, parity bits), and rows with the counts of signatures frequent in a batch."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _smaller(batches):
             ids, sizes, parity, signatures = [], [], [], {}
             for shingles in shingle_sets(batch.column(1), width):
                 key = _set_id(shingles)
@@ -150,7 +157,7 @@ def _shared_signatures(docs: DataFrame, text: str, width: int, percent: int,
 
     def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
+        for batch in _smaller(batches):
             values, hot, ids, counts = [], [], [], []
             for shingles in shingle_sets(batch.column(0), width):
                 if not len(shingles) or (key := _set_id(shingles)) in seen:

@@ -33,7 +33,7 @@ class PieceTokenizer:
     """Encoder and decoder for one SentencePiece BPE model."""
 
     #: Distinct words whose ids are remembered before the memory starts anew.
-    REMEMBERED = 400_000
+    REMEMBERED = 150_000
 
     def __init__(self, model: bytes):
         from sentencepiece import sentencepiece_model_pb2 as proto
@@ -244,8 +244,8 @@ def encode_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(model.value)
         for batch in batches:
-            for start in range(0, len(batch), 1000):
-                part = batch.slice(start, 1000)
+            for start in range(0, len(batch), 500):
+                part = batch.slice(start, 500)
                 ids = tokenizer.encode(part.column(1).to_pylist())
                 offsets = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -269,8 +269,8 @@ def token_digests(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         tokenizer = _tokenizer(model.value)
         for batch in batches:
             counts, ids_digest, text_digest = [], [], []
-            for start in range(0, len(batch), 1000):
-                for ids in tokenizer.encode(batch.column(1).slice(start, 1000).to_pylist()):
+            for start in range(0, len(batch), 500):
+                for ids in tokenizer.encode(batch.column(1).slice(start, 500).to_pylist()):
                     counts.append(len(ids))
                     ids_digest.append(hashlib.sha256(ids.tobytes()).hexdigest())
                     text_digest.append(hashlib.sha256(tokenizer.decode(ids).encode()).hexdigest())

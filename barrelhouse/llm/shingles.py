@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SPACES = b" \t\n\x0b\x0c\r"
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 1 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -55,7 +55,7 @@ def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def text_blocks(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first row, bytes, row offsets) for runs of rows of about 4 MB; null counts as empty."""
+    """(first row, bytes, row offsets) for runs of rows of about 1 MB; null counts as empty."""
     chunks = column.chunks if isinstance(column, pa.ChunkedArray) else [column]
     first = 0
     for chunk in chunks:
