@@ -178,7 +178,7 @@ def good_documents(docs: DataFrame, model: QualityModel | float, text_column: st
     return docs.mapInArrow(run, docs.schema)
 
 
-def _is_held_out() -> F.Column:
+def is_held_out() -> F.Column:
     """A fifth of all ids, never learned from, for measuring accuracy."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
@@ -186,7 +186,7 @@ def _is_held_out() -> F.Column:
 def document_quality_model(spark: SparkSession, data_dir: str) -> QualityModel | float:
     """The model learned from the labelled documents that are not held out."""
     return fit_quality_model(read_table(spark, data_dir, "documents"),
-                             read_table(spark, data_dir, "labels").where(~_is_held_out()))
+                             read_table(spark, data_dir, "labels").where(~is_held_out()))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,5 +195,5 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     A document without an id is scored and counts as not held out.
     """
     scored = score_quality(read_table(spark, data_dir, "documents"), document_quality_model(spark, data_dir))
-    return scored.select("doc_id", _is_held_out().alias("held_out"), "score",
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score",
                          F.when(F.col("score") >= GOOD_FROM, 1).otherwise(0).alias("predicted"))

@@ -16,7 +16,8 @@ from barrelhouse.llm.storage import read_table, ship_package, stored
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     ship_package(spark)
-    return quality.good_documents(docs, quality.fit_quality_model(docs, read_table(spark, sf_dir, "labels")))
+    labels = read_table(spark, sf_dir, "labels").where(~quality.is_held_out())
+    return quality.good_documents(docs, quality.fit_quality_model(docs, labels))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
