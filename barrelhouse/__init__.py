@@ -13,9 +13,10 @@ Packages:
 - ``functions``: Column expressions (cleaning, strict and lenient parsing,
   calendar parts, money arithmetic).
 - ``operators``: reusable relational operators (as-of join, interval rule
-  join, fan-out lookups, surrogate keys, size-checked broadcast).
+  join, fan-out lookups, surrogate keys).
 - ``plans``: the warehouse itself (dimensions, pricing stages, facts, build,
   checks, reports, incremental merges).
+- ``llm``: preparation of corpora for language-model training (optional).
 - ``streaming``: Structured Streaming jobs that keep the fact and monthly
   consumption current.
 - ``jobs``: one function per named job, each taking ``(spark, raw_dir)``.

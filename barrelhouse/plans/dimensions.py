@@ -1,9 +1,7 @@
 """Dimension builders: geography (two roles), calendar, product, employee, customer.
 
 Each builder is a plain function from raw DataFrames to a dimension
-DataFrame. Dimensions are small next to the facts; where they are joined to a
-fact they pass the broadcast size check, so the fact is never shuffled for a
-lookup. Surrogate keys come from ``assign_surrogate_keys`` and are therefore
+DataFrame. Surrogate keys come from ``assign_surrogate_keys`` and are therefore
 the same every time a dimension is computed from the same input.
 """
 
