@@ -25,8 +25,10 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 class PieceCounter:
     """Counts greedy longest-match pieces.
 
-    ``initial`` pieces begin a word, ``inner`` pieces continue it. A word that
-    cannot be split whole counts as one unknown piece.
+    ``initial`` pieces begin a word, ``inner`` pieces continue it. An empty
+    initial piece stands for the bare start of a word: it counts as a piece, and
+    an inner piece follows. A word that cannot be split whole counts as one
+    unknown piece.
     """
 
     #: Distinct words whose counts are remembered before the memory starts anew.
@@ -51,6 +53,8 @@ class PieceCounter:
         # link[n] is where matching goes on after popping pops[n] pieces off
         # the path to n; -1 if that path cannot be split.
         self.link, self.pops = [-1] * len(self.next), [0] * len(self.next)
+        if whole[0]:
+            self.link[0], self.pops[0] = 1, 1
         level = [*self.next[0].values(), *self.next[1].values()]
         while level:
             for node in level:
@@ -98,7 +102,7 @@ class PieceCounter:
 
 @lru_cache(maxsize=2)
 def _counter(pieces: tuple[str, ...]) -> PieceCounter:
-    return PieceCounter((p[1:] for p in pieces if p[0] == "▁" and len(p) > 1), (p for p in pieces if p[0] != "▁"))
+    return PieceCounter((p[1:] for p in pieces if p[0] == "▁"), (p for p in pieces if p[0] != "▁"))
 
 
 def piece_list(model_path: str | None = None) -> tuple[str, ...]:
@@ -117,7 +121,8 @@ def count_pieces(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     Words are parted by white space. ``n_tokens`` counts the greedy longest
     pieces of all words of the whole text, a word that the vocabulary cannot
-    spell as one; ``n_unknown`` counts such words. Null and blank texts have no
+    spell as one; ``n_unknown`` counts such words. A word that no longer piece
+    begins starts with the bare low line block, if that is a piece. Null and blank texts have no
     words. The vocabulary's size is fixed, so it is sent to every task.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(piece_list() if pieces is None else pieces)

@@ -75,6 +75,25 @@ def test_piece_counts_equal_greedy_splits():
             assert counter.count(word) == greedy(word, initial, inner)
 
 
+def test_words_begin_with_the_bare_start_piece():
+    rng = random.Random(6)
+    for _ in range(300):
+        initial, inner = ({"".join(rng.choice("ab") for _ in range(rng.randint(1, 4))) for _ in range(6)} for _ in "12")
+        counter = wordpieces.PieceCounter(initial | {""}, inner)
+        for _ in range(40):
+            word = "".join(rng.choice("ababc") for _ in range(rng.randint(1, 12)))
+            begun = any(word.startswith(piece) for piece in initial)
+            rest = greedy(word, initial if begun else inner, inner)
+            assert counter.count(word) == (rest and rest + (not begun))
+
+
+def test_numbers_and_unspaced_scripts_are_counted_by_the_piece(spark):
+    texts = {"2024": 5, "100,000": 8, "日本語の文": 6, "in 2024": 6}
+    table = spark.createDataFrame([(text, text) for text in texts], "doc_id string, text string")
+    found = wordpieces.count_pieces(table).collect()
+    assert {r["doc_id"]: (r["n_tokens"], r["n_unknown"]) for r in found} == {text: (n, 0) for text, n in texts.items()}
+
+
 def test_piece_counts_of_a_table(spark):
     rows = [(1, "ab abb  zz\nab", "x"), (None, None, "x"), (2, " ", "x"), (3, "ab " * 50_000, "x")]
     table = spark.createDataFrame(rows, "doc_id bigint, text string, n_words string")
