@@ -28,18 +28,21 @@ TEMPLATES = {
                    "and associated documentation files [the software] to deal in the software without restriction"],
     "apache-2.0": ["licensed under the apache license version 2 0 [the license]"],
     "gpl-2.0": ["licensed under the [terms of the] gnu general public license [as published by the free software "
-                "foundation] [either] version 2"],
+                "foundation] [either] version 2",
+                "redistribute it and or modify it under the terms of the gnu general public license as published by "
+                "the free software foundation [either] version 2"],
     "gpl-3.0": ["licensed under the [terms of the] gnu general public license [as published by the free software "
                 "foundation] [either] version 3",
                 "redistribute it and or modify it under the terms of the gnu general public license as published by "
-                "the free software foundation either version 3"],
+                "the free software foundation [either] version 3"],
     "bsd": ["redistribution and use in source and binary forms with or without modification are permitted provided "
             "that the following conditions are met"],
     "cc-by": ["licensed under [a] [the] [creative commons] [cc] by 4 0",
-              "licensed under [a] [the] creative commons attribution [{1} international] license"],
+              "licensed under [a] [the] creative commons attribution [{2} international] [{2} unported] license"],
     "cc-by-nc": ["licensed under [a] [the] [creative commons] [cc] by nc [4 0]",
-                 "licensed under [a] [the] creative commons attribution noncommercial [{1} international] license"],
-    "all-rights-reserved": ["copyright [c] {8} all rights reserved"],
+                 "licensed under [a] [the] creative commons attribution noncommercial [{2} international] "
+                 "[{2} unported] license"],
+    "all-rights-reserved": ["[copyright [c] {8}] all rights reserved"],
 }
 
 # Bytes other than 0-9, a-z (A-Z count as a-z) and non-ASCII ones part words.

@@ -62,6 +62,44 @@ def test_template_groups_and_variables():
         licenses.compile_template("a [b")
 
 
+#: Notices as they are usually written, one or more for each template in order.
+NOTICES = {
+    "mit-notice": [["This project is licensed under the MIT License.", "Released under the terms of the MIT license"],
+                   ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+                    'associated documentation files (the "Software"), to deal in the Software without restriction']],
+    "apache-2.0": [['Licensed under the Apache License, Version 2.0 (the "License");']],
+    "gpl-2.0": [["Licensed under the GNU General Public License, version 2"],
+                ["This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU "
+                 "General Public License as published by\n * the Free Software Foundation; either version 2 of the License",
+                 "redistribute it and/or modify it under the terms of the GNU General Public License as published by the "
+                 "Free Software Foundation; version 2 of the License."]],
+    "gpl-3.0": [["Licensed under the terms of the GNU General Public License version 3"],
+                ["you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
+                 "by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."]],
+    "bsd": [["Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+             "that the following conditions are met:"]],
+    "cc-by": [["This text is licensed under CC BY 4.0."],
+              ["This work is licensed under a Creative Commons Attribution 4.0 International License.",
+               "licensed under the Creative Commons Attribution 3.0 Unported License",
+               "licensed under a Creative Commons Attribution License"]],
+    "cc-by-nc": [["Licensed under CC BY-NC 4.0"],
+                 ["This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."]],
+    "all-rights-reserved": [["All rights reserved.", "Copyright (c) 2020 A Company Ltd. All rights reserved.",
+                             "© 2020 A Company. All Rights Reserved"]],
+}
+
+
+def test_every_template_matches_its_usual_notice():
+    assert NOTICES.keys() == licenses.TEMPLATES.keys()
+    for label, templates in licenses.TEMPLATES.items():
+        for template, notices in zip(templates, NOTICES[label], strict=True):
+            scanner = licenses.LicenseScanner({}, {label: [template]})
+            assert [scanner.scan(notice)[5] for notice in notices] == [label] * len(notices)
+    every = licenses.LicenseScanner({}, licenses.TEMPLATES)
+    for label, groups in NOTICES.items():
+        assert {every.scan(notice)[5] for notices in groups for notice in notices} == {label}
+
+
 def test_licenses_of_a_table(spark):
     rows = [(1, "With the MIT-License; mit\nlicense. Apache License!"), (2, None), (None, "permit license"),
             (3, "This work is licensed under the GNU General Public License, version 3."),
