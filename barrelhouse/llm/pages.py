@@ -46,8 +46,8 @@ _TOKEN = re.compile(
     rf"|<({'|'.join(UNSEEN)})\b(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+|[^>]*)>"
     r"|<[!?][^>]*>", re.DOTALL | re.IGNORECASE)
-_NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-_HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_HIDING_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.IGNORECASE)
 _PARTS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
 #: What a block's surroundings count for, in the unit of the costs.
@@ -63,15 +63,16 @@ def _element_evidence(tag: str, attributes: str, around: float) -> float:
     if around <= -SURE:
         return around
     names, roles = set(), {tag}
-    if "=" in attributes or "hidden" in attributes:
-        for kind, *values in _NAMES.findall(attributes):
-            words = "".join(values)
-            if kind.lower() == "role":
-                roles.add(words.lower())
-            else:
-                names.update(part.lower() for part in _PARTS.findall(words))
-        if _HIDDEN.search(attributes):
-            return -SURE
+    for kind, *values in _ATTRIBUTE.findall(attributes):
+        kind, value = kind.lower(), "".join(values)
+        if kind == "role":
+            roles.add(value.lower())
+        elif kind in ("class", "id"):
+            names.update(part.lower() for part in _PARTS.findall(value))
+        elif kind == "hidden" and value.lower() != "false" or kind == "style" and _HIDING_STYLE.search(value):
+            # A page hidden as a whole is shown once its scripts have run.
+            if tag not in ("html", "body"):
+                return -SURE
     if roles & AROUND or tag == "header" and around < INSIDE:
         return -SURE
     if roles & ARTICLE:

@@ -30,6 +30,16 @@ def test_everything_in_an_article_stays_but_its_comments():
     assert pages.main_text(page) == "A\nIn.\nx | y\n1\n2"
 
 
+@pytest.mark.parametrize("attributes, shown", [
+    ('class="overflow-hidden"', True), ('style="overflow:hidden"', True), ('class="lg:hidden"', True),
+    ('data-state="hidden"', True), ('data-hidden="1"', True), ("hidden=false", True), ("", True),
+    ("hidden", False), ('HIDDEN=""', False), ('style="color:red; display: none"', False), ("style=visibility:hidden", False)])
+def test_only_hidden_elements_are_left_out(attributes, shown):
+    page = f"<body {attributes}><article><p>Text.</p></article></body>"
+    assert pages.main_text(page) == "Text."
+    assert pages.main_text(page.replace("body", "div")) == ("Text." if shown else "")
+
+
 @pytest.mark.parametrize("page", [None, "", "<" * 5000, "<a " + "x='" * 3000, "<!-- never closed", "<script>x"])
 def test_pages_without_text(page):
     assert pages.main_text(page) == ""
