@@ -21,8 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barrelhouse.llm.storage import read_table
 
-#: Elements whose text is never shown as part of a page's body.
-UNSEEN = "script style head title noscript template textarea select svg math iframe object video audio canvas button".split()
+#: Elements whose text is never shown as part of a page's body. Those that hold
+#: nothing but text run to the end of the page if they are not closed.
+UNSEEN_RAW = "script style title textarea iframe".split()
+UNSEEN = frozenset("noscript template select svg math object video audio canvas button".split())
 #: Elements that do not end a block of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark picture q "
                    "rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split())
@@ -43,7 +45,7 @@ CLOSES_SAME = frozenset("p li dt dd tr td th option".split())
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    rf"|<({'|'.join(UNSEEN)})\b(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
+    rf"|<({'|'.join(UNSEEN_RAW)})(?=[\s/>])(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+(?<!/)>.*?(?:</\1(?=[\s/>])[^>]*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+|[^>]*)>"
     r"|<[!?][^>]*>", re.DOTALL | re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
@@ -85,6 +87,21 @@ def _element_evidence(tag: str, attributes: str, around: float) -> float:
     return around
 
 
+def _unseen_ends(tokens: list[re.Match]) -> dict[int, int]:
+    """Where each unseen element that is closed begins and ends."""
+    ends: dict[int, int] = {}
+    begun: dict[str, list[int]] = {tag: [] for tag in UNSEEN}
+    for match in tokens:
+        tag = (match[3] or "").lower()
+        if tag in UNSEEN:
+            if not match[2]:
+                if not match[4].endswith("/"):
+                    begun[tag].append(match.start())
+            elif begun[tag]:
+                ends[begun[tag].pop()] = match.end()
+    return ends
+
+
 def text_blocks(page: str) -> list[tuple[str, float, int, int]]:
     """(text, evidence of its elements, characters inside links, number of its parent element) for each block."""
     blocks: list[tuple[str, float, int, int]] = []
@@ -108,13 +125,19 @@ def text_blocks(page: str) -> list[tuple[str, float, int, int]]:
             if in_link:
                 linked += len(text)
 
-    for match in _TOKEN.finditer(page):
+    tokens = list(_TOKEN.finditer(page))
+    unseen_ends = _unseen_ends(tokens)
+    for match in tokens:
+        if match.start() < reached:
+            continue
         add(page[reached:match.start()])
-        reached = match.end()
+        reached = unseen_ends.get(match.start(), match.end())
         tag = match[3]
         if tag is None:
             continue
         tag = tag.lower()
+        if tag in UNSEEN or tag in UNSEEN_RAW:
+            continue
         if tag in INLINE:
             if tag == "a":
                 in_link = not match[2]

@@ -40,6 +40,15 @@ def test_only_hidden_elements_are_left_out(attributes, shown):
     assert pages.main_text(page.replace("body", "div")) == ("Text." if shown else "")
 
 
+@pytest.mark.parametrize("before", [
+    "<head><meta charset=utf-8><title>T</title><body>", "<svg viewBox='0 0 1 1'/>", "<script src='a.js' />", "<iframe src=x />",
+    "<video-player></video-player>", "<button-group>", "<title-bar/>", "<button>", "<video src=x>", "<button><button>no</button>",
+    "<svg><svg></svg><text>no</text></svg>", "<select><option>no</select>", "<script>no</script >", "<style>no</style\n>",
+    "<noscript><p>no</p></noscript>", "<template><article>no</article></template>"])
+def test_unseen_elements_end_where_they_should(before):
+    assert pages.main_text(f"{before}<article><p>First.</p><p>Last.</p></article>") == "First.\nLast."
+
+
 @pytest.mark.parametrize("page", [None, "", "<" * 5000, "<a " + "x='" * 3000, "<!-- never closed", "<script>x"])
 def test_pages_without_text(page):
     assert pages.main_text(page) == ""
