@@ -4,8 +4,10 @@ A page is read as a row of text blocks. For each block, what is known about it
 (the elements around it, their names, its length, how much of it is links)
 gives a cost for calling it content and a cost for calling it boilerplate.
 Neighbouring blocks, and blocks of the same parent element, pay for being
-called differently. The cheapest labelling of all blocks together is a minimum
-cut, found as a maximum flow.
+called differently. An element whose name speaks for boilerplate costs something
+once if any ordinary text in it is called content, so much text outweighs its
+name. The cheapest labelling of all together is a minimum cut, found as a maximum
+flow.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ import html
 import re
 from collections import deque
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -56,14 +59,21 @@ _PARTS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 SURE = 40.0
 INSIDE = 16.0
 NAMED = 4.0
+#: What an element named like boilerplate costs as content, and what a block in it
+#: pays for being content without it: less than an article's text is sure of.
+NAMED_AROUND = 16.0
+ALONE = 12.0
 #: What two neighbours pay for different labels, at most.
 SMOOTH = 2.0
 
 
-def _element_evidence(tag: str, attributes: str, around: float) -> float:
-    """Evidence for content (above 0) or boilerplate (below) that holds for all text of an element."""
+def _element_evidence(tag: str, attributes: str, around: float, doubted: bool) -> tuple[float, bool]:
+    """Evidence for content (above 0) or boilerplate (below) for all text of an element, and whether its name raises doubt.
+
+    ``doubted`` says that an element around it has such a name.
+    """
     if around <= -SURE:
-        return around
+        return around, False
     names, roles = set(), {tag}
     for kind, *values in _ATTRIBUTE.findall(attributes):
         kind, value = kind.lower(), "".join(values)
@@ -74,17 +84,18 @@ def _element_evidence(tag: str, attributes: str, around: float) -> float:
         elif kind == "hidden" and value.lower() != "false" or kind == "style" and _HIDING_STYLE.search(value):
             # A page hidden as a whole is shown once its scripts have run.
             if tag not in ("html", "body"):
-                return -SURE
+                return -SURE, False
     if roles & AROUND or tag == "header" and around < INSIDE:
-        return -SURE
-    if roles & ARTICLE:
-        return INSIDE
-    if tag not in ("html", "body"):
-        if names & AROUND_NAMES and not names & ARTICLE_NAMES:
-            return -SURE
-        if names & ARTICLE_NAMES and around < INSIDE:
-            return NAMED
-    return around
+        return -SURE, False
+    named = bool(names & AROUND_NAMES) and tag not in ("html", "body")
+    # Comments and teasers are often articles of their own, named as what they are.
+    if roles & ARTICLE and not (doubted and named):
+        return INSIDE, False
+    if named and (doubted or not names & ARTICLE_NAMES):
+        return 0.0, True
+    if names & ARTICLE_NAMES and around < INSIDE and tag not in ("html", "body"):
+        return NAMED, False
+    return around, False
 
 
 def _unseen_ends(tokens: list[re.Match]) -> dict[int, int]:
@@ -102,10 +113,16 @@ def _unseen_ends(tokens: list[re.Match]) -> dict[int, int]:
     return ends
 
 
-def text_blocks(page: str) -> list[tuple[str, float, int, int]]:
-    """(text, evidence of its elements, characters inside links, number of its parent element) for each block."""
-    blocks: list[tuple[str, float, int, int]] = []
-    stack: list[tuple[str, float, int]] = [("", 0.0, 0)]
+def text_blocks(page: str) -> tuple[list[tuple[str, float, int, int, int]], list[int]]:
+    """The blocks of a page, and the elements named like boilerplate.
+
+    A block is (text, evidence of its elements, characters inside links, number of
+    its parent element, innermost element named like boilerplate or -1). For each
+    element so named, the next one around it is given, or -1.
+    """
+    blocks: list[tuple[str, float, int, int, int]] = []
+    doubts: list[int] = []
+    stack: list[tuple[str, float, int, int]] = [("", 0.0, 0, -1)]
     parts: list[str] = []
     linked, in_link, elements, reached = 0, False, 0, 0
 
@@ -114,7 +131,7 @@ def text_blocks(page: str) -> list[tuple[str, float, int, int]]:
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
-                blocks.append((text, stack[-1][1], min(linked, len(text)), stack[-1][2]))
+                blocks.append((text, stack[-1][1], min(linked, len(text)), *stack[-1][2:]))
             parts.clear()
         linked = 0
 
@@ -154,10 +171,15 @@ def text_blocks(page: str) -> list[tuple[str, float, int, int]]:
             if tag in CLOSES_SAME and stack[-1][0] == tag:
                 stack.pop()
             elements += 1
-            stack.append((tag, _element_evidence(tag, match[4], stack[-1][1]), elements))
+            _, around, _, doubt = stack[-1]
+            evidence, named = _element_evidence(tag, match[4], around, doubt >= 0)
+            if named:
+                doubts.append(doubt)
+                doubt = len(doubts) - 1
+            stack.append((tag, evidence, elements, doubt))
     add(page[reached:])
     end_block()
-    return blocks
+    return blocks, doubts
 
 
 def _block_evidence(text: str, evidence: float, linked: int) -> float:
@@ -169,22 +191,24 @@ def _block_evidence(text: str, evidence: float, linked: int) -> float:
     return evidence + min(words, 40) / 6 - 1.5 + sentences - 6 * linked / len(text)
 
 
-def minimum_cut(evidence: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
+def minimum_cut(evidence: list[float], edges: list[tuple[int, int, float]],
+                needs: Iterable[tuple[int, int, float]] = ()) -> list[bool]:
     """Label nodes True (content) or False at the least total cost.
 
     A node pays ``evidence`` if it is positive and the label False, or its
-    negative if the label is True; an edge pays its weight if its ends differ.
+    negative if the label is True; an edge pays its weight if its ends differ,
+    and one of ``needs`` only if its first end is True and its second False.
     Flow runs from positive to negative nodes; what positive nodes can
     still reach afterwards is content.
     """
     arcs: list[list[int]] = [[] for _ in evidence]
     heads: list[int] = []
     room: list[float] = []
-    for a, b, weight in edges:
+    for a, b, weight, back in chain(((*edge, edge[2]) for edge in edges), ((*need, 0.0) for need in needs)):
         arcs[a].append(len(heads))
         arcs[b].append(len(heads) + 1)
         heads += [b, a]
-        room += [weight, weight]
+        room += [weight, back]
     left = list(evidence)
     tiny = 1e-9
     while True:
@@ -231,19 +255,23 @@ def minimum_cut(evidence: list[float], edges: list[tuple[int, int, float]]) -> l
 
 def main_text(page: str | None) -> str:
     """The article of a page: its blocks in order, joined by line breaks; empty if there is none."""
-    blocks = text_blocks(page or "")
-    edges, last_of = [], {}
-    for at, (_, known, _, parent) in enumerate(blocks):
+    blocks, doubts = text_blocks(page or "")
+    edges, needs, last_of = [], [], {}
+    for at, (_, known, _, parent, doubt) in enumerate(blocks):
         # A menu or footer says nothing about the text next to it.
         if known <= -SURE:
             continue
-        if at and blocks[at - 1][1] > -SURE:
+        if doubt >= 0:
+            needs.append((at, len(blocks) + doubt, ALONE))
+        if at and blocks[at - 1][1] > -SURE and blocks[at - 1][4] == doubt:
             apart = abs(parent - blocks[at - 1][3])
             edges.append((at - 1, at, SMOOTH / (1 + min(apart, 8) / 4)))
         if last_of.get(parent, at - 1) != at - 1:
             edges.append((last_of[parent], at, SMOOTH / 2))
         last_of[parent] = at
-    content = minimum_cut([_block_evidence(text, known, linked) for text, known, linked, _ in blocks], edges)
+    needs += [(len(blocks) + inner, len(blocks) + outer, ALONE) for inner, outer in enumerate(doubts) if outer >= 0]
+    evidence = [_block_evidence(text, known, linked) for text, known, linked, *_ in blocks]
+    content = minimum_cut(evidence + [-NAMED_AROUND] * len(doubts), edges, needs)
     return "\n".join(block[0] for block, keep in zip(blocks, content) if keep)
 
 

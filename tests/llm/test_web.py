@@ -40,6 +40,26 @@ def test_only_hidden_elements_are_left_out(attributes, shown):
     assert pages.main_text(page.replace("body", "div")) == ("Text." if shown else "")
 
 
+@pytest.mark.parametrize("wrapper", ['id="page" class="site has-sidebar"', 'class="widget-area-left layout"'])
+def test_text_outweighs_the_name_of_a_wrapper(wrapper):
+    # Made up for the test.
+    menu = "<nav>Menu</nav><div class=share><a href=x>Share this</a></div>"
+    assert pages.main_text(f"<div {wrapper}>{menu}<article><p>Short.</p></article></div>") == "Short."
+    assert pages.main_text(f"<main><div {wrapper}>{menu}<article><p>Short.</p></article></div></main>") == "Short."
+    long = ["Title", *["This is a sentence of a long text that goes on and on. " * 5] * 5, "Short end."]
+    paragraphs = "".join(f"<p>{text}</p>" for text in long)
+    assert pages.main_text(f"<div {wrapper}>{menu}{paragraphs}</div>") == "\n".join(map(str.strip, long))
+
+
+def test_comments_stay_out_however_they_are_nested():
+    # Made up for the test.
+    comment = "<li class=comment><article class=comment-body><div class=comment-content><p>{}</p></div></article></li>"
+    text = "I liked this story a lot, and I will read it again with my friends. " * 4
+    comments = f"<div id=comments><ol class=comment-list>{comment.format(text) * 20}</ol></div>"
+    for article in ("<article><p>Text.</p></article>{}", "<main><p>Text.</p>{}</main>", "<article><p>Text.</p>{}</article>"):
+        assert pages.main_text(article.format(comments)) == "Text."
+
+
 @pytest.mark.parametrize("before", [
     "<head><meta charset=utf-8><title>T</title><body>", "<svg viewBox='0 0 1 1'/>", "<script src='a.js' />", "<iframe src=x />",
     "<video-player></video-player>", "<button-group>", "<title-bar/>", "<button>", "<video src=x>", "<button><button>no</button>",
@@ -66,6 +86,13 @@ def test_minimum_cut_is_the_cheapest_labelling():
                 + sum(w for a, b, w in edges if labels[a] != labels[b])
 
         assert cost(pages.minimum_cut(evidence, edges)) == pytest.approx(min(map(cost, product([True, False], repeat=n))))
+        needs = [(a, b, rng.uniform(0, 2)) for a in range(n) for b in range(n) if a != b and rng.random() < 0.3]
+
+        def cost_with_needs(labels):
+            return cost(labels) + sum(w for a, b, w in needs if labels[a] and not labels[b])
+
+        assert cost_with_needs(pages.minimum_cut(evidence, edges, needs)) == pytest.approx(
+            min(map(cost_with_needs, product([True, False], repeat=n))))
 
 
 def test_texts_of_a_table(spark):
