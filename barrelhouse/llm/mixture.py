@@ -9,9 +9,7 @@ slot takes its k-th block; when its line ends, it begins anew.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +19,6 @@ from pyspark.sql import functions as F
 from barrelhouse.llm.shingles import word_counts
 from barrelhouse.llm.storage import read_table, stored
 
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
 GOLDEN = 0.6180339887498949
 BLOCK_WORDS = 16_384
 #: Parts of a source's line whose word counts are summed on their own.
@@ -168,35 +165,20 @@ def words_taken(mix: DataFrame, id_column: str = "doc_id") -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` as often as the mix takes them, with all their columns.
+    """The rows of ``docs`` as often as the mix takes them, with all their columns, in the order of the mix's slots.
 
-    Each source's last document may be cut off after the last word taken; its
-    ``n_chars``, if there is such a column, is counted anew.
+    Documents stay whole. The one at the end of what a source gives is taken if
+    at least half of it belongs to the mix, so a source may miss its target by
+    half a document.
     """
     place = F.xxhash64(F.col("doc_id").cast("string"), "text")
-    taken = words_taken(mix_sources(docs)).where("taken > 0").groupBy("place").agg(
-        F.sum("taken").alias("taken"), F.first("size").alias("size"))
-    rows = docs.withColumn("_place", place).dropDuplicates(["_place"]).join(
-        taken.withColumnRenamed("place", "_place").withColumnsRenamed({"taken": "_taken", "size": "_size"}), "_place")
-    copies = F.array_repeat(F.col("_size"), F.floor(F.col("_taken") / F.col("_size")).cast("int"))
-    rest = F.col("_taken") % F.col("_size")
-    rows = rows.withColumn("_words", F.explode(F.when(rest > 0, F.array_append(copies, rest)).otherwise(copies)))
-    text, columns = docs.columns.index("text"), len(docs.columns)
-
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            short = np.flatnonzero(batch.column(columns).to_numpy() < batch.column(columns + 1).to_numpy())
-            batch, words = batch.select(range(columns)), batch.column(columns)
-            if len(short):
-                texts = batch.column(text).to_pylist()
-                for i in short.tolist():
-                    last = next(islice(WORD.finditer(texts[i]), words[i].as_py() - 1, None))
-                    texts[i] = texts[i][:last.end()]
-                batch = batch.set_column(text, "text", pa.array(texts, batch.column(text).type))
-            yield batch
-
-    mixed = rows.select(*docs.columns, "_words", "_size").mapInArrow(cut, docs.schema)
-    return mixed.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else mixed
+    # A document begins once in each pass; the slot of its first word is its place in the mix.
+    begins = F.sort_array(F.collect_list(F.when(F.col("from_word") == 0, F.col("slot"))))
+    copies = F.round(F.sum(F.col("to_word") - F.col("from_word")) / F.first("size")).cast("int")
+    taken = mix_sources(docs).where("slot is not null").groupBy(F.col("place").alias("_place")) \
+        .agg(F.slice(begins, F.lit(1), copies).alias("_slots"))
+    return docs.withColumn("_place", place).dropDuplicates(["_place"]).join(taken, "_place") \
+        .withColumn("_slot", F.explode("_slots")).orderBy("_slot", "_place").select(*docs.columns)
 
 
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,14 +46,25 @@ def test_slots_are_spread_evenly(corpus):
     assert abs(whole - half) < 0.03
 
 
-def test_mixed_documents_hold_the_words_taken(corpus):
+def test_mixed_documents_are_whole_and_near_their_targets(corpus):
     mixed = mixture.mixed_documents(corpus)
     assert mixed.schema == corpus.schema
-    taken = mixture.words_taken(mixture.mix_sources(corpus)).groupBy().sum("taken").first()[0]
-    assert sum(len(words(r["text"])) for r in mixed.collect()) == taken
+    rows, given = mixed.collect(), {tuple(r) for r in corpus.collect()}
+    assert {tuple(r) for r in rows} <= given
+    got, names = defaultdict(int), sorted({r[2] for r in given}, key=lambda s: (s is None, s))
+    for row in rows:
+        got[row["source"]] += len(words(row["text"]))
+    targets = {r["source_no"]: r["target"] for r in mixture.mix_sources(corpus).select("source_no", "target").distinct().collect()}
+    assert all(abs(got[name] - targets[i]) <= 451 for i, name in enumerate(names))
     assert mixture.mixed_documents(corpus.limit(0)).collect() == []
 
 
+def test_mixed_documents_follow_the_schedule(spark):
+    docs = spark.createDataFrame([(i, "word " * 16_384, "ab"[i % 2]) for i in range(40)], "doc_id bigint, text string, source string")
+    mix = mixture.mix_sources(docs).where("slot is not null").orderBy("slot").collect()
+    assert [r["doc_id"] for r in mixture.mixed_documents(docs).collect()] == [r["doc_id"] for r in mix]
+
+
 def test_template_groups_and_variables():
     automaton = licenses.compile_template("a [b [c]] d {2} e")
     for text, end in (("a d e", 3), ("a b d x e", 5), ("a b c d x y e z", 7), ("a c d e", -1), ("a d x y z e", -1), ("a", -1)):
