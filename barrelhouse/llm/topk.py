@@ -111,8 +111,8 @@ class BitSlicedBlock:
         return self.ids[rows[best]], scores[best]
 
 
-def _packed(vectors: DataFrame, rows: int, tasks: int) -> DataFrame:
-    """Blocks of at most ``rows`` quantised vectors of one length: (block_no, dims, ids, components)."""
+def _packed(vectors: DataFrame, rows: int, tasks: int, *others: str) -> DataFrame:
+    """Blocks of at most ``rows`` quantised vectors of one length: (dims, ids, components, and ``others``, bigint columns)."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[int, list[pa.RecordBatch]] = {}
 
@@ -120,8 +120,9 @@ def _packed(vectors: DataFrame, rows: int, tasks: int) -> DataFrame:
             table = pa.Table.from_batches(waiting.pop(dims))
             ids = table["id"].combine_chunks().fill_null(_NO_ID).to_numpy()
             values = as_matrix(table["vector"], dims).astype(np.int64)
-            return pa.RecordBatch.from_arrays([pa.array([dims], pa.int32()), pa.array([ids.tobytes()]), pa.array([values.tobytes()])],
-                                              names=["dims", "ids", "components"])
+            packed = [ids, values, *(table[name].combine_chunks().to_numpy() for name in others)]
+            return pa.RecordBatch.from_arrays([pa.array([dims], pa.int32()), *(pa.array([p.tobytes()]) for p in packed)],
+                                              names=["dims", "ids", "components", *others])
 
         for batch in batches:
             lengths = batch.column(2).to_numpy()
@@ -136,8 +137,8 @@ def _packed(vectors: DataFrame, rows: int, tasks: int) -> DataFrame:
         for dims in list(waiting):
             yield flush(dims)
 
-    return vectors.select("id", "vector", F.size("vector").alias("dims")).repartition(tasks) \
-        .mapInArrow(run, "dims int, ids binary, components binary")
+    return vectors.select("id", "vector", F.size("vector").alias("dims"), *others).repartition(tasks) \
+        .mapInArrow(run, ", ".join(["dims int, ids binary, components binary", *(f"{name} binary" for name in others)]))
 
 
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024,
@@ -159,9 +160,11 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10, scal
     rows = stored(quantised(vectors), "vectors")
     index = _packed(rows, BLOCK_ROWS, max(1, -(-rows.count() // BLOCK_ROWS)))
     index = stored(index.withColumn("block_no", F.monotonically_increasing_id()), "index")
-    asked = quantised(queries).where("id is not null").distinct()
-    asked = _packed(asked, QUERY_BLOCK, max(1, -(-asked.count() // QUERY_BLOCK))) \
-        .select("dims", F.col("ids").alias("query_ids"), F.col("components").alias("query_components"))
+    # The number tells different vectors of one query id apart in all blocks of the index.
+    asked = quantised(queries).where("id is not null").distinct().withColumn("query_no", F.monotonically_increasing_id())
+    asked = stored(asked, "queries")
+    asked = _packed(asked, QUERY_BLOCK, max(1, -(-asked.count() // QUERY_BLOCK)), "query_no") \
+        .select("dims", F.col("ids").alias("query_ids"), F.col("components").alias("query_components"), "query_no")
     # Every block of queries is sent to every block of the index.
     blocks = index.groupBy("dims").agg(F.collect_list("block_no").alias("blocks"))
     asked = asked.join(F.broadcast(blocks), "dims").withColumn("block_no", F.explode("blocks")).drop("blocks", "dims")
@@ -171,8 +174,8 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10, scal
         for batch in batches:
             for row in range(len(batch)):
                 dims = batch.column(1)[row].as_py()
-                ids, values, query_ids, queries = (
-                    np.frombuffer(batch.column(c)[row].as_buffer(), dtype=np.int64) for c in range(2, 6))
+                ids, values, query_ids, queries, numbers = (
+                    np.frombuffer(batch.column(c)[row].as_buffer(), dtype=np.int64) for c in range(2, 7))
                 if batch.column(0)[row].as_py() != number:
                     number = batch.column(0)[row].as_py()
                     block = BitSlicedBlock(ids.copy(), values.reshape(-1, dims).copy())
@@ -180,13 +183,13 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10, scal
                 counts = [len(near) for near, _ in found]
                 near = np.concatenate([near for near, _ in found])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(query_ids, counts)), pa.array(np.repeat(np.arange(len(found)), counts)),
+                    [pa.array(np.repeat(query_ids, counts)), pa.array(np.repeat(numbers, counts)),
                      pa.array(near, mask=near == _NO_ID), pa.array(np.concatenate([s for _, s in found]))],
-                    names=["query_id", "copy", "id", "score"])
+                    names=["query_id", "query_no", "id", "score"])
 
-    near = index.join(asked, "block_no").select("block_no", "dims", "ids", "components", "query_ids", "query_components") \
-        .mapInArrow(search, "query_id bigint, copy bigint, id bigint, score bigint")
-    order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("id").asc_nulls_last())
+    near = index.join(asked, "block_no").select("block_no", "dims", "ids", "components", "query_ids", "query_components", "query_no") \
+        .mapInArrow(search, "query_id bigint, query_no bigint, id bigint, score bigint")
+    order = Window.partitionBy("query_id", "query_no").orderBy(F.col("score").desc(), F.col("id").asc_nulls_last())
     return near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \
         .select("query_id", "rank", F.col("id").alias(id_column), "score")
 

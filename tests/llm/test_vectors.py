@@ -73,6 +73,14 @@ def test_top_scores_equal_scoring_all(spark, rows, monkeypatch):
     assert Counter(tuple(r) for r in found) == Counter(want)
 
 
+def test_each_vector_of_a_repeated_query_id_is_answered(spark, monkeypatch):
+    monkeypatch.setattr(topk, "BLOCK_ROWS", 30)
+    vectors = table(spark, [(i, [float(i), float(-i)], 0) for i in range(100)])
+    queries = table(spark, [(500, [1.0, 0.0], 0), (500, [0.0, 1.0], 0), (500, [0.0, 1.0], 0)])
+    found = topk.top_inner_products(vectors, queries, k=3).collect()
+    assert sorted((r["rank"], r["vec_id"]) for r in found) == [(1, 0), (1, 99), (2, 1), (2, 98), (3, 2), (3, 97)]
+
+
 def test_many_ties_go_to_smaller_ids(spark):
     same = [(i, [1.0, -1.0], 0) for i in range(200)]
     found = topk.top_inner_products(table(spark, same), table(spark, same[3:4]), k=4).collect()
