@@ -35,7 +35,8 @@ def _seeds(n: int, start: int) -> np.ndarray:
         return mix(np.arange(start, start + n, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
-_BYTE = _seeds(256, 1)
+_CASED = _seeds(256, 1)
+_BYTE = _CASED.copy()
 _BYTE[65:91] = _BYTE[97:123]
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[list(SPACES)] = True
@@ -73,9 +74,16 @@ def text_blocks(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.nd
         first += len(chunk)
 
 
-def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def byte_set(chars: bytes) -> np.ndarray:
+    """A table over all 256 bytes that is true for ``chars``."""
+    table = np.zeros(256, dtype=bool)
+    table[list(chars)] = True
+    return table
+
+
+def _word_starts(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = _SPACE) -> np.ndarray:
     """Positions where a word begins; no word reaches from one row into the next."""
-    inside = ~_SPACE[data]
+    inside = ~apart[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     firsts = offsets[:-1][offsets[:-1] < len(data)]
@@ -83,12 +91,16 @@ def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of a block, and for each row the index of its first word (one more at the end)."""
+def hashed_words(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = _SPACE, fold: bool = True,
+                 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first byte and end of every word of a block.
+
+    ``apart`` marks the bytes between words; ``fold`` makes A-Z compare as a-z.
+    """
     if not len(data):
-        return np.zeros(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64)
-    starts = _word_starts(data, offsets)
-    inside = ~_SPACE[data]
+        return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    starts = _word_starts(data, offsets, apart)
+    inside = ~apart[data]
     stops = inside.copy()
     stops[:-1] &= ~inside[1:]
     lasts = offsets[1:][offsets[1:] > 0] - 1
@@ -97,21 +109,32 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     up, down = _power_table(len(data) + 1)
     sums = np.empty(len(data) + 1, dtype=np.uint64)
     sums[0] = 0
-    np.cumsum(_BYTE[data] * up[:len(data)], out=sums[1:])
-    words = mix((sums[ends] - sums[starts]) * down[starts])
+    np.cumsum((_BYTE if fold else _CASED)[data] * up[:len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts]), starts, ends
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a block, and for each row the index of its first word (one more at the end)."""
+    words, starts, _ = hashed_words(data, offsets)
     return words, np.searchsorted(starts, offsets)
 
 
+def run_hashes(words: np.ndarray, width: int, seed: int = 1000) -> np.ndarray:
+    """Hashes of all runs of ``width`` consecutive words, across rows too."""
+    factors = _seeds(width, seed) | np.uint64(1)
+    n = max(len(words) - width + 1, 0)
+    runs = np.zeros(n, dtype=np.uint64)
+    for k in range(width):
+        runs += words[k:k + n] * factors[k]
+    return mix(runs)
+
+
 def shingle_sets(column: pa.Array | pa.ChunkedArray, width: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each row, in row order."""
     factors = _seeds(width, 1000) | np.uint64(1)
     for _, data, offsets in text_blocks(column):
         words, first = word_hashes(data, offsets)
-        n = max(len(words) - width + 1, 0)
-        runs = np.zeros(n, dtype=np.uint64)
-        for k in range(width):
-            runs += words[k:k + n] * factors[k]
-        runs = mix(runs)
+        runs = run_hashes(words, width)
         for start, end in zip(first[:-1].tolist(), first[1:].tolist()):
             if end - start >= width:
                 own = np.sort(runs[start:end - width + 1])
