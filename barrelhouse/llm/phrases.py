@@ -28,9 +28,9 @@ from barrelhouse.llm.storage import read_table, stored
 BREAKS = byte_set(b".,;:!?\n\x0b\x0c\r")
 APART = BREAKS | byte_set(b" \t")
 #: Phrases, repeats counted, that one partition holds on average.
-PARTITION_PHRASES = 1 << 22
+PARTITION_PHRASES = 1 << 21
 #: Blocks of about 1 MB whose phrases are counted together.
-BLOCKS = 8
+BLOCKS = 4
 
 
 class FrequentItems:
