@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from barrelhouse.functions.parse import fitting
 from barrelhouse.functions.text import ColumnOrName, _col
 
 PRICE_TYPE = "decimal(12,4)"
@@ -31,21 +32,22 @@ def line_amount(quantity: ColumnOrName, price: ColumnOrName) -> Column:
 
 def litres(units: ColumnOrName, capacity: ColumnOrName) -> Column:
     """Units times capacity in litres, rounded to 3 places."""
-    return F.round(_col(units).cast("decimal(10,0)") * _col(capacity).cast(CAPACITY_TYPE), 3).cast(LITRES_TYPE)
+    amount = F.round(_col(units).cast("decimal(10,0)") * _col(capacity).cast(CAPACITY_TYPE), 3)
+    return fitting(amount, LITRES_TYPE, "litres")
 
 
 def money(c: ColumnOrName) -> Column:
     """Round to cents and store as ``decimal(12,2)``."""
-    return F.round(_col(c), 2).cast(MONEY_TYPE)
+    return fitting(F.round(_col(c), 2), MONEY_TYPE, "amount")
 
 
 def discount_amount(gross: ColumnOrName, pct: ColumnOrName) -> Column:
     """round(gross x pct / 100, 2)."""
     g = _col(gross).cast(GROSS_TYPE)
-    return F.round(g * _col(pct).cast(PCT_TYPE) * _hundredth(), 2).cast(MONEY_TYPE)
+    return fitting(F.round(g * _col(pct).cast(PCT_TYPE) * _hundredth(), 2), MONEY_TYPE, "discount")
 
 
 def net_amount(gross: ColumnOrName, pct: ColumnOrName) -> Column:
     """round(gross - gross x pct / 100, 2), rounded on its own so discount + net may differ from gross by a cent."""
     g = _col(gross).cast(GROSS_TYPE)
-    return F.round(g - g * _col(pct).cast(PCT_TYPE) * _hundredth(), 2).cast(MONEY_TYPE)
+    return fitting(F.round(g - g * _col(pct).cast(PCT_TYPE) * _hundredth(), 2), MONEY_TYPE, "net amount")

@@ -29,6 +29,13 @@ def fail_unless_parsed(parsed: Column, raw: Column, what: str) -> Column:
     return F.when(raw.isNotNull() & parsed.isNull(), F.raise_error(message)).otherwise(parsed)
 
 
+def fitting(value: Column, kind: str, what: str) -> Column:
+    """``value`` in another type; one that the type cannot hold unchanged fails the job."""
+    cast = value.try_cast(kind)
+    message = F.concat(F.lit(f"{what} does not fit {kind}: '"), value.cast("string"), F.lit("'"))
+    return F.when(value.isNotNull() & (cast.isNull() | (cast != value)), F.raise_error(message)).otherwise(cast)
+
+
 def reading_all(df: DataFrame, *columns: str) -> DataFrame:
     """All rows of ``df``, with the strictly parsed ``columns`` read in every one of them.
 
@@ -37,7 +44,7 @@ def reading_all(df: DataFrame, *columns: str) -> DataFrame:
     row. This condition is true for any row but needs every value, and as it is
     non-deterministic no later filter is moved in front of it.
     """
-    return df.where(F.pmod(F.xxhash64(*columns, F.monotonically_increasing_id()), F.lit(2)) < 2)
+    return df.where(F.pmod(F.xxhash64(*columns, F.rand()), F.lit(2)) < 2)
 
 
 def try_int(c: ColumnOrName) -> Column:

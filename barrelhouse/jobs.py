@@ -243,7 +243,7 @@ def discount_summary_by_year(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = _raw(spark, raw_dir)
     stages = wh.pricing_stages(raw)
     dim = wh.dimension_tables(raw)
-    fact = wh.fact_tables(stages, dim, raw)["fact_sales"]
+    fact = wh.fact_tables(stages, dim, raw)["fact_sales"].withColumn("invoice_id", F.rtrim("invoice_id"))
     return reports.discount_summary_by_year(reports.invoice_level_sales(fact), stages.best_discount)
 
 
@@ -269,8 +269,8 @@ def stock_by_category_yearly(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def stock_sliced_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Monthly closing stock of canned cola and soda in 2003 and 2004, as the dashboard's slicer shows it."""
-    sliced = reports.slice_stock(_stock(spark, raw_dir), years=(2003, 2004), containers=("Can",), categories=("Cola", "Soda"))
+    """Monthly closing stock of bottled cola and beer in 2003 and 2004, as the dashboard's slicer shows it."""
+    sliced = reports.slice_stock(_stock(spark, raw_dir), years=(2003, 2004), containers=("Bottle",), categories=("Cola", "Beer"))
     return reports.stock_by_category(sliced, "month")
 
 

@@ -102,7 +102,7 @@ def date_dimension(spark: SparkSession, holiday_sheet: DataFrame,
 def product_attributes(detail: F.Column, package: F.Column) -> dict[str, F.Column]:
     """Category, presentation, container, diet flag and capacity from description and package."""
     presentation = classify(package, [(p, label) for p, label, _ in rules.PRESENTATION_RULES],
-                            clean_text(package, 50))
+                            F.coalesce(clean_text(package, 50), F.lit(rules.PRESENTATION_UNSPECIFIED)))
     capacity = classify(package, [(p, litres) for p, _, litres in rules.PRESENTATION_RULES],
                         rules.UNKNOWN_CAPACITY)
     diet = None

@@ -104,7 +104,11 @@ def typed_stock_rows(stock_moves: DataFrame) -> DataFrame:
 
 def inventory_fact_rows(stock_moves: DataFrame, product_dim: DataFrame) -> DataFrame:
     """Closing stock per catalogued product and day; unknown products dropped, repeats kept."""
-    typed = typed_stock_rows(stock_moves)
+    return stock_of_products(typed_stock_rows(stock_moves), product_dim)
+
+
+def stock_of_products(typed: DataFrame, product_dim: DataFrame) -> DataFrame:
+    """Typed stock rows of the given products, under their keys."""
     joined = lookup(typed, product_dim, business_key(typed["product_id"]),
                     business_key(product_dim["product_id"]), ["product_key"], required=True)
     return joined.select(date_key("stock_date").alias("date_key"), "product_key", "stock")

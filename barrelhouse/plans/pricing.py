@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barrelhouse.functions import business_key, line_amount, reading_all, strict_date_prefix, strict_decimal
+from barrelhouse.functions import business_key, fitting, line_amount, reading_all, strict_date_prefix, strict_decimal
 from barrelhouse.functions.money import GROSS_TYPE, PCT_TYPE, PRICE_TYPE
 from barrelhouse.operators import asof_join, best_rule_by_day, rule_join, validity_intervals
 
@@ -77,7 +77,7 @@ def priced_lines(lines: DataFrame, price_history: DataFrame) -> DataFrame:
 def invoice_summary(priced: DataFrame) -> DataFrame:
     """Per invoice: gross (exact sum of line amounts), its distinct sale dates and its priced line count."""
     return (priced.groupBy(invoice_ref().alias("billing_id"))
-            .agg(F.sum("line_amount").cast(GROSS_TYPE).alias("gross"),
+            .agg(fitting(F.sum("line_amount"), GROSS_TYPE, "invoice gross").alias("gross"),
                  F.collect_set("sale_date").alias("sale_dates"),
                  F.count(F.lit(1)).alias("lines")))
 

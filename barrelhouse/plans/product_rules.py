@@ -18,7 +18,8 @@ CATEGORY_RULES = [
 CATEGORY_OTHER = "Other"
 
 # Presentation and capacity in litres from the package text. A package that
-# matches none keeps its own trimmed text as presentation and holds 0 litres.
+# matches none keeps its own trimmed text as presentation and holds 0 litres;
+# a missing one gets the fallback label.
 PRESENTATION_RULES = [
     (["%1%L%"], "Bottle 1L", "1.000"),
     (["%2%L%"], "Bottle 2L", "2.000"),
@@ -27,6 +28,7 @@ PRESENTATION_RULES = [
     (["%500%cm3%", "%500%cc%"], "Can 500cm3", "0.500"),
 ]
 UNKNOWN_CAPACITY = "0.000"
+PRESENTATION_UNSPECIFIED = "Unspecified"
 
 # Container from the package text, with the fallback label.
 CONTAINER_RULES = [

@@ -224,8 +224,11 @@ def net_sales_by_year(invoices: DataFrame) -> DataFrame:
 
 
 def discount_summary_by_year(invoices: DataFrame, best: DataFrame) -> DataFrame:
-    """Invoices and money per year and best discount percentage (0 when none applied)."""
-    joined = invoices.join(best, F.rtrim(invoices["invoice_id"]) == best["billing_id"], "left")
+    """Invoices and money per year and best discount percentage (0 when none applied).
+
+    ``invoices`` are numbered without trailing spaces, as in ``best``.
+    """
+    joined = invoices.join(best, invoices["invoice_id"] == best["billing_id"], "left")
     return (joined.withColumn("year", year_of("first_date_key"))
             .withColumn("pct", F.coalesce(F.col("pct"), F.lit(0)).cast("decimal(5,2)"))
             .groupBy("year", "pct")

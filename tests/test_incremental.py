@@ -50,4 +50,4 @@ def test_new_members_leave_stored_keys_alone(spark, smoke_dir):
 
 def test_stock_slicer_keeps_only_its_categories(spark, smoke_dir):
     rows = jobs.stock_sliced_by_category(spark, smoke_dir).collect()
-    assert {r["category"] for r in rows} <= {"Cola", "Soda"} and {r["year"] for r in rows} <= {2003, 2004}
+    assert {r["category"] for r in rows} <= {"Cola", "Beer"} and {r["year"] for r in rows} <= {2003, 2004}

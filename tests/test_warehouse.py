@@ -1,6 +1,4 @@
 """Full build: constraints, repeatability and publishing only complete builds."""
-import os
-
 import pytest
 
 from barrelhouse.plans import warehouse as wh
@@ -37,10 +35,13 @@ def test_second_build_gives_same_rows(spark, built, smoke_dir):
     assert bag(first.fact_sales, ("sales_key",)) == bag(second.fact_sales, ("sales_key",))
 
 
-def test_failed_build_keeps_previous_tables(spark, built, data_root):
+def test_failed_build_keeps_previous_tables(spark, built, smoke_dir):
     root, counts = built
+    raw = load_raw_tables(spark, smoke_dir)
+    # A made-up product without a description, which the product table requires.
+    nameless = spark.createDataFrame([("AAA1", None, "1 L", "b")], raw.product_catalog.schema)
     with pytest.raises(wh.ConstraintViolation):
-        wh.build_warehouse(load_raw_tables(spark, os.path.join(data_root, "odd")), root, register=False)
+        wh.build_warehouse(raw.replace(product_catalog=raw.product_catalog.unionByName(nameless)), root, register=False)
     assert wh.read_published(spark, root).fact_sales.count() == counts["fact_sales"]
 
 
