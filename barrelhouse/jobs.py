@@ -1,72 +1,82 @@
 """Named jobs, one function per job, each taking ``(spark, raw_dir)``.
 
 ``raw_dir`` is a folder holding the raw extracts as ``<name>.parquet``. Jobs
-that store tables write them under a fresh folder inside the session's shared
-checkpoint folder (``spark.checkpoint.dir``) and return what they stored, read
-back. Report jobs compose the whole warehouse lazily from the raw extracts
+that store tables keep them in one warehouse per source folder, inside the
+session's shared checkpoint folder (``spark.checkpoint.dir``), where a later run
+replaces them, and return what they stored, read back. Report jobs compose the whole warehouse lazily from the raw extracts
 and return one plan.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barrelhouse.plans import dimensions as dims
-from barrelhouse.plans import checks, facts, prices, pricing, reports, staging
+from barrelhouse.plans import (
+    baskets, checks, customers, discounts, facts, prices, pricing, reconciliation, reports, staging)
 from barrelhouse.plans import warehouse as wh
-from barrelhouse.session import new_work_dir
+from barrelhouse.plans.tables import with_key_month, with_month
+from barrelhouse.session import checkpoint_dir, new_work_dir
 from barrelhouse.sources.raw import load_raw_tables
-from barrelhouse.sources.sinks import refresh_stage
+from barrelhouse.sources.store import SPLIT, TableStore
 
 
 def _raw(spark: SparkSession, raw_dir: str):
     return load_raw_tables(spark, raw_dir)
 
 
-def _store(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    return refresh_stage(df, f"{new_work_dir(spark, name)}/{name}")
+def _warehouse(spark: SparkSession, raw_dir: str) -> TableStore:
+    """The stored warehouse of a source folder; every job that stores a table replaces the earlier one there."""
+    name = hashlib.sha256(raw_dir.rstrip("/").encode()).hexdigest()[:16]
+    return wh.open_warehouse(spark, f"{checkpoint_dir(spark).rstrip('/')}/warehouse-{name}")
+
+
+def _store(spark: SparkSession, raw_dir: str, table: str, df: DataFrame) -> DataFrame:
+    store = _warehouse(spark, raw_dir)
+    stored = store.replace(table, df)
+    store.publish()
+    return stored
 
 
 # --------------------------------------------------------------------------- landing and dimensions
 
 def stage_sales_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = _raw(spark, raw_dir)
-    return _store(spark, staging.stage_sales_lines(raw.legacy_invoice_lines, raw.current_invoice_lines),
-                  "stg_sales_lines")
+    return _store(spark, raw_dir, "stage_sales_lines",
+                  staging.stage_sales_lines(raw.legacy_invoice_lines, raw.current_invoice_lines))
 
 
 def geography_dimension(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Both geography roles are written from one stored copy; returns the rows under ``geo_key``."""
-    raw = _raw(spark, raw_dir)
-    base = new_work_dir(spark, "geography")
-    customer_geo = refresh_stage(
-        dims.role_playing(dims.geography_dimension(raw.geo_places), "geo_key", "customer_geo_key"),
-        f"{base}/dim_customer_geo")
-    refresh_stage(customer_geo.withColumnRenamed("customer_geo_key", "sale_geo_key"), f"{base}/dim_sale_geo")
-    return customer_geo.withColumnRenamed("customer_geo_key", "geo_key")
+    store = _warehouse(spark, raw_dir)
+    stored = wh.write_geography(_raw(spark, raw_dir).geo_places, store)
+    store.publish()
+    return stored["dim_customer_geo"].withColumnRenamed("customer_geo_key", "geo_key")
 
 
 def date_dimension(spark: SparkSession, raw_dir: str) -> DataFrame:
-    raw = _raw(spark, raw_dir)
-    return _store(spark, dims.date_dimension(spark, raw.holiday_sheet), "dim_date")
+    return _store(spark, raw_dir, "dim_date", dims.date_dimension(spark, _raw(spark, raw_dir).holiday_sheet))
 
 
 def product_dimension(spark: SparkSession, raw_dir: str) -> DataFrame:
-    raw = _raw(spark, raw_dir)
-    return _store(spark, dims.product_dimension(raw.product_catalog), "dim_product")
+    return _store(spark, raw_dir, "dim_product", dims.product_dimension(_raw(spark, raw_dir).product_catalog))
 
 
 def employee_dimension(spark: SparkSession, raw_dir: str) -> DataFrame:
-    raw = _raw(spark, raw_dir)
-    return _store(spark, dims.employee_dimension(raw.employee_sheet), "dim_employee")
+    return _store(spark, raw_dir, "dim_employee", dims.employee_dimension(_raw(spark, raw_dir).employee_sheet))
 
 
 def customer_dimension(spark: SparkSession, raw_dir: str) -> DataFrame:
-    raw = _raw(spark, raw_dir)
-    geo = dims.geography_dimension(raw.geo_places)
-    return _store(spark, dims.customer_dimension(raw.retail_customers, raw.wholesale_customers, geo),
-                  "dim_customer")
+    """Stored together with the geography tables its places are in."""
+    raw, store = _raw(spark, raw_dir), _warehouse(spark, raw_dir)
+    geo = wh.write_geography(raw.geo_places, store)
+    stored = wh.write_customers(raw, store, geo["dim_customer_geo"])
+    wh.assert_constraints({**geo, "dim_customer": stored}, ["dim_customer"], "fk_")
+    store.publish()
+    return stored
 
 
 def unified_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -83,17 +93,17 @@ def typed_stock_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def priced_sales_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = _raw(spark, raw_dir)
-    return _store(spark, wh.pricing_stages(raw).priced_lines, "stg_priced_lines")
+    return _store(spark, raw_dir, "stage_priced_lines", wh.pricing_stages(raw).priced_lines)
 
 
 def invoice_gross_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = _raw(spark, raw_dir)
-    return _store(spark, wh.pricing_stages(raw).invoice_totals, "stg_invoice_totals")
+    return _store(spark, raw_dir, "stage_invoices", wh.pricing_stages(raw).invoice_summary).select("billing_id", "gross")
 
 
 def best_invoice_discount(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = _raw(spark, raw_dir)
-    return _store(spark, wh.pricing_stages(raw).best_discount, "stg_best_discount")
+    return _store(spark, raw_dir, "stage_best_discount", wh.pricing_stages(raw).best_discount)
 
 
 def discount_rule_matches(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -104,11 +114,11 @@ def discount_rule_matches(spark: SparkSession, raw_dir: str) -> DataFrame:
 def staging_row_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Row counts of the three stored pricing stages, the load's manual check."""
     raw = _raw(spark, raw_dir)
-    base = new_work_dir(spark, "pricing-stages")
-    stages = wh.pricing_stages(raw)
-    priced = refresh_stage(stages.priced_lines, f"{base}/priced_lines")
-    summary = refresh_stage(pricing.invoice_summary(priced), f"{base}/invoice_totals")
-    best = refresh_stage(pricing.best_discount(summary, raw.discount_rules), f"{base}/best_discount")
+    store = _warehouse(spark, raw_dir)
+    priced = store.replace("stage_priced_lines", wh.pricing_stages(raw).priced_lines)
+    summary = store.replace("stage_invoices", pricing.invoice_summary(priced))
+    best = store.replace("stage_best_discount", pricing.best_discount(summary, raw.discount_rules))
+    store.publish()
     parts = [df.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(F.lit(name).alias("stage"), "row_count")
              for name, df in (("priced_lines", priced), ("invoice_totals", summary), ("best_discount", best))]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
@@ -117,24 +127,41 @@ def staging_row_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- facts and build
 
 def sales_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
-    raw = _raw(spark, raw_dir)
-    return wh.warehouse_tables(raw).fact_sales
+    """The sales fact, published with the dimensions it refers to once its keys and required columns are checked."""
+    raw, store = _raw(spark, raw_dir), _warehouse(spark, raw_dir)
+    dim = wh.write_dimensions(raw, store)
+    fact = store.replace("fact_sales", with_key_month(wh.sales_fact(wh.pricing_stages(raw), dim)))
+    wh.assert_constraints({**dim, "fact_sales": fact}, ["fact_sales"])
+    store.publish()
+    return fact.drop(*SPLIT)
 
 
 def inventory_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
-    raw = _raw(spark, raw_dir)
-    return facts.inventory_fact(raw.stock_moves, dims.product_dimension(raw.product_catalog))
+    """The inventory fact, published with the calendar and products it refers to once its keys are checked."""
+    raw, store = _raw(spark, raw_dir), _warehouse(spark, raw_dir)
+    dim = {"dim_date": store.replace("dim_date", dims.date_dimension(spark, raw.holiday_sheet)),
+           "dim_product": store.replace("dim_product", dims.product_dimension(raw.product_catalog))}
+    fact = store.replace("fact_inventory", facts.inventory_fact(raw.stock_moves, dim["dim_product"]))
+    wh.assert_constraints({**dim, "fact_inventory": fact}, ["fact_inventory"])
+    store.publish()
+    return fact
 
 
 def warehouse_build(spark: SparkSession, raw_dir: str) -> DataFrame:
-    raw = _raw(spark, raw_dir)
-    return wh.build_warehouse(raw, new_work_dir(spark, "warehouse"))
+    return wh.build_warehouse(_raw(spark, raw_dir), _warehouse(spark, raw_dir).root)
 
 
 def warehouse_constraint_check(spark: SparkSession, raw_dir: str) -> DataFrame:
-    raw = _raw(spark, raw_dir)
-    tables, _ = wh.write_warehouse(raw, new_work_dir(spark, "warehouse-check"))
-    return wh.constraint_violations(tables)
+    """Violations in tables written for the check alone; the published ones stay."""
+    return wh.constraint_violations(wh.write_warehouse(_raw(spark, raw_dir), _warehouse(spark, raw_dir)))
+
+
+def typed_warehouse_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Store the eight tables in their declared types, the sales fact by month, and report every column."""
+    store = _warehouse(spark, raw_dir)
+    tables = wh.write_warehouse(_raw(spark, raw_dir), store)
+    store.publish()
+    return wh.stored_columns(tables)
 
 
 # --------------------------------------------------------------------------- reports
@@ -169,6 +196,48 @@ def container_mix_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.container_mix_monthly(_enriched(spark, raw_dir, "product"))
 
 
+def dashboard_sales_cube(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The stored table that answers the dashboard's sales visuals."""
+    return _store(spark, raw_dir, "sales_cube", reports.sales_cube(_enriched(spark, raw_dir, "product", "customer", "region")))
+
+
+def products_bought_together(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return baskets.products_bought_together(_enriched(spark, raw_dir, "product"))
+
+
+def customer_retention_cohorts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return customers.customer_retention_cohorts(_enriched(spark, raw_dir, "customer"))
+
+
+def customer_place_suggestions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = _raw(spark, raw_dir)
+    return customers.customer_place_suggestions(raw.retail_customers, raw.wholesale_customers, wh.report_tables(raw))
+
+
+def customer_value_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = _raw(spark, raw_dir)
+    stages = wh.pricing_stages(raw)
+    return customers.customer_value_scores(stages.priced_lines, stages.best_discount, wh.dimension_tables(raw)["dim_customer"])
+
+
+def invoices_spanning_days(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = _raw(spark, raw_dir)
+    return discounts.invoices_spanning_days(wh.pricing_stages(raw).priced_lines, raw.discount_rules)
+
+
+def product_net_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Net sales per product and month; the lines with their discounts are stored by month."""
+    stages, store = wh.pricing_stages(_raw(spark, raw_dir)), _warehouse(spark, raw_dir)
+    lines = store.replace("line_sales", with_month(discounts.discounted_lines(stages.priced_lines, stages.best_discount)))
+    store.publish()
+    return discounts.product_net_sales(lines)
+
+
+def discount_rule_impact(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = _raw(spark, raw_dir)
+    return discounts.discount_rule_impact(wh.pricing_stages(raw).invoice_summary, raw.discount_rules)
+
+
 def category_litres_by_region_year(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.category_litres_by_region_year(_enriched(spark, raw_dir, "product", "region"))
 
@@ -290,8 +359,26 @@ def unpriced_lines_share(spark: SparkSession, raw_dir: str) -> DataFrame:
     return checks.unpriced_lines_share(lines, raw.price_history)
 
 
+def unpriced_lines_by_product_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = _raw(spark, raw_dir)
+    lines = staging.typed_sales_lines(raw.legacy_invoice_lines, raw.current_invoice_lines)
+    return reconciliation.unpriced_lines_by_product_month(lines, raw.price_history)
+
+
+def sales_load_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = _raw(spark, raw_dir)
+    dim = wh.dimension_tables(raw)
+    return reconciliation.sales_load_reconciliation(raw, dim, wh.customer_sale_geography(dim))
+
+
+def unmatched_business_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = _raw(spark, raw_dir)
+    lines = staging.typed_sales_lines(raw.legacy_invoice_lines, raw.current_invoice_lines)
+    return reconciliation.unmatched_business_keys(lines, wh.dimension_tables(raw))
+
+
 def unresolved_customer_geography(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return checks.unresolved_customer_geography(wh.warehouse_tables(_raw(spark, raw_dir)))
+    return checks.unresolved_customer_geography(wh.report_tables(_raw(spark, raw_dir)))
 
 
 def raw_value_validation(spark: SparkSession, raw_dir: str) -> DataFrame:

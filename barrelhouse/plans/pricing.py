@@ -98,7 +98,7 @@ def typed_rules(discount_rules: DataFrame) -> DataFrame:
         strict_decimal("discount_pct", 5, 2, what="discount_pct").alias("discount_pct")), *RULE_COLUMNS)
 
 
-def _rule_matches(summary: DataFrame, rules: DataFrame) -> DataFrame:
+def matching_rules(summary: DataFrame, rules: DataFrame) -> DataFrame:
     """(invoice, distinct rule) pairs where the rule applies, with the rule's copy count."""
     distinct_rules = typed_rules(rules).groupBy(*RULE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     invoice_dates = summary.select("billing_id", "gross", F.explode("sale_dates").alias("sale_date"))
@@ -108,9 +108,9 @@ def _rule_matches(summary: DataFrame, rules: DataFrame) -> DataFrame:
             .dropDuplicates(["billing_id", *RULE_COLUMNS]))
 
 
-def discount_rule_matches(summary: DataFrame, rules: DataFrame) -> DataFrame:
+def discountmatching_rules(summary: DataFrame, rules: DataFrame) -> DataFrame:
     """Every (invoice, rule row) where the rule applies; a rule row listed twice gives two rows."""
-    return (_rule_matches(summary, rules)
+    return (matching_rules(summary, rules)
             .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
             .select("billing_id", "gross", *RULE_COLUMNS))
 
@@ -118,11 +118,16 @@ def discount_rule_matches(summary: DataFrame, rules: DataFrame) -> DataFrame:
 def best_discount(summary: DataFrame, rules: DataFrame) -> DataFrame:
     """Highest applying discount percentage per invoice; invoices without one are absent."""
     dated = summary.select("billing_id", "gross", F.explode("sale_dates").alias("sale_date"))
+    return day_discounts(dated, rules).groupBy("billing_id").agg(F.max("pct").alias("pct"))
+
+
+def day_discounts(dated: DataFrame, rules: DataFrame) -> DataFrame:
+    """(billing_id, sale_date, pct): the highest percentage that an invoice's gross earns on each of its days, if any."""
     best = best_rule_by_day(typed_rules(rules), dated, "sale_date", "valid_from", "valid_to",
                             "min_invoice_amount", "discount_pct")
     applies = ((dated["sale_date"] == best["rule_day"]) & (dated["gross"] >= best["amount_from"])
                & (best["amount_to"].isNull() | (dated["gross"] < best["amount_to"])))
-    return dated.join(best, applies).groupBy("billing_id").agg(F.max("value").cast(PCT_TYPE).alias("pct"))
+    return dated.join(best, applies).select("billing_id", "sale_date", F.col("value").cast(PCT_TYPE).alias("pct"))
 
 
 def invoice_amounts(summary: DataFrame, best: DataFrame) -> DataFrame:

@@ -60,7 +60,8 @@ def enriched_sales(wh: Warehouse, product: bool = True, customer: bool = True,
         out = (out.join(wh.dim_sale_geo.select(
             "sale_geo_key", F.col("sales_region").alias("region")), "sale_geo_key", "left")
                .withColumn("region", F.coalesce("region", F.lit(UNKNOWN_LABEL))))
-    return out.withColumn("year", year_of()).withColumn("month", month_of())
+    # A stored fact has both as the folders it is split by, which a filter can skip.
+    return out if "year" in out.columns else out.withColumn("year", year_of()).withColumn("month", month_of())
 
 
 def _in(col: str, values: Iterable | None) -> Column | None:
@@ -82,7 +83,7 @@ def slice_star(enriched: DataFrame, years: Iterable[int] | None = None,
                          _in("category", categories), _in("product_id", products)) if c is not None]
     out = enriched
     year_list = sorted(set(years or []))
-    if year_list:
+    if year_list and "date_key" in out.columns:
         out = out.where(F.col("date_key").between(year_list[0] * 10000, year_list[-1] * 10000 + 1231))
     for cond in conds:
         out = out.where(cond)
@@ -116,12 +117,27 @@ def monthly_consumption(enriched: DataFrame) -> DataFrame:
             .agg(_litres_sum().alias("litres"), F.sum("units").cast("long").alias("units")))
 
 
+#: What the dashboard's slicers select by, beside the year and month.
+SLICERS = ["product_id", "category", "container", "is_diet", "customer_type", "region"]
+
+
+def sales_cube(enriched: DataFrame) -> DataFrame:
+    """Monthly litres and units for every combination of slicer values that has sales.
+
+    Reports that only sum litres and units can read it in place of
+    ``enriched_sales``.
+    """
+    return enriched.groupBy("year", "month", *SLICERS).agg(
+        _litres_sum().alias("litres"), F.sum("units").cast("long").alias("units"), F.count(F.lit(1)).alias("fact_rows"))
+
+
 def monthly_seasonality(enriched: DataFrame) -> DataFrame:
     """Mean litres per calendar month over the (year, month) rows, and its ratio to the mean month."""
-    monthly = monthly_consumption(enriched)
-    per_month = monthly.groupBy("month").agg(F.avg(F.col("litres").cast("double")).alias("mean_litres"))
-    overall = monthly.agg(F.avg(F.col("litres").cast("double"))).scalar()
-    return per_month.select("month", "mean_litres", (F.col("mean_litres") / overall).alias("ratio"))
+    # The overall mean comes from a window over the months, so the sales are read once.
+    monthly = monthly_consumption(enriched).select("month", F.col("litres").cast("double").alias("litres"))
+    monthly = monthly.withColumn("overall", F.avg("litres").over(Window.partitionBy(F.lit(1))))
+    mean = F.avg("litres")
+    return monthly.groupBy("month").agg(mean.alias("mean_litres"), (mean / F.first("overall")).alias("ratio"))
 
 
 def diet_mix_monthly(enriched: DataFrame) -> DataFrame:

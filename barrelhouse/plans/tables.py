@@ -1,7 +1,10 @@
-"""Declared columns and types of the eight warehouse tables."""
+"""Declared columns and types of the eight warehouse tables and of the stages they are built from."""
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 _PLACE = "city string, state string, postal_code string, sales_region string"
 
 TABLE_TYPES = {
@@ -22,4 +25,30 @@ TABLE_TYPES = {
 }
 
 #: Tables stored by month. A filter on year or month reads only the files of those months.
-BY_MONTH = ("fact_sales",)
+BY_MONTH = ("fact_sales", "line_sales")
+
+_LINE = "billing_id string, sale_date {date}, customer_id string, employee_id string, product_id string, " \
+        "quantity {count}, region string"
+LINE_TYPES = _LINE.format(date="date", count="int")
+PRICED_LINE_TYPES = f"{LINE_TYPES}, unit_price decimal(12,4), line_amount decimal(23,4)"
+
+STAGE_TYPES = {
+    "stage_sales_lines": _LINE.format(date="string", count="string"),
+    "stage_priced_lines": PRICED_LINE_TYPES,
+    "stage_invoices": "billing_id string, gross decimal(18,4), sale_dates array<date>, lines bigint",
+    "stage_best_discount": "billing_id string, pct decimal(5,2)",
+    "line_sales": f"{PRICED_LINE_TYPES}, discount decimal(32,8), net decimal(32,8)",
+    "sales_cube": "year int, month int, product_id string, category string, container string, is_diet boolean, "
+                  "customer_type string, region string, litres decimal(22,3), units bigint, fact_rows bigint",
+}
+
+
+def with_month(df: DataFrame, date: str = "sale_date") -> DataFrame:
+    """Add the year and month that a table is stored by, from a date."""
+    return df.withColumn("year", F.year(date)).withColumn("month", F.month(date))
+
+
+def with_key_month(df: DataFrame, key: str = "date_key") -> DataFrame:
+    """The same from a date key."""
+    return df.withColumn("year", F.expr(f"{key} div 10000").cast("int")) \
+        .withColumn("month", F.expr(f"{key} div 100 % 100").cast("int"))

@@ -11,19 +11,22 @@ when all checks pass.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, fields
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barrelhouse.plans import dimensions as dims
 from barrelhouse.plans import facts, pricing, staging
+from barrelhouse.plans.tables import BY_MONTH, STAGE_TYPES, TABLE_TYPES, with_key_month
 from barrelhouse.sources.raw import RawTables
-from barrelhouse.sources.sinks import current_build, new_build_id, publish_build, refresh_stage, write_table
+from barrelhouse.sources.sinks import new_build_id
+from barrelhouse.sources.store import TableStore, columns_of
 
 TABLE_NAMES = ["dim_customer_geo", "dim_sale_geo", "dim_customer", "dim_product", "dim_employee",
                "dim_date", "fact_sales", "fact_inventory"]
-STAGE_NAMES = ["priced_lines", "invoice_totals", "best_discount"]
 
 
 @dataclass
@@ -75,16 +78,15 @@ def dimension_tables(raw: RawTables) -> dict[str, DataFrame]:
     }
 
 
-def fact_tables(stages: PricingStages, dim: dict[str, DataFrame], raw: RawTables) -> dict[str, DataFrame]:
-    customer_sale_geo = dims.customer_sale_geography(
-        dim["dim_customer"], dim["dim_customer_geo"], dim["dim_sale_geo"])
+def sales_fact(stages: PricingStages, dim: dict[str, DataFrame]) -> DataFrame:
+    customer_sale_geo = customer_sale_geography(dim)
     amounts = pricing.invoice_amounts(stages.invoice_summary, stages.best_discount)
-    stock_moves = raw.stock_moves
-    return {
-        "fact_sales": facts.sales_fact(stages.priced_lines, amounts, dim["dim_product"],
-                                       customer_sale_geo, dim["dim_employee"]),
-        "fact_inventory": facts.inventory_fact(stock_moves, dim["dim_product"]),
-    }
+    return facts.sales_fact(stages.priced_lines, amounts, dim["dim_product"], customer_sale_geo, dim["dim_employee"])
+
+
+def fact_tables(stages: PricingStages, dim: dict[str, DataFrame], raw: RawTables) -> dict[str, DataFrame]:
+    return {"fact_sales": sales_fact(stages, dim),
+            "fact_inventory": facts.inventory_fact(raw.stock_moves, dim["dim_product"])}
 
 
 def warehouse_tables(raw: RawTables) -> Warehouse:
@@ -93,11 +95,14 @@ def warehouse_tables(raw: RawTables) -> Warehouse:
     return Warehouse(**dim, **fact_tables(pricing_stages(raw), dim, raw))
 
 
+def customer_sale_geography(dim: dict[str, DataFrame]) -> DataFrame:
+    return dims.customer_sale_geography(dim["dim_customer"], dim["dim_customer_geo"], dim["dim_sale_geo"])
+
+
 def report_tables(raw: RawTables) -> Warehouse:
     """The tables as reports on litres and units read them: sales rows without keys and invoice amounts."""
     dim = dimension_tables(raw)
-    customer_sale_geo = dims.customer_sale_geography(
-        dim["dim_customer"], dim["dim_customer_geo"], dim["dim_sale_geo"])
+    customer_sale_geo = customer_sale_geography(dim)
     sales = facts.sales_fact_rows(pricing_stages(raw).priced_lines, None, dim["dim_product"], customer_sale_geo,
                                   dim["dim_employee"])
     return Warehouse(**dim, fact_sales=sales, fact_inventory=facts.inventory_fact_rows(raw.stock_moves, dim["dim_product"]))
@@ -139,8 +144,8 @@ TABLE_SPECS: dict[str, TableSpec] = {
 }
 
 
-def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows (table_name, check, violations) for primary keys, required columns and foreign keys.
+def constraint_violations(tables: dict[str, DataFrame], checked: Iterable[str] = tuple(TABLE_SPECS)) -> DataFrame:
+    """Rows (table_name, check, violations) for primary keys, required columns and foreign keys of the ``checked`` tables.
 
     Primary key: rows whose key is null or shared with another row. Required:
     rows with a null in any required column. Foreign key: rows whose value
@@ -148,8 +153,8 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     its referenced tables in one pass.
     """
     parts = []
-    for table, spec in TABLE_SPECS.items():
-        df = tables[table]
+    for table in checked:
+        df, spec = tables[table], TABLE_SPECS[table]
         counts = df.groupBy(spec.key).agg(F.count(F.lit(1)).alias("n"))
         parts.append(counts.agg(F.sum(F.when(F.col(spec.key).isNull() | (F.col("n") > 1), F.col("n"))).alias("violations"))
                      .select(F.lit(table).alias("table_name"), F.lit("primary_key").alias("check"), "violations"))
@@ -172,81 +177,98 @@ class ConstraintViolation(RuntimeError):
     pass
 
 
-def assert_constraints(tables: dict[str, DataFrame]) -> DataFrame:
-    """Collect the (bounded, 24-row) check result and raise if any count is non-zero."""
-    checked = constraint_violations(tables)
-    failed = [r for r in checked.collect() if r["violations"]]
+def assert_constraints(tables: dict[str, DataFrame], checked: Iterable[str] = tuple(TABLE_SPECS),
+                       kind: str = "") -> DataFrame:
+    """Collect the (bounded, 24-row) check result and raise if any count of a check that begins with ``kind`` is not 0."""
+    counts = constraint_violations(tables, checked)
+    failed = [r for r in counts.collect() if r["violations"] and r["check"].startswith(kind)]
     if failed:
         detail = ", ".join(f"{r['table_name']}.{r['check']}={r['violations']}" for r in failed)
         raise ConstraintViolation(f"warehouse constraints violated: {detail}")
-    return checked
+    return counts
 
 
 # --------------------------------------------------------------------------- build
 
-def build_dir(root: str, build_id: str) -> str:
-    return f"{root.rstrip('/')}/builds/{build_id}"
+def open_warehouse(spark: SparkSession, root: str) -> TableStore:
+    """The stored tables and stages of full builds under ``root``."""
+    return TableStore.open(spark, root, TABLE_TYPES | STAGE_TYPES, BY_MONTH)
 
 
-def write_warehouse(raw: RawTables, target: str) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
-    """Write stages and tables under ``target`` in dependency order; return both read back."""
-    spark = raw.geo_places.sparkSession
-    stages = pricing_stages(raw)
-    stored = {
-        "priced_lines": refresh_stage(stages.priced_lines, f"{target}/stages/priced_lines"),
-    }
-    summary = pricing.invoice_summary(stored["priced_lines"])
-    stored_summary = refresh_stage(summary, f"{target}/stages/invoice_summary")
-    stored["invoice_totals"] = stored_summary.select("billing_id", "gross")
-    stored["best_discount"] = refresh_stage(
-        pricing.best_discount(stored_summary, raw.discount_rules), f"{target}/stages/best_discount")
-    read_stages = PricingStages(stored["priced_lines"], stored_summary, stored["best_discount"])
+def write_warehouse(raw: RawTables, store: TableStore) -> dict[str, DataFrame]:
+    """Replace stages and tables of ``store`` in dependency order; returns the tables as stored.
 
-    dim = dimension_tables(raw)
-    # Both geography roles come from one stored copy: write once, rename the key for the second role.
-    geo_path = f"{target}/tables/dim_customer_geo"
-    write_table(dim["dim_customer_geo"], geo_path)
-    customer_geo = spark.read.parquet(geo_path)
-    write_table(customer_geo.withColumnRenamed("customer_geo_key", "sale_geo_key"),
-                f"{target}/tables/dim_sale_geo")
-    for name in ("dim_product", "dim_employee", "dim_date"):
-        write_table(dim[name], f"{target}/tables/{name}")
-    written = {name: spark.read.parquet(f"{target}/tables/{name}")
-               for name in ("dim_customer_geo", "dim_sale_geo", "dim_product", "dim_employee", "dim_date")}
-    customer = dims.customer_dimension(
-        raw.retail_customers, raw.wholesale_customers,
-        written["dim_customer_geo"].withColumnRenamed("customer_geo_key", "geo_key"), "geo_key")
-    write_table(customer, f"{target}/tables/dim_customer")
-    written["dim_customer"] = spark.read.parquet(f"{target}/tables/dim_customer")
-
-    for name, df in fact_tables(read_stages, written, raw).items():
-        write_table(df, f"{target}/tables/{name}")
-        written[name] = spark.read.parquet(f"{target}/tables/{name}")
-    return {name: written[name] for name in TABLE_NAMES}, stored
+    Nothing is published yet. Facts are built from the stored dimensions, so that
+    their keys agree.
+    """
+    priced = store.replace("stage_priced_lines", pricing_stages(raw).priced_lines)
+    summary = store.replace("stage_invoices", pricing.invoice_summary(priced))
+    best = store.replace("stage_best_discount", pricing.best_discount(summary, raw.discount_rules))
+    dim = write_dimensions(raw, store)
+    made = fact_tables(PricingStages(priced, summary, best), dim, raw)
+    return dim | {"fact_sales": store.replace("fact_sales", with_key_month(made["fact_sales"])),
+                  "fact_inventory": store.replace("fact_inventory", made["fact_inventory"])}
+
+
+def write_geography(geo_places: DataFrame, store: TableStore) -> dict[str, DataFrame]:
+    """Both geography tables from one computation: written once, renamed for the second role."""
+    customer_geo = store.replace("dim_customer_geo", dims.geography_dimension(geo_places, "customer_geo_key"))
+    return {"dim_customer_geo": customer_geo,
+            "dim_sale_geo": store.replace("dim_sale_geo", customer_geo.withColumnRenamed("customer_geo_key", "sale_geo_key"))}
+
+
+def write_customers(raw: RawTables, store: TableStore, customer_geo: DataFrame) -> DataFrame:
+    """The customer table, with the keys of the stored places."""
+    return store.replace("dim_customer", dims.customer_dimension(
+        raw.retail_customers, raw.wholesale_customers, customer_geo.withColumnRenamed("customer_geo_key", "geo_key")))
+
+
+def write_dimensions(raw: RawTables, store: TableStore) -> dict[str, DataFrame]:
+    geo = write_geography(raw.geo_places, store)
+    return {
+        **geo,
+        "dim_customer": write_customers(raw, store, geo["dim_customer_geo"]),
+        "dim_product": store.replace("dim_product", dims.product_dimension(raw.product_catalog)),
+        "dim_employee": store.replace("dim_employee", dims.employee_dimension(raw.employee_sheet)),
+        "dim_date": store.replace("dim_date", dims.date_dimension(store.spark, raw.holiday_sheet)),
+    }
 
 
 def build_warehouse(raw: RawTables, root: str, register: bool = True) -> DataFrame:
     """Full load of the eight tables under ``root``; returns (table_name, row_count).
 
     Raw values that a strict parse would reject stop the load before anything
-    is written (their rows are kept in a quarantine folder). Each run writes a
-    new build folder and publishes it only after the constraint check passes, so readers keep seeing the previous complete
-    build until then, and a rerun after a stop simply completes a new build.
+    is written (their rows are kept in a quarantine folder). The tables replace the
+    earlier ones all at once, and only after the constraint check passes, so
+    readers keep seeing the previous complete build until then, and a rerun
+    after a stop simply completes a new build.
     """
     from barrelhouse.plans.checks import assert_readable, quarantine_and_validate
 
     spark = raw.geo_places.sparkSession
-    build_id = new_build_id()
-    target = build_dir(root, build_id)
-    assert_readable(quarantine_and_validate(raw, f"{target}/validation"), f"{target}/validation")
-    tables, _ = write_warehouse(raw, target)
+    validation = f"{root.rstrip('/')}/validation/{new_build_id()}"
+    assert_readable(quarantine_and_validate(raw, validation), validation)
+    store = open_warehouse(spark, root)
+    tables = write_warehouse(raw, store)
     assert_constraints(tables)
-    publish_build(spark, root, build_id)
+    store.publish()
     if register:
         register_views(tables)
     return row_counts(tables)
 
 
+def stored_columns(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, column_name, data_type, required, row_count, nulls) of every declared column of stored tables."""
+    parts = []
+    for name, df in tables.items():
+        kinds = dict(df.dtypes)
+        columns = [F.struct(F.lit(c).alias("column_name"), F.lit(kinds[c]).alias("data_type"),
+                            F.lit(c in TABLE_SPECS[name].required).alias("required"), F.count(F.lit(1)).alias("row_count"),
+                            F.count_if(F.col(c).isNull()).alias("nulls")) for c in columns_of(TABLE_TYPES[name]).names]
+        parts.append(df.agg(F.array(*columns).alias("columns")).select(F.lit(name).alias("table_name"), F.inline("columns")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     parts = [df.agg(F.count(F.lit(1)).cast("long").alias("row_count"))
              .select(F.lit(name).alias("table_name"), "row_count") for name, df in tables.items()]
@@ -257,12 +279,11 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def read_published(spark: SparkSession, root: str) -> Warehouse:
-    """The tables of the newest published build under ``root``."""
-    build_id = current_build(spark, root)
-    if build_id is None:
+    """The tables of the newest published build under ``root``; the sales fact also has the year and month it is stored by."""
+    store = open_warehouse(spark, root)
+    if any(name not in store for name in TABLE_NAMES):
         raise FileNotFoundError(f"no published warehouse build under {root}")
-    target = build_dir(root, build_id)
-    return Warehouse(**{name: spark.read.parquet(f"{target}/tables/{name}") for name in TABLE_NAMES})
+    return Warehouse(**{name: store.read(name) for name in TABLE_NAMES})
 
 
 def register_views(tables: dict[str, DataFrame]) -> None:
@@ -280,7 +301,6 @@ def sales_context(raw: RawTables, dim: dict[str, DataFrame] | None = None):
     from barrelhouse.plans.incremental import SalesContext
 
     dim = dim or dimension_tables(raw)
-    customer_sale_geo = dims.customer_sale_geography(
-        dim["dim_customer"], dim["dim_customer_geo"], dim["dim_sale_geo"])
+    customer_sale_geo = customer_sale_geography(dim)
     return SalesContext(raw.price_history, raw.discount_rules, dim["dim_product"], customer_sale_geo,
                         dim["dim_employee"])

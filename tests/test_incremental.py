@@ -51,3 +51,15 @@ def test_new_members_leave_stored_keys_alone(spark, smoke_dir):
 def test_stock_slicer_keeps_only_its_categories(spark, smoke_dir):
     rows = jobs.stock_sliced_by_category(spark, smoke_dir).collect()
     assert {r["category"] for r in rows} <= {"Cola", "Beer"} and {r["year"] for r in rows} <= {2003, 2004}
+
+
+def test_monthly_stream_takes_late_lines_after_a_restart(spark, smoke_dir):
+    raw = load_raw_tables(spark, smoke_dir)
+    ctx, base = wh.sales_context(raw), new_work_dir(spark, "monthly-stream")
+    current = raw.current_invoice_lines
+    for part in (current.where("sale_date >= '2009-01-01'"), current.where("sale_date < '2009-01-01'")):
+        part.write.mode("append").parquet(f"{base}/landing")
+        streaming.run_monthly_stream(spark, f"{base}/landing", f"{base}/monthly", f"{base}/checkpoint", ctx)
+    months = streaming.monthly_consumption_result(
+        spark, f"{base}/monthly", staging.typed_legacy_lines(raw.legacy_invoice_lines), ctx)
+    assert Counter(months.collect()) == Counter(jobs.monthly_consumption(spark, smoke_dir).collect())

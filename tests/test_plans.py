@@ -19,7 +19,7 @@ def formatted_plan(df) -> str:
 
 @pytest.fixture(scope="module")
 def fact_plan(spark, smoke_dir):
-    return formatted_plan(jobs.sales_fact(spark, smoke_dir))
+    return formatted_plan(wh.warehouse_tables(load_raw_tables(spark, smoke_dir)).fact_sales)
 
 
 def test_no_python_or_cartesian_in_fact(fact_plan):
