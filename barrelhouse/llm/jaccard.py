@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from barrelhouse.llm.components import connected_components
 from barrelhouse.llm.shingles import mix, shingle_sets
-from barrelhouse.llm.storage import read_table, stored
+from barrelhouse.llm.storage import frugal, read_table, stored, unused_name
 
 #: Sets below this size use every single shingle as its own partition.
 SMALL_SET = 64
@@ -98,7 +98,7 @@ def _prefix(signatures: np.ndarray, held: np.ndarray, size: int, percent: int,
     return signatures[order], often[order] > 0
 
 
-def _smaller(batches: Iterable[pa.RecordBatch], rows: int = 4000) -> Iterator[pa.RecordBatch]:
+def _smaller(batches: Iterable[pa.RecordBatch], rows: int = 1500) -> Iterator[pa.RecordBatch]:
     """Cut batches, as a text's signatures can take more memory than the text."""
     for batch in batches:
         for start in range(0, len(batch), rows):
@@ -137,7 +137,7 @@ def _profiles(docs: DataFrame, text: str, width: int, percent: int) -> DataFrame
     names = ["row_id", "set_id", "n_shingles", *_PARITY, "parity", "is_count"]
     kind = docs.schema["row_id"].dataType.simpleString()
     return docs.select("row_id", text).mapInArrow(
-        run, f"row_id {kind}, " + ", ".join(f"{c} {'binary' if c == 'parity' else 'bigint'}" for c in names[1:]))
+        frugal(run), f"row_id {kind}, " + ", ".join(f"{c} {'binary' if c == 'parity' else 'bigint'}" for c in names[1:]))
 
 
 def _frequent_signatures(profiles: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -198,9 +198,9 @@ def _shared_signatures(docs: DataFrame, text: str, width: int, percent: int,
         if waiting[2].any():
             yield pa.RecordBatch.from_arrays([pa.array(waiting[0]), pa.array(waiting[1])], names=["signature", "set_id"])
 
-    rows = docs.select(text).mapInArrow(emit, "signature bigint, set_id bigint, salt tinyint")
+    rows = docs.select(text).mapInArrow(frugal(emit), "signature bigint, set_id bigint, salt tinyint")
     return rows.repartition("signature", "salt").sortWithinPartitions("signature", "set_id") \
-        .mapInArrow(repeated, "signature bigint, set_id bigint")
+        .mapInArrow(frugal(repeated), "signature bigint, set_id bigint")
 
 
 def _could_link(percent: int) -> F.Column:
@@ -243,7 +243,7 @@ def _sets_of(docs: DataFrame, text: str, width: int, pairs: DataFrame) -> DataFr
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sets, pa.binary())],
                                              names=["set_id", "shingles"])
 
-    return docs.select(text).mapInArrow(run, "set_id bigint, shingles binary").dropDuplicates(["set_id"])
+    return docs.select(text).mapInArrow(frugal(run), "set_id bigint, shingles binary").dropDuplicates(["set_id"])
 
 
 def _promising(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
@@ -262,7 +262,7 @@ def _promising(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame
     return pairs.join(profiles.alias("a"), F.col("u") == F.col("a.set_id")) \
         .join(profiles.alias("b"), F.col("v") == F.col("b.set_id")).where(_could_link(percent)) \
         .select("u", "v", "a.n_shingles", F.col("b.n_shingles").alias("m"), "a.parity", F.col("b.parity").alias("q")) \
-        .mapInArrow(run, "u bigint, v bigint")
+        .mapInArrow(frugal(run), "u bigint, v bigint")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -279,7 +279,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     return pairs.join(sets.select(F.col("set_id").alias("v"), F.col("shingles").alias("right")), "v") \
         .join(sets.select(F.col("set_id").alias("u"), F.col("shingles").alias("left")), "u") \
-        .select("u", "v", "left", "right").mapInArrow(run, "u bigint, v bigint")
+        .select("u", "v", "left", "right").mapInArrow(frugal(run), "u bigint, v bigint")
 
 
 def _with_roots(table: DataFrame, column: str, components: DataFrame, root: str) -> DataFrame:
@@ -391,14 +391,14 @@ def one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_column: s
     Of texts that links connect, the one with the smallest id stays. Rows equal
     in id and text are one document. Blank texts are copies of nothing else.
     """
-    key = F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("hash"))
-    keyed = docs.withColumn("_document", key)
-    groups = stored(link_similar_texts(keyed, "_document", text_column, width, percent), "groups")
-    rows = groups.groupBy("_document").agg(F.min("component_id").alias("first"), F.count("*").alias("n"))
-    touched = rows.where("_document != first or n > 1").select("_document")
-    repeated = rows.where("_document = first and n > 1").select("_document")
-    return keyed.join(touched, "_document", "left_anti").unionByName(
-        keyed.join(repeated, "_document", "left_semi").dropDuplicates(["_document"])).select(*docs.columns)
+    key = unused_name(docs, "document")
+    keyed = docs.withColumn(key, F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("hash")))
+    groups = stored(link_similar_texts(keyed, key, text_column, width, percent), "groups")
+    rows = groups.groupBy(F.col(key).alias("own")).agg(F.min("component_id").alias("first"), F.count("*").alias("n"))
+    touched = rows.where("own != first or n > 1").select(F.col("own").alias(key))
+    repeated = rows.where("own = first and n > 1").select(F.col("own").alias(key))
+    return keyed.join(touched, key, "left_anti").unionByName(
+        keyed.join(repeated, key, "left_semi").dropDuplicates([key])).select(*docs.columns)
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

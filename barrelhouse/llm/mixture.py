@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barrelhouse.llm.shingles import word_counts
-from barrelhouse.llm.storage import read_table, stored
+from barrelhouse.llm.storage import frugal, read_table, stored, unused_name
 
 GOLDEN = 0.6180339887498949
 BLOCK_WORDS = 16_384
@@ -55,7 +55,7 @@ def _sized(docs: DataFrame, id_column: str, text_column: str, source_column: str
     place = F.xxhash64(F.col(id_column).cast("string"), text_column)
     return docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"), place.alias("place"),
                        F.col(text_column).alias("text")) \
-        .mapInArrow(run, f"id {kind}, source string, place bigint, size bigint")
+        .mapInArrow(frugal(run), f"id {kind}, source string, place bigint, size bigint")
 
 
 def _lines(sized: DataFrame, sources: DataFrame) -> DataFrame:
@@ -175,10 +175,11 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     # A document begins once in each pass; the slot of its first word is its place in the mix.
     begins = F.sort_array(F.collect_list(F.when(F.col("from_word") == 0, F.col("slot"))))
     copies = F.round(F.sum(F.col("to_word") - F.col("from_word")) / F.first("size")).cast("int")
-    taken = mix_sources(docs).where("slot is not null").groupBy(F.col("place").alias("_place")) \
-        .agg(F.slice(begins, F.lit(1), copies).alias("_slots"))
-    return docs.withColumn("_place", place).dropDuplicates(["_place"]).join(taken, "_place") \
-        .withColumn("_slot", F.explode("_slots")).orderBy("_slot", "_place").select(*docs.columns)
+    own, slots, slot = (unused_name(docs, name) for name in ("mix_place", "mix_slots", "mix_slot"))
+    taken = mix_sources(docs).where("slot is not null").groupBy(F.col("place").alias(own)) \
+        .agg(F.slice(begins, F.lit(1), copies).alias(slots))
+    return docs.withColumn(own, place).dropDuplicates([own]).join(taken, own) \
+        .withColumn(slot, F.explode(slots)).orderBy(slot, own).select(*docs.columns)
 
 
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

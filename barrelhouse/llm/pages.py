@@ -6,8 +6,12 @@ gives a cost for calling it content and a cost for calling it boilerplate.
 Neighbouring blocks, and blocks of the same parent element, pay for being
 called differently. An element whose name speaks for boilerplate costs something
 once if any ordinary text in it is called content, so much text outweighs its
-name. The cheapest labelling of all together is a minimum cut, found as a maximum
-flow.
+name; the same holds for forms, which some sites put around whole pages, and for
+menus that are never closed. The cheapest labelling of all together is a minimum
+cut, found as a maximum flow.
+
+What a block's own text costs comes from a classifier. It learns from pages that
+mark their article and their menus, and judges the blocks that nothing marks.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barrelhouse.llm.storage import read_table
 
@@ -34,7 +39,7 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements and roles that hold the article, and those that never do.
 ARTICLE = frozenset("article main".split())
-AROUND = frozenset("nav aside footer form menu dialog navigation banner contentinfo complementary search alert "
+AROUND = frozenset("nav aside footer menu dialog navigation banner contentinfo complementary search alert "
                    "alertdialog menubar toolbar".split())
 #: Words in class names and ids that speak for boilerplate, and for content.
 AROUND_NAMES = frozenset(
@@ -65,12 +70,19 @@ NAMED_AROUND = 16.0
 ALONE = 12.0
 #: What two neighbours pay for different labels, at most.
 SMOOTH = 2.0
+#: What a block's own text counts for, at most.
+TEXT = 6.0
+#: Weights of a block's features before anything is learned, and how many blocks they are worth.
+WEIGHTS = (-1.0, 6.0, 1.5, -6.0)
+PRIOR = 20.0
+#: Pages that the classifier learns from.
+SAMPLE_PAGES = 2000
 
 
-def _element_evidence(tag: str, attributes: str, around: float, doubted: bool) -> tuple[float, bool]:
-    """Evidence for content (above 0) or boilerplate (below) for all text of an element, and whether its name raises doubt.
+def _element_evidence(tag: str, attributes: str, around: float, doubted: bool, closed: bool) -> tuple[float, bool]:
+    """Evidence for content (above 0) or boilerplate (below) for all text of an element, and whether it raises doubt.
 
-    ``doubted`` says that an element around it has such a name.
+    ``doubted`` says that an element around it does, ``closed`` that it has an end tag.
     """
     if around <= -SURE:
         return around, False
@@ -86,7 +98,9 @@ def _element_evidence(tag: str, attributes: str, around: float, doubted: bool) -
             if tag not in ("html", "body"):
                 return -SURE, False
     if roles & AROUND or tag == "header" and around < INSIDE:
-        return -SURE, False
+        return (-SURE, False) if closed else (0.0, True)
+    if tag == "form":
+        return 0.0, True
     named = bool(names & AROUND_NAMES) and tag not in ("html", "body")
     # Comments and teasers are often articles of their own, named as what they are.
     if roles & ARTICLE and not (doubted and named):
@@ -98,13 +112,13 @@ def _element_evidence(tag: str, attributes: str, around: float, doubted: bool) -
     return around, False
 
 
-def _unseen_ends(tokens: list[re.Match]) -> dict[int, int]:
-    """Where each unseen element that is closed begins and ends."""
+def _closed_elements(tokens: list[re.Match]) -> dict[int, int]:
+    """Where each element that is closed begins and ends, of the kinds whose end matters."""
     ends: dict[int, int] = {}
-    begun: dict[str, list[int]] = {tag: [] for tag in UNSEEN}
+    begun: dict[str, list[int]] = {tag: [] for tag in (*UNSEEN, *AROUND, "header")}
     for match in tokens:
         tag = (match[3] or "").lower()
-        if tag in UNSEEN:
+        if tag in begun:
             if not match[2]:
                 if not match[4].endswith("/"):
                     begun[tag].append(match.start())
@@ -143,16 +157,15 @@ def text_blocks(page: str) -> tuple[list[tuple[str, float, int, int, int]], list
                 linked += len(text)
 
     tokens = list(_TOKEN.finditer(page))
-    unseen_ends = _unseen_ends(tokens)
+    ends = _closed_elements(tokens)
     for match in tokens:
         if match.start() < reached:
             continue
         add(page[reached:match.start()])
-        reached = unseen_ends.get(match.start(), match.end())
-        tag = match[3]
-        if tag is None:
+        tag = (match[3] or "").lower()
+        reached = ends.get(match.start(), match.end()) if tag in UNSEEN else match.end()
+        if not tag:
             continue
-        tag = tag.lower()
         if tag in UNSEEN or tag in UNSEEN_RAW:
             continue
         if tag in INLINE:
@@ -172,7 +185,8 @@ def text_blocks(page: str) -> tuple[list[tuple[str, float, int, int, int]], list
                 stack.pop()
             elements += 1
             _, around, _, doubt = stack[-1]
-            evidence, named = _element_evidence(tag, match[4], around, doubt >= 0)
+            closed = match.start() in ends or tag not in AROUND and tag != "header"
+            evidence, named = _element_evidence(tag, match[4], around, doubt >= 0, closed)
             if named:
                 doubts.append(doubt)
                 doubt = len(doubts) - 1
@@ -182,13 +196,39 @@ def text_blocks(page: str) -> tuple[list[tuple[str, float, int, int, int]], list
     return blocks, doubts
 
 
-def _block_evidence(text: str, evidence: float, linked: int) -> float:
+def _features(text: str, linked: int) -> tuple[float, float, float, float]:
+    """What the classifier knows of a block: its length, whether it ends like a sentence, and its share of links."""
+    words = text.count(" ") + 1
+    return 1.0, min(words, 40) / 40, float(text.endswith((".", "!", "?", ":", "”", '"', "…"))), linked / len(text)
+
+
+def _block_evidence(text: str, evidence: float, linked: int, weights: tuple[float, ...]) -> float:
     """Add what the text itself says where its elements leave it open."""
     if abs(evidence) >= INSIDE:
         return evidence
-    words = text.count(" ") + 1
-    sentences = text.endswith((".", "!", "?", ":", "”", '"', "…"))
-    return evidence + min(words, 40) / 6 - 1.5 + sentences - 6 * linked / len(text)
+    said = sum(w * x for w, x in zip(weights, _features(text, linked)))
+    return evidence + min(max(said, -TEXT), TEXT)
+
+
+def fit_weights(features: np.ndarray, content: np.ndarray) -> tuple[float, ...]:
+    """Weights of a logistic regression whose two classes count alike; its log odds are costs.
+
+    Without blocks of both classes the weights are ``WEIGHTS``, and few blocks move
+    them little.
+    """
+    if not content.any() or content.all():
+        return WEIGHTS
+    weights, start = np.array(WEIGHTS), np.array(WEIGHTS)
+    balance = np.where(content, 0.5 / content.mean(), 0.5 / (1 - content.mean()))
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(features @ weights, -30, 30)))
+        slope = features.T @ (balance * (content - p)) - PRIOR * (weights - start)
+        curve = (features * (balance * p * (1 - p))[:, None]).T @ features + PRIOR * np.eye(len(weights))
+        step = np.linalg.solve(curve, slope)
+        weights = weights + step
+        if np.abs(step).max() < 1e-9:
+            break
+    return tuple(weights.tolist())
 
 
 def minimum_cut(evidence: list[float], edges: list[tuple[int, int, float]],
@@ -253,7 +293,7 @@ def minimum_cut(evidence: list[float], edges: list[tuple[int, int, float]],
                     break
 
 
-def main_text(page: str | None) -> str:
+def main_text(page: str | None, weights: tuple[float, ...] = WEIGHTS) -> str:
     """The article of a page: its blocks in order, joined by line breaks; empty if there is none."""
     blocks, doubts = text_blocks(page or "")
     edges, needs, last_of = [], [], {}
@@ -270,23 +310,45 @@ def main_text(page: str | None) -> str:
             edges.append((last_of[parent], at, SMOOTH / 2))
         last_of[parent] = at
     needs += [(len(blocks) + inner, len(blocks) + outer, ALONE) for inner, outer in enumerate(doubts) if outer >= 0]
-    evidence = [_block_evidence(text, known, linked) for text, known, linked, *_ in blocks]
+    evidence = [_block_evidence(text, known, linked, weights) for text, known, linked, *_ in blocks]
     content = minimum_cut(evidence + [-NAMED_AROUND] * len(doubts), edges, needs)
     return "\n".join(block[0] for block, keep in zip(blocks, content) if keep)
 
 
-def extract_main_text(pages: DataFrame, html_column: str = "html", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
+def learn_weights(pages: DataFrame, html_column: str = "html", sample_pages: int = SAMPLE_PAGES) -> tuple[float, ...]:
+    """Fit the text classifier on the blocks that a sample of pages marks as article or as boilerplate.
+
+    The sample is the ``sample_pages`` pages with the smallest hash, so reruns agree.
+    """
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            marked = [(*_features(text, linked), known > 0) for page in batch.column(0).to_pylist()
+                      for text, known, linked, _, doubt in text_blocks(page or "")[0]
+                      if abs(known) >= INSIDE and (known < 0 or doubt < 0)]
+            table = np.array(marked, dtype=np.float64).reshape(-1, 5)
+            yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in table.T], names=names)
+
+    names = ["one", "length", "sentence", "links", "content"]
+    sample = pages.select(html_column).orderBy(F.xxhash64(html_column)).limit(sample_pages)
+    found = sample.mapInArrow(run, ", ".join(f"{c} double" for c in names)).toArrow()
+    table = np.stack([found[c].to_numpy() for c in names], axis=1)
+    return fit_weights(table[:, :4], table[:, 4] > 0)
+
+
+def extract_main_text(pages: DataFrame, html_column: str = "html", keep: tuple[str, ...] = ("page_id", "url"),
+                      weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
     """The columns ``keep``, ``text`` and ``n_chars`` (its code points) for every row of ``pages``.
 
     ``text`` is the article without menus, headers, footers, sidebars, notices,
     adverts, forms and comments. It is empty for a page without an article and
-    for null or empty html. Whole pages are read, however long.
+    for null or empty html. Whole pages are read, however long. ``weights`` come
+    from ``learn_weights``.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.slice(start, 500)
-                texts = [main_text(page.as_py()) for page in part.column(len(keep))]
+                texts = [main_text(page.as_py(), weights) for page in part.column(len(keep))]
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:-1], pa.array(texts, pa.string()), pa.array(np.array([*map(len, texts)], np.int64))],
                     names=[*keep, "text", "n_chars"])
@@ -297,4 +359,5 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", keep: tuple[s
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every stored web page."""
-    return extract_main_text(read_table(spark, data_dir, "pages"))
+    pages = read_table(spark, data_dir, "pages")
+    return extract_main_text(pages, weights=learn_weights(pages))

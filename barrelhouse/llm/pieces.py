@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from barrelhouse.llm.storage import read_table
+from barrelhouse.llm.storage import frugal, read_table
 
 SPACE = "▁"
 _NONE = np.int64(1 << 40)
@@ -33,7 +33,7 @@ class PieceTokenizer:
     """Encoder and decoder for one SentencePiece BPE model."""
 
     #: Distinct words whose ids are remembered before the memory starts anew.
-    REMEMBERED = 150_000
+    REMEMBERED = 50_000
 
     def __init__(self, model: bytes):
         from sentencepiece import sentencepiece_model_pb2 as proto
@@ -253,7 +253,7 @@ def encode_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                     names=[id_column, "token_ids"])
 
     kind = docs.schema[id_column].dataType.simpleString()
-    return docs.select(id_column, text_column).mapInArrow(run, f"`{id_column}` {kind}, token_ids array<int>")
+    return docs.select(id_column, text_column).mapInArrow(frugal(run), f"`{id_column}` {kind}, token_ids array<int>")
 
 
 def token_digests(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -280,7 +280,7 @@ def token_digests(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     kind = docs.schema[id_column].dataType.simpleString()
     return docs.select(id_column, text_column).mapInArrow(
-        run, f"`{id_column}` {kind}, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+        frugal(run), f"`{id_column}` {kind}, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from barrelhouse.llm.vectors import as_matrix, is_finite_vector
 BLOCK_ROWS = 32_768
 QUERY_BLOCK = 1024
 #: Leading bits of stored components and of query components that are added.
-SLICES, QUERY_BITS = 6, 4
+SLICES, QUERY_BITS = 8, 6
 _NO_ID = np.iinfo(np.int64).max
 
 
@@ -80,8 +80,8 @@ class BitSlicedBlock:
         total[at] = half ^ carry
         return one & term | half & carry
 
-    def top(self, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and exact scores of the k best rows other than ``own``, best first, ties to smaller ids."""
+    def candidates(self, query: np.ndarray, own: int, k: int) -> np.ndarray:
+        """Rows other than ``own`` that the bitmaps leave in the race for the k best."""
         sums, unit, slack = self._sums(query)
         open_ = self.all.copy()
         for row in np.flatnonzero(self.ids == own):
@@ -105,7 +105,11 @@ class BitSlicedBlock:
                 equal = equal & sums[place]
             else:
                 above, equal = above | equal & sums[place], equal & ~sums[place]
-        rows = np.flatnonzero(np.unpackbits((above | equal).view(np.uint8), bitorder="little"))
+        return np.flatnonzero(np.unpackbits((above | equal).view(np.uint8), bitorder="little"))
+
+    def top(self, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and exact scores of the k best rows other than ``own``, best first, ties to smaller ids."""
+        rows = self.candidates(query, own, k)
         scores = self.values[rows] @ query
         best = np.lexsort((self.ids[rows], -scores))[:k]
         return self.ids[rows[best]], scores[best]

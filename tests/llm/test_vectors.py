@@ -85,3 +85,12 @@ def test_many_ties_go_to_smaller_ids(spark):
     same = [(i, [1.0, -1.0], 0) for i in range(200)]
     found = topk.top_inner_products(table(spark, same), table(spark, same[3:4]), k=4).collect()
     assert sorted(tuple(r) for r in found) == [(3, i + 1, own, 2 * 1024 ** 2) for i, own in enumerate([0, 1, 2, 4])]
+
+
+def test_bitmaps_rule_out_nearly_all_rows():
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(topk.BLOCK_ROWS, 64))
+    values = np.floor(1024 * vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.int64)
+    block = topk.BitSlicedBlock(np.arange(len(values)), values)
+    left = [len(block.candidates(values[i], i, 10)) for i in range(5)]
+    assert 10 <= min(left) and max(left) < 0.01 * len(values)

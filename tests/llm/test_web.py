@@ -69,6 +69,30 @@ def test_unseen_elements_end_where_they_should(before):
     assert pages.main_text(f"{before}<article><p>First.</p><p>Last.</p></article>") == "First.\nLast."
 
 
+LONG = "A paragraph of the article that goes on for a while, since it has much to say about its subject. "
+
+
+@pytest.mark.parametrize("page,text", [
+    ("<form id=page><ul><li><a>Home</a></ul><article><p>One.</p><p>Two.</p></article></form>", "One.\nTwo."),
+    ("<form id=page><a>Home</a>" + f"<p>{LONG}</p>" * 12 + "<label>Name</label></form>", "\n".join([LONG.strip()] * 12)),
+    ("<nav><ul><li><a>Home</a><li><a>News</a></ul><article><p>One.</p><p>Two.</p></article>", "One.\nTwo."),
+    ("<nav><p>A closed menu.</p></nav><article><p>One.</p></article>", "One."),
+    ("<p>The office is closed today.</p><p>Call again tomorrow.</p>", "The office is closed today.\nCall again tomorrow."),
+    ("<article><p>Text.</p><form><label>Your email</label><p>Leave a reply.</p></form></article>", "Text.")])
+def test_text_outweighs_what_is_wrapped_around_it(page, text):
+    assert pages.main_text(page) == text
+
+
+def test_classifier_learns_from_marked_pages(spark):
+    poem = ["The wind went over the sea", "and nobody heard it go", "but the gulls, and you, and me"]
+    marked = "<nav><p>Home.</p><p>News.</p></nav><article>" + "".join(f"<p>{line}</p>" for line in poem) + "</article>"
+    table = spark.createDataFrame([(1, marked, "x")] * 100 + [(2, None, "x")], "page_id int, html string, one string")
+    weights = pages.learn_weights(table)
+    plain = "".join(f"<p>{line}</p>" for line in poem)
+    assert pages.main_text(plain, weights) == "\n".join(poem)
+    assert pages.learn_weights(table.limit(0)) == pages.WEIGHTS
+
+
 @pytest.mark.parametrize("page", [None, "", "<" * 5000, "<a " + "x='" * 3000, "<!-- never closed", "<script>x"])
 def test_pages_without_text(page):
     assert pages.main_text(page) == ""
