@@ -23,7 +23,7 @@ from barrelhouse.llm.vectors import as_matrix, is_finite_vector
 BLOCK_ROWS = 32_768
 QUERY_BLOCK = 1024
 #: Leading bits of stored components and of query components that are added.
-SLICES, QUERY_BITS = 8, 6
+SLICES, QUERY_BITS = 8, 8
 _NO_ID = np.iinfo(np.int64).max
 
 
