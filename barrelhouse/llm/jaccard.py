@@ -296,18 +296,30 @@ def _apart(shared: DataFrame, components: DataFrame) -> DataFrame:
     return placed.join(mixed, "signature")
 
 
+def _components_could_link(percent: int) -> F.Column:
+    """Necessary conditions for any set of component ``a`` to link with any of ``b``.
+
+    A parity bit that all sets of one component have and none of the other has
+    differs in every pair.
+    """
+    apart = " + ".join(f"bit_count((a.all_{p} & ~b.any_{p}) | (b.all_{p} & ~a.any_{p}))" for p in _PARITY)
+    return F.expr(f"""100 * a.most >= {percent} * b.least and 100 * b.most >= {percent} * a.least
+                      and ({apart}) * {100 + percent} <= (a.most + b.most) * {100 - percent}""")
+
+
 def _neighbours(apart: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Pairs of components (small, large, by their number of sets) that share a signature, each once."""
+    """Pairs of components (small, large, by their number of sets) that share a signature and could link, each once."""
     groups = apart.select("signature", "root").distinct()
     # Many signatures connect the same components; one of them is enough.
     alike = groups.groupBy("signature").agg(F.bit_xor(F.xxhash64("root")).alias("mark"), F.min("root").alias("low"),
                                             F.max("root").alias("high"), F.count("*").alias("n"))
     groups = groups.join(alike.groupBy("mark", "low", "high", "n").agg(F.min("signature").alias("signature")), "signature")
-    one = [F.first(c).alias(c) for c in ("n_shingles", *_PARITY)]
-    sized = groups.select("signature", "root").join(members.groupBy("root").agg(F.count("*").alias("sets"), *one), "root")
-    # Two single sets can be told apart right here.
+    bits = [f(p).alias(f"{name}_{p}") for p in _PARITY for name, f in (("all", F.bit_and), ("any", F.bit_or))]
+    profile = members.groupBy("root").agg(F.count("*").alias("sets"), F.min("n_shingles").alias("least"),
+                                          F.max("n_shingles").alias("most"), *bits)
+    sized = groups.select("signature", "root").join(profile, "root")
     return sized.alias("a").join(sized.alias("b"), F.col("a.signature") == F.col("b.signature")) \
-        .where("(a.sets, a.root) < (b.sets, b.root)").where((F.col("b.sets") > 1) | _could_link(percent)) \
+        .where("(a.sets, a.root) < (b.sets, b.root)").where(_components_could_link(percent)) \
         .select(F.col("a.root").alias("small"), F.col("b.root").alias("large")).distinct()
 
 
