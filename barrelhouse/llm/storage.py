@@ -5,6 +5,7 @@ from __future__ import annotations
 import ctypes
 import shutil
 import tempfile
+import time
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
@@ -39,15 +40,16 @@ def frugal(run: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
     shared; without this each holds on to the most it ever used.
     """
     def lean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        libc = ctypes.CDLL(None)
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", lambda _: 0)
+        last = time.monotonic()
         for made in run(batches):
             yield made
             del made
-            if hasattr(libc, "malloc_trim"):
-                libc.malloc_trim(0)
+            if time.monotonic() > last + 1:
+                trim(0)
+                last = time.monotonic()
         pa.default_memory_pool().release_unused()
-        if hasattr(libc, "malloc_trim"):
-            libc.malloc_trim(0)
+        trim(0)
 
     return lean
 
