@@ -253,7 +253,7 @@ def encode_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                     names=[id_column, "token_ids"])
 
     kind = docs.schema[id_column].dataType.simpleString()
-    return docs.select(id_column, text_column).mapInArrow(frugal(run), f"`{id_column}` {kind}, token_ids array<int>")
+    return docs.select(id_column, text_column).mapInArrow(frugal(run, every=0), f"`{id_column}` {kind}, token_ids array<int>")
 
 
 def token_digests(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -280,7 +280,7 @@ def token_digests(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     kind = docs.schema[id_column].dataType.simpleString()
     return docs.select(id_column, text_column).mapInArrow(
-        frugal(run), f"`{id_column}` {kind}, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+        frugal(run, every=0), f"`{id_column}` {kind}, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,12 +32,13 @@ def ship_package(spark: SparkSession) -> None:
         _shipped.add(context.applicationId)
 
 
-def frugal(run: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+def frugal(run: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]], every: float = 1.0
            ) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Let a function over record batches hand freed memory back to the system.
 
     Spark keeps Python workers for later tasks, beside executors whose memory is
-    shared; without this each holds on to the most it ever used.
+    shared; without this each holds on to the most it ever used. It happens at the
+    end, and after a batch if ``every`` seconds have passed.
     """
     def lean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trim = getattr(ctypes.CDLL(None), "malloc_trim", lambda _: 0)
@@ -45,7 +46,7 @@ def frugal(run: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
         for made in run(batches):
             yield made
             del made
-            if time.monotonic() > last + 1:
+            if time.monotonic() >= last + every:
                 trim(0)
                 last = time.monotonic()
         pa.default_memory_pool().release_unused()
