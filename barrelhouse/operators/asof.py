@@ -3,16 +3,20 @@
 Spark has no as-of join, so the history is first turned into validity
 intervals: each row is valid from its own date up to (not including) the next
 later distinct date of the same key, or forever when there is none. A line then
-matches the rows whose interval holds its date, which is an equi-join on the
-key plus a range condition.
+matches the rows whose interval holds its date.
+
+So that a line is not compared with the whole history of its key, the time of
+each key is cut into equal periods, about as many as it has intervals. The join
+is on the key and the period, and only then checks the interval. An interval is
+listed in every period it touches, which at most doubles the history.
 
 Ties are kept: two history rows on the same date share one interval and both
 match, duplicating the line. Rows with a null value still match and are not
 skipped in favour of an older row.
 
-Physical plan: Spark broadcasts the intervals while they are below its byte
+Physical plan: Spark broadcasts the periods while they are below its byte
 limit, so the lines are not shuffled. Larger ones are shuffled with the lines on
-the key, and adaptive execution splits the partition of a hot key.
+key and period, which spreads a key with many lines over many tasks.
 """
 
 from __future__ import annotations
@@ -52,6 +56,34 @@ def assert_no_ties(intervals: DataFrame, key: str, from_col: str = "valid_from")
         raise AsOfTieError(f"history rows share a date for: {sample}")
 
 
+def history_spans(intervals: DataFrame, key: str, from_col: str = "valid_from") -> DataFrame:
+    """(asof_key, first_day, last_day, period_days): when each key's intervals begin, and the length of its periods.
+
+    There are at most as many periods as intervals. As intervals begin on whole
+    days, a period holds no more different ones than it has days.
+    """
+    day = F.unix_date(F.col(from_col))
+    return intervals.where(F.col(from_col).isNotNull()).groupBy(F.col(key).alias("asof_key")) \
+        .agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"), F.count(F.lit(1)).alias("starts")) \
+        .select("asof_key", "first_day", "last_day",
+                F.ceil((F.col("last_day") - F.col("first_day") + 1) / F.col("starts")).alias("period_days"))
+
+
+def period_of(day: Column) -> Column:
+    """Number of the period that holds ``day``; the last period goes on for ever."""
+    return F.floor((F.least(day, F.col("last_day")) - F.col("first_day")) / F.col("period_days"))
+
+
+def by_period(intervals: DataFrame, spans: DataFrame, key: str, from_col: str = "valid_from",
+              to_col: str = "valid_to") -> DataFrame:
+    """Each interval once for every period it touches, with the key's spans and the number ``asof_period``."""
+    ends = F.coalesce(F.unix_date(F.col(to_col)) - 1, F.col("last_day"))
+    periods = F.sequence(period_of(F.unix_date(F.col(from_col))), period_of(ends))
+    return intervals.join(spans, intervals[key] == spans["asof_key"]) \
+        .where(F.col(to_col).isNull() | (F.col(from_col) < F.col(to_col))) \
+        .withColumn("asof_period", F.explode(periods))
+
+
 def asof_join(lines: DataFrame, intervals: DataFrame, line_key: str, line_date: str,
               interval_key: str, from_col: str = "valid_from", to_col: str = "valid_to",
               how: str = "inner", ties: str = "all") -> DataFrame:
@@ -66,6 +98,11 @@ def asof_join(lines: DataFrame, intervals: DataFrame, line_key: str, line_date:
         assert_no_ties(intervals, interval_key, from_col)
     elif ties != "all":
         raise ValueError(f"ties must be 'all' or 'error', not {ties!r}")
-    cond = (lines[line_key] == intervals[interval_key]) & covers(
-        lines[line_date], intervals[from_col], intervals[to_col])
-    return lines.join(intervals, cond, how)
+    spans = history_spans(intervals, interval_key, from_col)
+    listed = by_period(intervals, spans, interval_key, from_col, to_col).select(
+        F.col("asof_period").alias("__listed_period"), *[F.col(c) for c in intervals.columns])
+    dated = lines.join(spans, lines[line_key] == spans["asof_key"], how) \
+        .withColumn("__period", period_of(F.unix_date(lines[line_date]))).select(*[lines[c] for c in lines.columns], "__period")
+    same_period = (dated[line_key] == listed[interval_key]) & (dated["__period"] == listed["__listed_period"])
+    return dated.join(listed, same_period & covers(dated[line_date], listed[from_col], listed[to_col]), how) \
+        .drop("__period", "__listed_period")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from barrelhouse.operators import (asof_join, assign_row_ids, assign_surrogate_keys, rule_join,
                                    validity_intervals)
+from barrelhouse.operators.asof import by_period, history_spans
 
 BASE = dt.date(2008, 1, 1)
 days = st.integers(min_value=0, max_value=120)
@@ -43,6 +44,24 @@ def test_asof_join_matches_brute_force(spark, lines, history):
     assert got == brute_asof(line_rows, hist_rows)
 
 
+def test_lines_meet_few_rows_of_a_long_history(spark):
+    """50,000 prices of one product, most of them in its last years: a line is compared with only a few of them."""
+    rare = spark.range(200).select((F.col("id") * 250).alias("at"))
+    dense = spark.range(49_800).select((F.col("id") + 50_000).alias("at"))
+    hist = rare.union(dense).select(F.lit("A").alias("hk"), F.date_add(F.lit("1850-01-01"), F.col("at").cast("int")).alias("hd"),
+                                    F.col("at").alias("v")).union(spark.createDataFrame([("B", BASE, 7)], "hk string, hd date, v long"))
+    intervals = validity_intervals(hist, "hk", "hd").cache()
+    listed = by_period(intervals, history_spans(intervals, "hk"), "hk")
+    assert listed.count() <= 2 * 50_001
+    assert listed.groupBy("hk", "asof_period").count().agg(F.max("count")).first()[0] <= 4
+    lines = spark.range(100_000).select(F.lit("A").alias("k"), F.date_add(F.lit("1850-01-01"), F.col("id").cast("int")).alias("d"), "id")
+    wrong = F.when(F.col("id") < 50_000, F.least(F.floor(F.col("id") / 250) * 250, F.lit(49_750))) \
+        .otherwise(F.least("id", F.lit(99_799))) != F.col("v")
+    joined = asof_join(lines, intervals, "k", "d", "hk").agg(F.count(F.lit(1)), F.count_if(wrong)).first()
+    assert tuple(joined) == (100_000, 0)
+    intervals.unpersist()
+
+
 @SETTINGS
 @given(st.lists(st.tuples(days, st.integers(0, 300)), max_size=20),
        st.lists(st.tuples(days, st.one_of(st.none(), st.integers(0, 120)), st.integers(0, 300)), max_size=8))
