@@ -347,6 +347,10 @@ def stock_closing_by_product_month(spark: SparkSession, raw_dir: str) -> DataFra
     return reports.stock_closing_by_product_month(_stock(spark, raw_dir))
 
 
+def stock_outs_by_product_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.stock_outs_by_product_month(_stock(spark, raw_dir))
+
+
 def negative_stock_snapshots(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.negative_stock_snapshots(_stock(spark, raw_dir))
 
@@ -458,3 +462,9 @@ def price_list_as_of(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def price_change_log(spark: SparkSession, raw_dir: str) -> DataFrame:
     return prices.price_change_log(_raw(spark, raw_dir).price_history)
+
+
+def price_change_response(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = _raw(spark, raw_dir)
+    lines = staging.typed_sales_lines(raw.legacy_invoice_lines, raw.current_invoice_lines)
+    return prices.price_change_response(lines, raw.price_history)

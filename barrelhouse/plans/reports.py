@@ -402,3 +402,25 @@ def negative_stock_snapshots(stock: DataFrame) -> DataFrame:
     return stock.where(F.col("stock") < 0).select(
         "product_id", date_from_key("date_key").alias("stock_date"), "stock")
 
+
+def stock_outs_by_product_month(stock: DataFrame) -> DataFrame:
+    """Average level, lowest level and days out of stock per product and month, between snapshots too.
+
+    A snapshot's level (all of the product's rows that day) holds until the
+    product's next one, the last until the latest day in stock. These stretches
+    are cut at the months' ends and weighed by their days, so no row per day is made.
+    """
+    last = stock.agg(date_from_key(F.max("date_key"))).scalar()
+    levels = stock.groupBy("product_id", "date_key").agg(F.sum("stock").cast("long").alias("level")) \
+        .select("product_id", date_from_key("date_key").alias("day"), "level")
+    following = F.lead("day").over(Window.partitionBy("product_id").orderBy("day"))
+    stretches = levels.withColumn("until", F.coalesce(following, F.date_add(last, 1)))
+    parts = stretches.withColumn("start", F.explode(F.sequence(
+        F.trunc("day", "month"), F.trunc(F.date_sub("until", 1), "month"), F.expr("interval 1 month"))))
+    days = F.datediff(F.least("until", F.add_months("start", 1)), F.greatest("day", "start")).cast("long")
+    return parts.withColumn("days", days) \
+        .groupBy("product_id", F.year("start").alias("year"), F.month("start").alias("month")).agg(
+            F.sum("days").alias("days"), F.count_if(F.col("day") >= F.col("start")).alias("snapshot_days"),
+            (F.sum(F.col("level") * F.col("days")) / F.sum("days")).alias("average_stock"),
+            F.min("level").alias("lowest_stock"),
+            F.coalesce(F.sum(F.when(F.col("level") <= 0, F.col("days"))), F.lit(0)).cast("long").alias("days_out"))
