@@ -42,6 +42,15 @@ TEMPLATES = {
     "cc-by-nc": ["licensed under [a] [the] [creative commons] [cc] by nc [4 0]",
                  "licensed under [a] [the] creative commons attribution noncommercial [{2} international] "
                  "[{2} unported] license"],
+    "cc-by-sa": ["[licensed] [available] under [a] [the] [creative commons] [cc] by sa [4 0]",
+                 "licensed under [a] [the] creative commons attribution sharealike [{2} international] "
+                 "[{2} unported] license"],
+    "lgpl": ["licensed under the [terms of the] gnu lesser general public license",
+             "redistribute it and or modify it under the terms of the gnu lesser general public license"],
+    "agpl": ["licensed under the [terms of the] gnu affero general public license",
+             "redistribute it and or modify it under the terms of the gnu affero general public license"],
+    "mpl-2.0": ["subject to the terms of the mozilla public license v 2 0",
+                "licensed under the [terms of the] mozilla public license [version] [v] 2 0"],
     "all-rights-reserved": ["[copyright [c] {8}] all rights reserved"],
 }
 
@@ -153,8 +162,10 @@ class LicenseScanner:
         places, labels, spans = [], set(), []
         for phrase, length, label in self.phrases:
             at = line.find(phrase)
+            place = counted = 0
             while at >= 0:
-                places.append(line.count(b" ", 0, at))
+                place, counted = place + line.count(b" ", counted, at), at
+                places.append(place)
                 spans.append((places[-1], places[-1] + length))
                 labels.add(label)
                 at = line.find(phrase, at + 1)

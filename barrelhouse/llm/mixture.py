@@ -3,8 +3,8 @@
 Every source's documents stand in a shuffled line that is cut into blocks of
 equally many words. A schedule of slots decides which source gives the next
 block: the golden-ratio sequence is mapped through the cumulative target
-shares, so any stretch of the mix is close to the targets. A source's k-th
-slot takes its k-th block; when its line ends, it begins anew.
+shares, so any stretch of the mix is close to the targets, and so is the whole.
+A source's k-th slot takes its k-th block; when its line ends, it begins anew.
 """
 
 from __future__ import annotations
@@ -20,7 +20,9 @@ from barrelhouse.llm.shingles import word_counts
 from barrelhouse.llm.storage import frugal, read_table, stored, unused_name
 
 GOLDEN = 0.6180339887498949
-BLOCK_WORDS = 16_384
+#: Words of a block, and the number of slots that a mix has at least; a small mix has smaller blocks.
+BLOCK_WORDS = 256
+LEAST_SLOTS = 65_536
 #: Parts of a source's line whose word counts are summed on their own.
 LINE_PARTS = 1024
 #: Slots that one task row schedules.
@@ -75,14 +77,13 @@ def _lines(sized: DataFrame, sources: DataFrame) -> DataFrame:
         .join(offsets, ["source_no", "part"]).withColumn("start", F.col("before") + F.col("offset")).drop("before", "offset")
 
 
-def _schedule(spark: SparkSession, blocks: list[int]) -> DataFrame:
-    """(slot, source_no, rank): a slot for each of the ``blocks`` that the sources give."""
-    slots = sum(blocks)
-    edges = np.cumsum(blocks) / max(slots, 1)
+def _schedule(spark: SparkSession, targets: list[float], slots: int, step: float) -> tuple[DataFrame, DataFrame]:
+    """Slots dealt to the sources by their targets: (source_no, slots), and (slot, source_no, rank)."""
+    edges = np.cumsum(targets) / max(sum(targets), 1)
 
     def source_of(chunk: int) -> np.ndarray:
         points = np.arange(chunk * CHUNK, min((chunk + 1) * CHUNK, slots), dtype=np.float64)
-        return np.minimum(np.searchsorted(edges, (0.5 + points * GOLDEN) % 1.0, side="right"), len(blocks) - 1)
+        return np.minimum(np.searchsorted(edges, (0.5 + points * step) % 1.0, side="right"), len(targets) - 1)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,20 +105,12 @@ def _schedule(spark: SparkSession, blocks: list[int]) -> DataFrame:
     ahead = Window.partitionBy("source_no").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     ranked = counts.select("chunk", "source_no", F.coalesce(F.sum("slots").over(ahead), F.lit(0)).alias("before")) \
         .mapInArrow(rank, "slot bigint, source_no int, rank bigint")
-    needed = spark.createDataFrame(list(enumerate(blocks)), "source_no int, blocks bigint")
-    # The sequence gives a source a few slots more or less than it needs. Slots
-    # beyond its need are left out, missing ones follow at the end.
-    got = counts.groupBy("source_no").agg(F.sum("slots").alias("slots"))
-    missing = needed.join(got, "source_no", "left").withColumn("slots", F.coalesce("slots", F.lit(0))) \
-        .where("slots < blocks").select(
-            "source_no", F.explode(F.sequence(F.col("slots"), F.col("blocks") - 1)).alias("rank"))
-    return ranked.join(F.broadcast(needed), "source_no").where("rank < blocks").select("slot", "source_no", "rank") \
-        .unionByName(missing.select((F.col("rank") + slots).alias("slot"), "source_no", "rank"))
+    return counts.groupBy("source_no").agg(F.sum("slots").alias("slots")), ranked
 
 
 def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
                 weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
-                block_words: int = BLOCK_WORDS) -> DataFrame:
+                block_words: int | None = None, step: float = GOLDEN) -> DataFrame:
     """The mix as pieces of documents, and every document that gives none.
 
     Columns: id, place, row_no, source_no, size (words of the document),
@@ -128,15 +121,21 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
     Sources are ordered by code point, a null source last, and weigh as
     ``weights`` says, repeating. Null and blank texts have no words and are never
-    taken. Equal input gives an equal mix. The targets are worked out where the
-    job is started, from one row per source.
+    taken. Equal input gives an equal mix. A source gives a block for each of its
+    slots, so it meets its target to within a few blocks, but never more than
+    ``most`` times its words. ``step`` is how far the schedule moves from slot to
+    slot. The targets are worked out where the job is started, from one row per source.
     """
     spark = docs.sparkSession
     sized = stored(_sized(docs, id_column, text_column, source_column), "sizes")
     found = sized.groupBy("source").agg(F.sum("size").alias("size")).orderBy(F.col("source").asc_nulls_last()).collect()
     sizes = [row["size"] for row in found]
     targets = balanced_targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))], share, most)
-    takes = [round(t) for t in targets]
+    words = round(sum(targets))
+    block_words = block_words or max(1, min(BLOCK_WORDS, words // LEAST_SLOTS))
+    dealt, slots = _schedule(spark, targets, -(-words // block_words), step)
+    given = {row["source_no"]: row["slots"] for row in dealt.collect()}
+    takes = [min(given.get(i, 0) * block_words, int(most * size)) for i, size in enumerate(sizes)]
     sources = spark.createDataFrame(
         [(row["source"], i, row["size"], targets[i], takes[i]) for i, row in enumerate(found)],
         "name string, source_no int, source_size bigint, target double, take bigint")
@@ -153,7 +152,6 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         lambda k: F.struct(k.alias("rank"), (F.greatest(s["first"], k * block_words) - s["first"]).alias("from_word"),
                            (F.least(s["end"], (k + 1) * block_words) - s["first"]).alias("to_word")))))
     pieces = line.withColumn("piece", F.explode_outer(blocks)).select("*", "piece.*").drop("piece", "part", "start", "take")
-    slots = _schedule(spark, [-(-take // block_words) for take in takes])
     return pieces.join(slots, ["source_no", "rank"], "left").drop("rank").withColumnRenamed("id", id_column)
 
 
@@ -164,7 +162,7 @@ def words_taken(mix: DataFrame, id_column: str = "doc_id") -> DataFrame:
         .agg(taken.alias("taken")).select(id_column, "place", "size", "source_size", "target", "taken")
 
 
-def mixed_documents(docs: DataFrame) -> DataFrame:
+def mixed_documents(docs: DataFrame, block_words: int | None = None) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them, with all their columns, in the order of the mix's slots.
 
     Documents stay whole. The one at the end of what a source gives is taken if
@@ -176,7 +174,7 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     begins = F.sort_array(F.collect_list(F.when(F.col("from_word") == 0, F.col("slot"))))
     copies = F.round(F.sum(F.col("to_word") - F.col("from_word")) / F.first("size")).cast("int")
     own, slots, slot = (unused_name(docs, name) for name in ("mix_place", "mix_slots", "mix_slot"))
-    taken = mix_sources(docs).where("slot is not null").groupBy(F.col("place").alias(own)) \
+    taken = mix_sources(docs, block_words=block_words).where("slot is not null").groupBy(F.col("place").alias(own)) \
         .agg(F.slice(begins, F.lit(1), copies).alias(slots))
     return docs.withColumn(own, place).dropDuplicates([own]).join(taken, own) \
         .withColumn(slot, F.explode(slots)).orderBy(slot, own).select(*docs.columns)

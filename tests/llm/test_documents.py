@@ -23,7 +23,7 @@ def corpus(spark):
     return spark.createDataFrame(rows, "doc_id bigint, text string, source string, size string")
 
 
-@pytest.mark.parametrize("block", [50, 16_384])
+@pytest.mark.parametrize("block", [1, 50])
 def test_sources_meet_their_targets(corpus, block):
     taken = mixture.words_taken(mixture.mix_sources(corpus, block_words=block)).collect()
     assert len(taken) == corpus.count()
@@ -33,11 +33,18 @@ def test_sources_meet_their_targets(corpus, block):
         sources[row["source_size"], row["target"]].append(row)
     assert len(sources) == 4
     for (size, target), rows in sources.items():
-        assert sum(r["size"] for r in rows) == size and abs(sum(r["taken"] for r in rows) - target) <= 1
+        assert sum(r["size"] for r in rows) == size and abs(sum(r["taken"] for r in rows) - target) <= 3 * block
     again = mixture.words_taken(mixture.mix_sources(corpus, block_words=block)).collect()
     assert sorted(map(str, again)) == sorted(map(str, taken))
 
 
+def test_another_schedule_gives_another_mix(corpus):
+    mixes = [mixture.words_taken(mixture.mix_sources(corpus, block_words=50, step=step)).collect() for step in (mixture.GOLDEN, 0.4142135623730950)]
+    assert sorted(map(str, mixes[0])) != sorted(map(str, mixes[1]))
+    for mix in mixes:
+        assert abs(sum(r["taken"] for r in mix) - 1.5 * sum(r["size"] for r in mix)) <= 200
+
+
 def test_slots_are_spread_evenly(corpus):
     mix = mixture.mix_sources(corpus, block_words=50).where("slot is not null")
     slots = sorted({(r["slot"], r["source_no"]) for r in mix.collect()})
@@ -61,8 +68,8 @@ def test_mixed_documents_are_whole_and_near_their_targets(corpus):
 
 def test_mixed_documents_follow_the_schedule(spark):
     docs = spark.createDataFrame([(i, "word " * 16_384, "ab"[i % 2]) for i in range(40)], "doc_id bigint, text string, source string")
-    mix = mixture.mix_sources(docs).where("slot is not null").orderBy("slot").collect()
-    assert [r["doc_id"] for r in mixture.mixed_documents(docs).collect()] == [r["doc_id"] for r in mix]
+    mix = mixture.mix_sources(docs, block_words=16_384).where("slot is not null").orderBy("slot").collect()
+    assert [r["doc_id"] for r in mixture.mixed_documents(docs, 16_384).collect()] == [r["doc_id"] for r in mix]
 
 
 def test_template_groups_and_variables():
@@ -95,6 +102,16 @@ NOTICES = {
                "licensed under a Creative Commons Attribution License"]],
     "cc-by-nc": [["Licensed under CC BY-NC 4.0"],
                  ["This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."]],
+    "cc-by-sa": [["Text is available under CC BY-SA 4.0", "licensed under CC BY-SA"],
+                 ["This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."]],
+    "lgpl": [["Licensed under the terms of the GNU Lesser General Public License"],
+             ["you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published "
+              "by the Free Software Foundation"]],
+    "agpl": [["Licensed under the GNU Affero General Public License v3"],
+             ["redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the "
+              "Free Software Foundation"]],
+    "mpl-2.0": [["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+                ["Licensed under the Mozilla Public License 2.0", "licensed under the Mozilla Public License, version 2.0"]],
     "all-rights-reserved": [["All rights reserved.", "Copyright (c) 2020 A Company Ltd. All rights reserved.",
                              "© 2020 A Company. All Rights Reserved"]],
 }
@@ -146,3 +163,9 @@ def test_scores_without_labels_or_text(spark):
     assert {r["doc_id"] % 2 for r in quality.good_documents(many, model).collect()} == {1}
     assert len(quality.score_quality(docs, model).collect()) == 3
     assert quality.score_quality(docs.limit(0), model).collect() == []
+
+
+def test_places_in_a_text_full_of_phrases():
+    scanner = licenses.LicenseScanner(licenses.PHRASES, licenses.TEMPLATES)
+    n_words, n_base, first, last, base, _, score = scanner.scan("so MIT License. " * 200_000)
+    assert (n_words, n_base, first, last, base, round(score, 3)) == (600_000, 200_000, 1, 599_998, "mit", 0.667)
