@@ -152,7 +152,11 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         lambda k: F.struct(k.alias("rank"), (F.greatest(s["first"], k * block_words) - s["first"]).alias("from_word"),
                            (F.least(s["end"], (k + 1) * block_words) - s["first"]).alias("to_word")))))
     pieces = line.withColumn("piece", F.explode_outer(blocks)).select("*", "piece.*").drop("piece", "part", "start", "take")
-    return pieces.join(slots, ["source_no", "rank"], "left").drop("rank").withColumnRenamed("id", id_column)
+    # Documents that give no piece match no slot; ranks below 0 spread them over tasks. Slots grow with the documents,
+    # which Spark cannot tell from the few rows they are made from, so it is told not to send them to every executor.
+    none = F.least("place", F.bitwise_not("place"))
+    return pieces.withColumn("rank", F.coalesce("rank", none)).join(slots.hint("merge"), ["source_no", "rank"], "left") \
+        .drop("rank").withColumnRenamed("id", id_column)
 
 
 def words_taken(mix: DataFrame, id_column: str = "doc_id") -> DataFrame:

@@ -38,6 +38,13 @@ def test_sources_meet_their_targets(corpus, block):
     assert sorted(map(str, again)) == sorted(map(str, taken))
 
 
+def test_slots_are_not_sent_to_every_executor(corpus, capsys):
+    """The schedule grows with the corpus, so joining it must not pass it whole through one machine."""
+    mixture.mix_sources(corpus).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join [source_no" in line and "rank" in line]
+    assert len(joins) == 1 and "SortMergeJoin" in joins[0]
+
+
 def test_another_schedule_gives_another_mix(corpus):
     mixes = [mixture.words_taken(mixture.mix_sources(corpus, block_words=50, step=step)).collect() for step in (mixture.GOLDEN, 0.4142135623730950)]
     assert sorted(map(str, mixes[0])) != sorted(map(str, mixes[1]))
