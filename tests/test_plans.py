@@ -6,7 +6,9 @@ import os
 import pytest
 
 from barrelhouse import jobs
+from barrelhouse.plans import checks
 from barrelhouse.plans import warehouse as wh
+from barrelhouse.plans.staging import SALES_TEXT_COLUMNS
 from barrelhouse.sources.raw import load_raw_tables
 
 
@@ -57,3 +59,13 @@ def test_planning_a_report_runs_no_job(spark, smoke_dir):
         assert not spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_repeated_lines_are_counted_after_the_shuffle(spark, capsys):
+    """Tasks that read the lines hold none of them: nearly all differ, so counts there would grow with the files."""
+    rows = [("1", "2009-01-05", "c", "e", "p", "3", None)] * 2 + [("2", "2009-01-05", "c", "e", "p", "3", "East")]
+    found = checks.repeated_sales_lines(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in SALES_TEXT_COLUMNS)))
+    found.explain()
+    below = capsys.readouterr().out.split("Exchange hashpartitioning")
+    assert len(below) == 2 and "Aggregate" not in below[1]
+    assert [tuple(r) for r in found.collect()] == [(*rows[0], 2)]
