@@ -114,3 +114,19 @@ def test_asof_ties_error_and_lookup_duplicates_error(spark):
     assert lookup(fact, dim, F.upper(F.rtrim(fact["id"])), norm, ["key"], required=True).count() == 2
     with pytest.raises(DuplicateKeyError):
         lookup(fact, dim, F.upper(F.rtrim(fact["id"])), norm, ["key"], required=True, duplicates="error")
+
+
+def test_short_tables_stay_small_enough_to_broadcast(spark, smoke_dir):
+    """Lines of unknown size are joined to dimensions and prices without being shuffled, before anything has run."""
+    from barrelhouse.plans import facts, pricing
+    from barrelhouse.plans import warehouse as wh
+    from barrelhouse.sources.raw import load_raw_tables
+    raw = load_raw_tables(spark, smoke_dir)
+    dim = wh.dimension_tables(raw)
+    lines = spark.createDataFrame([], "billing_id string, sale_date date, customer_id string, employee_id string, "
+                                      "product_id string, quantity int, region string")
+    priced = pricing.priced_lines(lines, raw.price_history)
+    keyed = facts.with_dimension_keys(priced, dim["dim_product"], spark.range(1).selectExpr(
+        "'C' as customer_id", "id as customer_key", "id as sale_geo_key"), dim["dim_employee"])
+    plan = keyed._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
