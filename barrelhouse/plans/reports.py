@@ -40,15 +40,17 @@ def enriched_sales(wh: Warehouse, product: bool = True, customer: bool = True,
     """Sales fact rows with product, customer, employee and region attributes, year and month.
 
     Each flag adds one dimension; a report asks only for the ones it reads,
-    since the optimizer cannot drop an unused outer join by itself.
+    since the optimizer cannot drop an unused outer join by itself. Rows that have
+    the customer's attributes already need no join for them.
     """
     out = wh.fact_sales
     if product:
         out = out.join(wh.dim_product.select(
             "product_key", "product_id", "category", "container", "is_diet"), "product_key", "left")
     if customer:
-        out = (out.join(wh.dim_customer.select(
-            "customer_key", "customer_id", "customer_type"), "customer_key", "left")
+        if "customer_type" not in out.columns:
+            out = out.join(wh.dim_customer.select("customer_key", "customer_id", "customer_type"), "customer_key", "left")
+        out = (out
                .withColumn("customer_id", F.coalesce("customer_id", F.lit(UNKNOWN_LABEL)))
                .withColumn("customer_type", F.coalesce("customer_type", F.lit(UNKNOWN_LABEL))))
     if employee:

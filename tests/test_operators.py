@@ -6,8 +6,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from barrelhouse.operators import (asof_join, assign_row_ids, assign_surrogate_keys, rule_join,
-                                   validity_intervals)
+from barrelhouse.operators import (asof_join, assign_row_ids, assign_surrogate_keys, lookup, repeat_as_listed,
+                                   rule_join, validity_intervals)
 from barrelhouse.operators.asof import by_period, history_spans
 
 BASE = dt.date(2008, 1, 1)
@@ -130,3 +130,19 @@ def test_short_tables_stay_small_enough_to_broadcast(spark, smoke_dir):
         "'C' as customer_id", "id as customer_key", "id as sale_geo_key"), dim["dim_employee"])
     plan = keyed._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_rows_repeat_as_an_optional_lookup_repeats_them(spark):
+    """Whatever the size of the dimension, the rows are not brought together by its key."""
+    rows = spark.createDataFrame([("A", 1), ("A", 2), ("B", 3), ("C", 4), (None, 5)], "k string, id int")
+    dim = spark.createDataFrame([("A", 1), ("A", 2), ("A", 3), ("B", 4), (None, 5), (None, 6)], "dk string, key long")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        repeated = repeat_as_listed(rows, dim, rows["k"], dim["dk"])
+        assert "SortMergeJoin" not in repeated._jdf.queryExecution().executedPlan().toString()
+        looked_up = lookup(rows, dim, rows["k"], dim["dk"], ["key"], required=False)
+        assert Counter(r.id for r in repeated.collect()) == Counter(r.id for r in looked_up.collect()) == {1: 3, 2: 3, 3: 1, 4: 1, 5: 1}
+        assert repeated.columns == rows.columns
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
