@@ -69,3 +69,9 @@ def test_repeated_lines_are_counted_after_the_shuffle(spark, capsys):
     below = capsys.readouterr().out.split("Exchange hashpartitioning")
     assert len(below) == 2 and "Aggregate" not in below[1]
     assert [tuple(r) for r in found.collect()] == [(*rows[0], 2)]
+
+
+def test_customers_without_sales_needs_no_invoice_amounts(spark, smoke_dir):
+    """The lines are priced once, and only the ids they name are brought together."""
+    plan = formatted_plan(jobs.customers_without_sales(spark, smoke_dir))
+    assert "collect_set(sale_date" not in plan and "discount_pct" not in plan
