@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barrelhouse.session import new_work_dir
+from barrelhouse.sources.sinks import refresh_stage
+
 #: Different products of one invoice that a task pairs with as many others at most.
 BLOCK_PRODUCTS = 1000
 
@@ -16,9 +19,11 @@ def products_bought_together(sales: DataFrame, block_products: int = BLOCK_PRODU
     do not count. Lift is how much more often the two meet than by chance. An
     invoice with very many products is cut into blocks by product, and each pair
     of blocks is joined on its own, so its pairs are spread over tasks. Pairs are counted
-    within tasks before they are shuffled.
+    within tasks before they are shuffled. What invoices hold is stored first, as both
+    sides of the pairs and all counts read it.
     """
-    held = sales.where("units > 0").select("invoice_id", "product_id").distinct()
+    held = refresh_stage(sales.where("units > 0").select("invoice_id", "product_id").distinct(),
+                         f"{new_work_dir(sales.sparkSession, 'baskets')}/held")
     sizes = held.groupBy("invoice_id").agg(F.ceil(F.count(F.lit(1)) / block_products).alias("blocks"))
     held = held.join(sizes, "invoice_id").withColumn("block", F.pmod(F.xxhash64("product_id"), F.col("blocks")))
     others = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))

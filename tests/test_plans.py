@@ -75,3 +75,8 @@ def test_customers_without_sales_needs_no_invoice_amounts(spark, smoke_dir):
     """The lines are priced once, and only the ids they name are brought together."""
     plan = formatted_plan(jobs.customers_without_sales(spark, smoke_dir))
     assert "collect_set(sale_date" not in plan and "discount_pct" not in plan
+
+
+def test_product_pairs_read_what_invoices_hold_from_storage(spark, smoke_dir):
+    """Both sides of the pairs and all counts need it, so the sales are not worked out again for each."""
+    assert "sold_at" not in formatted_plan(jobs.products_bought_together(spark, smoke_dir))
