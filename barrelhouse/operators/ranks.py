@@ -10,7 +10,12 @@ RANGES = 256
 
 
 def share_below(df: DataFrame, value: str, out: str, parts: int) -> DataFrame:
-    """Add the whole part of ``parts`` times the share of rows whose ``value`` is smaller; equal values get the same.
+    """Add the whole part of ``parts`` times the share of rows whose ``value`` is smaller; equal values get the same."""
+    return df.join(shares_below(df, value, out, parts), value).select(*df.columns, out)
+
+
+def shares_below(df: DataFrame, value: str, out: str, parts: int) -> DataFrame:
+    """(value, out): the same for each different value.
 
     Values are counted, put into ranges by approximate quantiles, and ranked
     within their range, on top of the rows in all lower ones. The result is exact
@@ -26,6 +31,5 @@ def share_below(df: DataFrame, value: str, out: str, parts: int) -> DataFrame:
     sizes = sizes.select("range", F.coalesce(F.sum("size").over(ahead), F.lit(0)).alias("lower"),
                          F.sum("size").over(Window.partitionBy(F.lit(1))).alias("all"))
     within = Window.partitionBy("range").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
-    below = ranged.withColumn("before", F.coalesce(F.sum("rows").over(within), F.lit(0))).join(F.broadcast(sizes), "range") \
+    return ranged.withColumn("before", F.coalesce(F.sum("rows").over(within), F.lit(0))).join(F.broadcast(sizes), "range") \
         .select(F.col("value").alias(value), F.expr(f"{parts} * (lower + before) div all").alias(out))
-    return df.join(below, value).select(*df.columns, out)

@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barrelhouse.functions import business_key
-from barrelhouse.operators import UNKNOWN_KEY, share_below
+from barrelhouse.functions import business_key, fitting
+from barrelhouse.functions.money import GROSS_TYPE
+from barrelhouse.operators import UNKNOWN_KEY, shares_below
 from barrelhouse.plans import dimensions as dims
+from barrelhouse.plans import pricing
 from barrelhouse.plans.pricing import invoice_ref
 from barrelhouse.plans.reports import SUM_LITRES_TYPE
 from barrelhouse.plans.warehouse import Warehouse
+from barrelhouse.session import new_work_dir
+from barrelhouse.sources.sinks import refresh_stage
 
 
 def customer_retention_cohorts(enriched: DataFrame) -> DataFrame:
@@ -56,21 +60,28 @@ def customer_place_suggestions(retail: DataFrame, wholesale: DataFrame, wh: Ware
         F.coalesce("litres", F.lit(0)).cast(SUM_LITRES_TYPE).alias("litres"))
 
 
-def customer_value_scores(priced: DataFrame, best: DataFrame, dim_customer: DataFrame) -> DataFrame:
+def customer_value_scores(priced: DataFrame, discount_rules: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Known customers scored from 1 to 5 by last purchase, number of invoices and money spent after discounts.
 
     A score tells the fifth of all customers that do worse: 1 with less than a
     fifth below, 5 with four fifths or more. Equal values score alike.
+    The lines are priced once and reduced to a stored row per customer and
+    invoice, which discounts and scores are worked out from.
     """
+    work = new_work_dir(priced.sparkSession, "customer-values")
     known = dim_customer.where(F.col("customer_key") != UNKNOWN_KEY).select(business_key("customer_id").alias("customer")).distinct()
-    lines = priced.select(business_key("customer_id").alias("customer"), invoice_ref().alias("billing_id"), "sale_date", "line_amount") \
-        .join(known, "customer", "left_semi")
-    # One row per customer and invoice first, so discounts are looked up once for each.
-    invoices = lines.groupBy("customer", "billing_id").agg(F.max("sale_date").alias("last"), F.sum("line_amount").alias("gross"))
+    spent = refresh_stage(
+        priced.groupBy(business_key("customer_id").alias("customer"), invoice_ref().alias("billing_id"))
+        .agg(F.sum("line_amount").alias("gross"), F.collect_set("sale_date").alias("sale_dates")), f"{work}/invoices")
+    whole = spent.groupBy("billing_id").agg(fitting(F.sum("gross"), GROSS_TYPE, "invoice gross").alias("gross"),
+                                            F.flatten(F.collect_list("sale_dates")).alias("sale_dates"))
+    best = pricing.best_discount(whole, discount_rules)
+    invoices = spent.join(known, "customer", "left_semi").withColumn("last", F.array_max("sale_dates"))
     kept = F.lit(100).cast("decimal(3,0)") - F.coalesce("pct", F.lit(0).cast("decimal(5,2)"))
     net = F.col("gross").cast("decimal(25,4)") * kept * F.lit("0.01").cast("decimal(2,2)")
     customers = invoices.join(best, "billing_id", "left").groupBy(F.col("customer").alias("customer_id")).agg(
         F.max("last").alias("last_purchase"), F.count(F.lit(1)).alias("invoices"), F.sum(net).cast("decimal(32,8)").alias("net"))
+    customers = scored = refresh_stage(customers, f"{work}/customers")
     for value, score in (("last_purchase", "recency_score"), ("invoices", "frequency_score"), ("net", "value_score")):
-        customers = share_below(customers, value, score, parts=5).withColumn(score, (F.col(score) + 1).cast("int"))
-    return customers
+        scored = scored.join(shares_below(customers, value, score, parts=5), value).withColumn(score, (F.col(score) + 1).cast("int"))
+    return scored.select(*customers.columns, "recency_score", "frequency_score", "value_score")

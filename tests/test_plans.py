@@ -80,3 +80,8 @@ def test_customers_without_sales_needs_no_invoice_amounts(spark, smoke_dir):
 def test_product_pairs_read_what_invoices_hold_from_storage(spark, smoke_dir):
     """Both sides of the pairs and all counts need it, so the sales are not worked out again for each."""
     assert "sold_at" not in formatted_plan(jobs.products_bought_together(spark, smoke_dir))
+
+
+def test_customer_scores_read_stored_customers(spark, smoke_dir):
+    """Each score ranks all customers, so these are stored once and the sales are priced only for them."""
+    assert "sold_at" not in formatted_plan(jobs.customer_value_scores(spark, smoke_dir))
