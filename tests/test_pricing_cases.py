@@ -87,6 +87,39 @@ def test_fact_amounts(spark, inputs):
     assert b7 == [(5, Decimal("5.000"), Decimal("12.00")), (20, Decimal("40.000"), Decimal("2.01"))]
 
 
+def test_fact_rows_repeat_for_customers_listed_twice(spark, inputs):
+    """Fact rows worked out in one pass: same amounts, and a row for each row of the line's customer."""
+    _prices, rules, priced, catalog = inputs
+    lines = priced.withColumn("customer_id", F.when(F.col("billing_id").startswith("B1"), F.lit("c1 ")).when(
+        F.col("billing_id").startswith("B2"), F.lit("C2")))
+    customers = spark.createDataFrame([(1, "C1", 5), (2, "c1", 6), (3, "C3", 7)],
+                                      "customer_key long, customer_id string, sale_geo_key long")
+    employees = spark.createDataFrame([], "employee_key long, employee_id string")
+    fact = facts.sales_fact_rows(lines, rules, dims.product_dimension(catalog), customers, employees)
+    rows = Counter(fact.select("invoice_id", "customer_key", "sale_geo_key", "invoice_gross", "invoice_discount", "invoice_net").collect())
+    expected = Counter()
+    for invoice, (gross, discount, net, count) in EXPECTED.items():
+        for keys in [(1, 5), (2, 6)] if invoice.startswith("B1") else [(-1, -1)]:
+            expected[(invoice, *keys, Decimal(gross), Decimal(discount), Decimal(net))] = count
+    assert rows == expected
+
+
+def test_fact_lines_are_moved_once(spark, inputs, capsys):
+    """Large customer tables do not bring the lines together by customer as well."""
+    _prices, rules, priced, _catalog = inputs
+    stored = priced.localCheckpoint()
+    customers = spark.createDataFrame([("C1", [(1, 5)])], "customer_ref string, keys array<struct<customer_key long, sale_geo_key long>>")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pricing.lines_by_invoice(stored, rules.limit(0), customers, stored).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = capsys.readouterr().out
+    assert plan.count("REPARTITION_BY_COL") == 1
+    assert "hashpartitioning(__invoice" not in plan and "hashpartitioning(__customer" not in plan
+
+
 def test_uncatalogued_line_counts_toward_invoice(inputs):
     _prices, _rules, priced, _catalog = inputs
     gross = {r.billing_id: r.gross for r in pricing.invoice_totals(priced).collect()}
